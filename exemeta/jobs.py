@@ -270,7 +270,7 @@ def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """Run the deduplication stream over the notification table; return its whole output."""
     c = _c(spark, folder)
     work = new_work_dir(spark, "dedupe-events")
-    streams.dedupe_events_stream(spark, c.table_path("object_events"), work, f"{work}/_checkpoint")
+    streams.dedupe_events_stream(spark, c.stream_path("object_events"), work, f"{work}/_checkpoint")
     return streams.read_deduped(spark, work)
 
 
@@ -279,7 +279,7 @@ def stream_late_events(spark: SparkSession, folder: str, lateness_bound: str = "
     c = _c(spark, folder)
     work = new_work_dir(spark, "late-events")
     streams.dedupe_events_stream(
-        spark, c.table_path("object_events"), work, f"{work}/_checkpoint", lateness_bound
+        spark, c.stream_path("object_events"), work, f"{work}/_checkpoint", lateness_bound
     )
     return streams.read_late(spark, work)
 
@@ -287,20 +287,25 @@ def stream_late_events(spark: SparkSession, folder: str, lateness_bound: str = "
 def stream_current_objects(spark: SparkSession, folder: str) -> DataFrame:
     c = _c(spark, folder)
     work = new_work_dir(spark, "current-objects")
-    streams.latest_changes_stream(spark, c.table_path("object_events"), f"{work}/latest", f"{work}/_checkpoint")
+    streams.latest_changes_stream(spark, c.stream_path("object_events"), f"{work}/latest", f"{work}/_checkpoint")
     return streams.read_current_objects(spark, f"{work}/latest")
 
 
 def stream_hourly_changes(
     spark: SparkSession, folder: str, lateness_bound: str = "1 hour"
 ) -> DataFrame:
+    """Deduplicate the notifications as a stream, then count changes per hour as a second stream."""
     c = _c(spark, folder)
     work = new_work_dir(spark, "hourly-changes")
+    streams.dedupe_events_stream(
+        spark, c.stream_path("object_events"), work, f"{work}/_dedupe_checkpoint", lateness_bound
+    )
     streams.hourly_changes_stream(
-        spark, c.table_path("object_events"), f"{work}/hourly", f"{work}/_checkpoint", lateness_bound
+        spark, work, f"{work}/hourly", f"{work}/_hourly_checkpoint", lateness_bound
+    )
+    return streams.read_hourly_changes(
+        spark, f"{work}/hourly", streams.read_deduped(spark, work), lateness_bound
     )
-    deduped = events.first_deliveries(c.events())
-    return streams.read_hourly_changes(spark, f"{work}/hourly", deduped, lateness_bound)
 
 
 # -- models -----------------------------------------------------------------------------------

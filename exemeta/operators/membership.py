@@ -51,7 +51,7 @@ def build_filter(paths: DataFrame, bits: int, hashes: int) -> np.ndarray:
     words = (
         paths.select(F.explode(bit_positions(F.col("path"), bits, hashes)).alias("pos"))
         .groupBy(F.shiftright("pos", 6).alias("word"))
-        .agg(F.bit_or(F.shiftleft(F.lit(1).cast("long"), F.col("pos").bitwiseAND(63))).alias("bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(pos & 63 as int))")).alias("bits"))
     )
     table = np.zeros(bits // 64, dtype=np.uint64)
     for row in words.toLocalIterator():

@@ -41,6 +41,13 @@ class Collection:
     def table_path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """A glob naming the table whether it is one Parquet file or a folder of them.
+
+        File streams need a pattern (or folder) to watch; new files matching it are picked up.
+        """
+        return f"{self.folder.rstrip('/')}/{name}.parque[t]"
+
     def store(self) -> DataFrame:
         """store_objects: path, content, modified."""
         return read_parquet(self.spark, self.table_path("store_objects"), S.STORE_SCHEMA)

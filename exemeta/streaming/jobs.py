@@ -212,7 +212,7 @@ def read_current_objects(spark: SparkSession, out_root: str) -> DataFrame:
 
 def hourly_changes_stream(
     spark: SparkSession,
-    events_path: str,
+    deduped_root: str,
     out_path: str,
     checkpoint: str,
     lateness_bound: str = "1 hour",
@@ -220,17 +220,20 @@ def hourly_changes_stream(
 ):
     """Hourly uploads and removals by event time; each window is written once, when final.
 
-    Deliveries later than the bound are dropped row by row. Arrivals are in ``received_at``
-    order, so the event-time watermark (max event time minus the bound) never passes an
-    on-time delivery, and a window is final once the watermark passes its end.
+    Reads the first deliveries that :func:`dedupe_events_stream` writes under ``deduped_root``
+    as a file stream. Deliveries later than the bound are dropped row by row. Arrivals are in
+    ``received_at`` order, so the event-time watermark (max event time minus the bound) never
+    passes an on-time delivery, and a window is final once the watermark passes its end.
+    Distinct keys per window come from a per-key aggregation chained under the hourly one.
     """
+    schema = T.StructType(list(S.EVENTS_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     on_time = (
-        event_stream(spark, events_path)
+        spark.readStream.schema(schema)
+        .parquet(f"{deduped_root}/events")
         .where(~E.lateness(lateness_bound))
         .withColumn("kind", E.change_kind())
         .where(F.col("kind").isNotNull())
         .withWatermark("event_time", lateness_bound)
-        .dropDuplicatesWithinWatermark(["event_id"])
     )
     per_path = on_time.groupBy(F.window("event_time", "1 hour"), "kind", "path").agg(
         F.count(F.lit(1)).alias("events"),
