@@ -135,15 +135,21 @@ def top_libraries_per_class(store: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_top_libraries(
-    store: DataFrame, min_share: float = 0.05, report_share: float = 0.045, tracked: int = 10000
+    store: DataFrame,
+    min_share: float = 0.05,
+    report_share: float = 0.045,
+    k: int = 2000,
+    tracked: int = 20000,
 ) -> DataFrame:
     """Heavy hitters: libraries imported by at least ``min_share`` of a label's images.
 
     One pass with a bounded-memory frequent-items sketch per label; each image contributes
     each distinct library once. Libraries whose estimated share reaches ``report_share`` (just
-    under ``min_share``, to absorb the sketch's error) are reported.
+    under ``min_share``, to absorb the sketch's error) are reported. An image imports many
+    libraries, so up to (libraries per image) / ``report_share`` libraries can qualify; ``k``
+    keeps that many, and ``tracked`` bounds the sketch's count error to a few parts in
+    ``tracked`` of the (image, library) pairs.
     """
-    k = int(1 / report_share) + 1
     libs = F.array_distinct(P.library_names(F.col("pe")))
     per_image = class_images(store).select("label", libs.alias("libs"))
     exploded = per_image.select(
