@@ -87,7 +87,8 @@ class ResumableIngest:
 
     def stored_rows(self) -> DataFrame:
         """The ledger rows holding this run's selected paths."""
-        return self.ledger.read().join(self.selection().select("path"), "path", "left_semi")
+        chosen = self.selection().select("path")
+        return self.ledger.read().join(chosen, "path", "left_semi").select(*S.LEDGER_COLUMNS)
 
 
 def replay_ingest_runs(
