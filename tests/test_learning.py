@@ -58,3 +58,35 @@ def test_similar_sets_group_identical_imports(spark, tables):
     assert all(r["same_set_images"] == by_set[r["set_id"]] - 1 for r in rows)
     assert all(r["similar_sets"] >= 0 and (r["nearest_distance"] is None or r["nearest_distance"] <= 0.2)
                for r in rows)
+
+
+def test_similar_sets_agree_with_exact_jaccard_on_built_images(spark):
+    from exemeta.operators.learning import similar_import_sets
+    from tests.pe_builder import Library, build
+
+    # Made-up families: a base import set, copies of it, one- and two-symbol variants, and
+    # unrelated images.
+    base = [f"Func{i}" for i in range(30)]
+    images = {"0/base": base, "1/copy_a": base, "1/copy_b": base}
+    for v in range(6):
+        variant = list(base)
+        variant[v] = f"Other{v}"
+        if v % 2:
+            variant[v + 10] = f"Extra{v}"
+        images[f"{v % 2}/variant{v}"] = variant
+    for u in range(5):
+        images[f"1/unrelated{u}"] = [f"U{u}_{i}" for i in range(25)]
+    rows = [(p, build(libraries=[Library("kernel32.dll", syms)])) for p, syms in images.items()]
+    store = spark.createDataFrame(rows, "path string, content binary")
+    got = {r["path"]: r for r in similar_import_sets(store).collect()}
+    tokens = {p: frozenset(["kernel32.dll"] + [f"kernel32.dll!{x}" for x in syms]) for p, syms in images.items()}
+    groups = {}
+    for p, t in tokens.items():
+        groups.setdefault(t, []).append(p)
+    for p, t in tokens.items():
+        near = [b for b in groups if b != t and 1 - len(t & b) / len(t | b) <= 0.2]
+        assert got[p]["same_set_images"] == len(groups[t]) - 1
+        assert got[p]["similar_sets"] == len(near)
+        assert got[p]["similar_images"] == sum(len(groups[b]) for b in near)
+    assert got["0/base"]["similar_sets"] == 6
+    assert got["1/unrelated0"]["similar_sets"] == 0
