@@ -7,7 +7,9 @@ selection into the store scan, so only the chosen objects are decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exemeta import schema as S
@@ -19,17 +21,22 @@ from exemeta.operators.selection import list_class_objects
 BROADCAST_SELECTION_ROWS = 2_000_000
 
 
-def decode_objects(objects: DataFrame) -> DataFrame:
+Extractor = Callable[[Column], Column]
+
+
+def decode_objects(objects: DataFrame, extractor: Extractor = P.decode_pe) -> DataFrame:
     """``path, content`` to ``path, status, size`` and the four PE fields; content is dropped.
 
-    The native header test decides the status, and only ``ok`` contents go to the decoder.
+    The native header test decides the status, and only ``ok`` contents go to ``extractor``,
+    a ``Column -> Column`` function giving a struct shaped like ``PE_TYPE`` (the built-in
+    decoder by default).
     """
     status = P.header_status("content")
     decoded = objects.select(
         "path",
         status.alias("status"),
         F.length("content").cast("long").alias("size"),
-        P.decode_pe(F.when(status == S.OK, F.col("content"))).alias("_pe"),
+        extractor(F.when(status == S.OK, F.col("content"))).alias("_pe"),
     )
     pe = F.col("_pe")
     return decoded.select(
@@ -48,6 +55,7 @@ def analyze_paths(
     store: DataFrame,
     max_rows: int | None = None,
     class_only: bool = True,
+    extractor: Extractor = P.decode_pe,
 ) -> DataFrame:
     """One analyzed row per row of ``paths`` (``path, label``), ``not_found`` when not stored.
 
@@ -61,7 +69,7 @@ def analyze_paths(
         objects = objects.join(F.broadcast(paths.select("path").distinct()), "path")
     elif class_only:
         objects = objects.where(has_class("path"))
-    found = decode_objects(objects)
+    found = decode_objects(objects, extractor)
     return paths.join(found, "path", "left").select(
         "path",
         "label",
