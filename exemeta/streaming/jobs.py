@@ -333,25 +333,44 @@ def deletes_to_ledger_stream(
     checkpoint: str,
     once: bool = True,
 ):
-    """Drop the ledger rows of keys whose latest change is a removal, as removals arrive.
+    """Keep the ledger free of rows whose key's latest change is a removal, as changes arrive.
 
-    The deleted rows are recorded per batch before the ledger is rewritten (atomically), so a
-    replayed batch finishes the rewrite without losing the record.
+    Each micro-batch looks at the keys whose latest change it altered. Ledger rows of keys now
+    removed are recorded in full and dropped; rows dropped earlier for keys whose latest change
+    is now a create (a late, higher-sequenced upload) are put back with their ids. Both records
+    are written before the ledger is rewritten (atomically), so a replayed batch only finishes
+    the rewrite. The result is the same however the notifications are split into batches.
     """
-    deleted_log = BatchSink(spark, f"{work_root}/deleted", _deleted_schema())
+    deleted_log = BatchSink(spark, f"{work_root}/deleted", _copy_schema(S.LEDGER_SCHEMA))
+    restored_log = BatchSink(spark, f"{work_root}/restored", _deleted_schema())
     updates_root = f"{work_root}/latest"
     update_sink = BatchSink(spark, updates_root, _latest_schema())
 
     def on_batch(batch_id: int) -> None:
         changed = spark.read.schema(_latest_schema()).parquet(update_sink.folder(batch_id))
         gone = changed.where(E.is_removal(F.col("latest.event_name"))).select("path")
+        back = changed.where(E.is_create(F.col("latest.event_name"))).select("path")
         if not deleted_log.done(batch_id):
-            rows = ledger.read().join(gone, "path", "left_semi").select("id", "path")
-            deleted_log.write(rows, batch_id)
-        removed = spark.read.schema(_deleted_schema()).parquet(deleted_log.folder(batch_id))
+            deleted_log.write(ledger.read().join(gone, "path", "left_semi"), batch_id)
+        if not restored_log.done(batch_id):
+            earlier = deleted_log.read(before=batch_id).join(
+                restored_log.read(before=batch_id).select("id"), "id", "left_anti"
+            )
+            restored_log.write(earlier.join(back, "path", "left_semi").select("id", "path"), batch_id)
+        removed = spark.read.schema(_copy_schema(S.LEDGER_SCHEMA)).parquet(
+            deleted_log.folder(batch_id)
+        ).select("id")
+        restored_ids = spark.read.schema(_deleted_schema()).parquet(restored_log.folder(batch_id))
         current = ledger.read()
-        if not current.join(removed.select("id"), "id", "left_semi").isEmpty():
-            ledger.replace(pin(current.join(removed.select("id"), "id", "left_anti")))
+        to_add = (
+            deleted_log.read(before=batch_id)
+            .join(restored_ids.select("id"), "id", "left_semi")
+            .join(current.select("id"), "id", "left_anti")
+        )
+        stale = current.join(removed, "id", "left_semi")
+        if stale.isEmpty() and to_add.isEmpty():
+            return
+        ledger.replace(pin(current.join(removed, "id", "left_anti").unionByName(to_add)))
 
     return latest_changes_stream(
         spark, events_path, updates_root, checkpoint, on_batch=on_batch, once=once
@@ -363,7 +382,10 @@ def _deleted_schema():
 
 
 def read_deleted(spark: SparkSession, work_root: str) -> DataFrame:
-    return BatchSink(spark, f"{work_root}/deleted", _deleted_schema()).read()
+    """Ledger rows the deletes job has removed and not put back: ``id, path``."""
+    deleted = BatchSink(spark, f"{work_root}/deleted", _copy_schema(S.LEDGER_SCHEMA)).read()
+    restored = BatchSink(spark, f"{work_root}/restored", _deleted_schema()).read()
+    return deleted.join(restored.select("id"), "id", "left_anti").select("id", "path")
 
 
 def read_hourly_changes(

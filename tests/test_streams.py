@@ -91,3 +91,23 @@ def test_ingest_stream_restart_stores_each_path_once(spark, tables):
     new = [r for r in stored if r["path"] not in start]
     assert sorted(r["path"] for r in new) == sorted(r["path"] for r in rows if r["status"] != S.NOT_FOUND)
     assert len({r["id"] for r in stored}) == len(stored)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_deletes_stream_matches_latest_changes_however_batched(spark, tables, parts):
+    folder = tables("odd")
+    c = Collection(spark, folder)
+    ledger = ledger_from_table(spark, new_work_dir(spark, "ledger"), c.ledger())
+    work = new_work_dir(spark, "deletes")
+    incoming = new_work_dir(spark, "incoming")
+    chunks = _split_events(folder, parts)
+    for upto in range(1, parts + 1):
+        _stage(spark, chunks, upto, incoming)
+        streams.deletes_to_ledger_stream(spark, incoming, ledger, work, f"{work}/_checkpoint")
+    gone = {r["path"] for r in E.deleted_paths(c.events()).collect()}
+    before = c.ledger().collect()
+    want = sorted((r["id"], r["path"]) for r in before if r["path"] in gone)
+    got = sorted(tuple(r) for r in streams.read_deleted(spark, work).collect())
+    assert got == want
+    left = sorted(tuple(r) for r in ledger.read().collect())
+    assert left == sorted(tuple(r) for r in before if r["path"] not in gone)
