@@ -218,6 +218,18 @@ def orphan_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_checks.orphan_ledger_rows(c.ledger(), c.store())
 
 
+def ledger_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows whose unchanged-size file now decodes to different PE fields."""
+    c = _c(spark, folder)
+    return ledger_checks.ledger_value_mismatch(c.ledger(), c.store())
+
+
+def storage_class_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Unprocessed listed class files per label and storage class."""
+    c = _c(spark, folder)
+    return collection.storage_class_backlog(c.listing(), c.ledger())
+
+
 def ledger_profile_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_checks.ledger_profile_by_class(_c(spark, folder).ledger())
 

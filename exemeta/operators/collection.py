@@ -177,3 +177,23 @@ def approx_size_quantiles(store: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def storage_class_backlog(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Unprocessed listed class files per label and storage class, with their listed bytes.
+
+    Each path counts once, with the storage class and size of its most recent listing row
+    (ties by storage class, then size); archived classes must be restored before a fetch.
+    """
+    latest = (
+        listing.where(has_class("path"))
+        .groupBy("path")
+        .agg(F.max(F.struct("modified", "storage_class", "size")).alias("_l"))
+        .join(ledger.select("path"), "path", "left_anti")
+    )
+    return latest.groupBy(
+        class_label("path").alias("label"), F.col("_l.storage_class").alias("storage_class")
+    ).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_l.size").cast("long").alias("listed_bytes"),
+    )

@@ -298,3 +298,21 @@ def quantile_rank_ok(sizes: list[int], value: int, q: float) -> bool:
     target = math.ceil(q * n)
     ranks = [r for r, v in enumerate(s, 1) if v == value]
     return any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+def ledger_value_mismatch(folder):
+    store = {i.path: i for i in images(folder)}
+    out = []
+    for r in read(folder, "file_metadata"):
+        img = store.get(r["path"])
+        if img is None or r["size"] != img.size:
+            continue
+        cur = (
+            (img.file_type, img.architecture, img.num_imports, img.d["num_exports"])
+            if img.ok else (None, None, None, None)
+        )
+        names = ["file_type", "architecture", "num_imports", "num_exports"]
+        diff = [n for n, a, b in zip(names, (r[n] for n in names), cur) if a != b]
+        if diff:
+            out.append((r["id"], r["path"], diff, *cur))
+    return out

@@ -30,6 +30,7 @@ EXACT = [
     "dependency_edges",
     "dependency_closure",
     "clean_importing_malicious_names",
+    "ledger_value_mismatch",
 ]
 
 
