@@ -16,9 +16,20 @@ from exemeta.operators.analysis import class_images, class_symbol_images, ok_ima
 
 
 def _with_label_total(agg: DataFrame, key: str, count_col: str) -> DataFrame:
-    """Split rows with a NULL ``key`` (the per-label totals) off as a ``label_images`` column."""
-    total = F.max(F.when(F.col(key).isNull(), F.col(count_col))).over(Window.partitionBy("label"))
-    return agg.withColumn("label_images", total).where(F.col(key).isNotNull())
+    """Split rows with a NULL ``key`` (the per-label totals) off as a ``label_images`` column.
+
+    The totals are one row per label, broadcast back onto the other rows; both sides read the
+    same aggregation, whose shuffle Spark reuses, so nothing upstream runs twice and no window
+    gathers a whole label into one task.
+    """
+    marked = F.col("_is_total")
+    totals = agg.where(marked).select("label", F.col(count_col).alias("label_images"))
+    return agg.where(~marked).join(F.broadcast(totals), "label").drop("_is_total")
+
+
+def _total_marker(key: str) -> Column:
+    """Aggregate flag of the NULL-key total rows; a filter on it cannot move below the shuffle."""
+    return F.max(F.col(key).isNull()).alias("_is_total")
 
 
 def architecture_by_machine(store: DataFrame) -> DataFrame:
@@ -61,7 +72,9 @@ def section_name_frequency(store: DataFrame) -> DataFrame:
     exploded = class_images(store).select(
         "label", F.explode(F.concat(F.array(F.lit(None).cast("string")), names)).alias("section_name")
     )
-    agg = exploded.groupBy("label", "section_name").agg(F.count(F.lit(1)).alias("images"))
+    agg = exploded.groupBy("label", "section_name").agg(
+        F.count(F.lit(1)).alias("images"), _total_marker("section_name")
+    )
     return _with_label_total(agg, "section_name", "images").select(
         "label",
         "section_name",
@@ -107,14 +120,19 @@ def _usage_with_totals(store: DataFrame) -> DataFrame:
         "label", F.explode(F.concat(total_marker, _library_symbols(F.col("pe")))).alias("u")
     )
     agg = exploded.groupBy("label", F.col("u.library").alias("library")).agg(
-        F.count(F.lit(1)).alias("images"), F.sum("u.symbols").alias("symbols")
+        F.count(F.lit(1)).alias("images"),
+        F.sum("u.symbols").alias("symbols"),
+        F.max(F.col("u.library").isNull()).alias("_is_total"),
     )
     return _with_label_total(agg, "library", "images")
 
 
 def import_library_usage(store: DataFrame) -> DataFrame:
     """Per label and library: images importing it and the symbols they take from it."""
-    return _usage_with_totals(store).select("label", "library", "images", "symbols")
+    exploded = class_images(store).select("label", F.explode(_library_symbols(F.col("pe"))).alias("u"))
+    return exploded.groupBy("label", F.col("u.library").alias("library")).agg(
+        F.count(F.lit(1)).alias("images"), F.sum("u.symbols").alias("symbols")
+    )
 
 
 def top_libraries_per_class(store: DataFrame, k: int = 10) -> DataFrame:
