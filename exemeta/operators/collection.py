@@ -132,25 +132,61 @@ def _class_sizes(store: DataFrame) -> DataFrame:
     )
 
 
+# Sizes are grouped by their high bits to locate the median: with 20 low bits, a class holds at
+# most 2**20 coarse buckets and a bucket at most 2**20 distinct sizes for objects under 1 TiB.
+_MEDIAN_BUCKET_BITS = 20
+
+
 def size_summary_by_class(store: DataFrame) -> DataFrame:
-    """Exact size statistics per label; the median comes from a histogram of distinct sizes.
+    """Exact size statistics per label; the median is found in two bounded steps.
 
-    Sizes are first counted per distinct value, so the exact ``ceil(n/2)``-th smallest is found
-    by a running sum over that histogram instead of sorting every object in one task.
+    Sizes are counted per distinct value (partial aggregation, so a common size costs nothing),
+    then per coarse bucket of high bits. A running sum over each label's buckets picks the
+    bucket holding the ``ceil(n/2)``-th smallest size, and a running sum over that bucket's
+    distinct sizes picks the size. Neither window holds more than ``2**20`` rows, however many
+    objects a class has, and no object-level sort happens at all.
     """
     hist = _class_sizes(store).groupBy("label", "size").agg(F.count(F.lit(1)).alias("n"))
-    running = Window.partitionBy("label").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_bucket", F.shiftright("size", _MEDIAN_BUCKET_BITS))
+    coarse = hist.groupBy("label", "_bucket").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("size") * F.col("n")).alias("bytes"),
+        F.min("size").alias("lo"),
+        F.max("size").alias("hi"),
+    )
     whole = Window.partitionBy("label")
-    ranked = (
-        hist.withColumn("_upto", F.sum("n").over(running))
+    upto = Window.partitionBy("label").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = (
+        coarse.withColumn("_upto", F.sum("n").over(upto))
         .withColumn("objects", F.sum("n").over(whole))
-        .withColumn("total_bytes", F.sum(F.col("size") * F.col("n")).over(whole))
-        .withColumn("min_size", F.min("size").over(whole))
-        .withColumn("max_size", F.max("size").over(whole))
+        .withColumn("total_bytes", F.sum("bytes").over(whole))
+        .withColumn("min_size", F.min("lo").over(whole))
+        .withColumn("max_size", F.max("hi").over(whole))
+        .withColumn("_half", F.ceil(F.col("objects") / 2))
+    )
+    # One row per label: the bucket where the running count first reaches half.
+    target = per_bucket.where(
+        (F.col("_upto") >= F.col("_half")) & (F.col("_upto") - F.col("n") < F.col("_half"))
+    ).select(
+        "label",
+        "_bucket",
+        (F.col("_upto") - F.col("n")).alias("_before"),
+        "_half",
+        "objects",
+        "total_bytes",
+        "min_size",
+        "max_size",
+    )
+    inside = Window.partitionBy("label").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    # A null-safe match adds no not-null filter below the histogram, so both of its uses stay
+    # the same plan and Spark reads and shuffles the objects once.
+    t = F.broadcast(target.withColumnRenamed("label", "_label").withColumnRenamed("_bucket", "_b"))
+    fine = (
+        hist.join(t, hist["label"].eqNullSafe(t["_label"]) & hist["_bucket"].eqNullSafe(t["_b"]))
+        .withColumn("_upto", F.col("_before") + F.sum("n").over(inside))
     )
-    half = F.ceil(F.col("objects") / 2)
-    return ranked.groupBy("label", "objects", "total_bytes", "min_size", "max_size").agg(
-        F.min(F.when(F.col("_upto") >= half, F.col("size"))).alias("median_size"),
+    return fine.groupBy("label", "objects", "total_bytes", "min_size", "max_size").agg(
+        F.min(F.when(F.col("_upto") >= F.col("_half"), F.col("size"))).alias("median_size"),
     ).select(
         "label",
         "objects",

@@ -169,3 +169,33 @@ def test_large_quota_ranks_match_small_quota_ranks(spark, tables):
     assert window == ranges
     capped = {(r["path"], r["rank"]) for r in selection._rank_by_ranges(paths, 7).collect()}
     assert capped == {x for x in window if x[1] <= 7}
+
+
+def test_size_summary_median_across_size_buckets(spark):
+    from exemeta.operators.collection import size_summary_by_class
+
+    mib = 1 << 20
+    # Made-up objects whose sizes straddle the median's coarse buckets, with repeats, an empty
+    # object, a one-object class and keys outside any class.
+    sizes = {
+        "0/": [0, 5, mib - 1, mib, mib, mib + 7, 3 * mib, 3 * mib, 2 * mib + 1],
+        "1/": [4 * mib + 3],
+        "10/": [9],
+        "tmp/0/": [11],
+    }
+    rows = [
+        (f"{prefix}{i}", bytearray(n))
+        for prefix, ns in sizes.items()
+        for i, n in enumerate(ns)
+    ]
+    store = spark.createDataFrame(rows, "path string, content binary")
+    got = {r["label"]: r.asDict() for r in size_summary_by_class(store).collect()}
+    assert set(got) == {0, 1}
+    for label, prefix in [(0, "0/"), (1, "1/")]:
+        s = sorted(sizes[prefix])
+        r = got[label]
+        assert r["objects"] == len(s)
+        assert r["total_bytes"] == sum(s)
+        assert (r["min_size"], r["max_size"]) == (s[0], s[-1])
+        assert r["median_size"] == s[(len(s) + 1) // 2 - 1]
+        assert r["mean_size"] == sum(s) / len(s)
