@@ -50,6 +50,26 @@ def decode_objects(objects: DataFrame, extractor: Extractor = P.decode_pe) -> Da
     )
 
 
+def key_ranges(paths: DataFrame) -> Column:
+    """A filter on ``path``: per label, the closed range from its smallest to its largest path.
+
+    A run takes the smallest unrecorded keys of each class, so each class's selection sits in
+    one narrow key range. Pushed to a Parquet scan, the ranges let it skip every row group whose
+    keys lie outside them, which for a store written in key order means reading little more
+    than the selected objects. Only one pair of range ends per label reaches the driver.
+    """
+    ends = (
+        paths.where(F.col("path").isNotNull())
+        .groupBy("label")
+        .agg(F.min("path").alias("lo"), F.max("path").alias("hi"))
+        .collect()
+    )
+    cond = F.lit(False)
+    for row in ends:
+        cond = cond | F.col("path").between(F.lit(row["lo"]), F.lit(row["hi"]))
+    return cond
+
+
 def analyze_paths(
     paths: DataFrame,
     store: DataFrame,
@@ -60,13 +80,16 @@ def analyze_paths(
     """One analyzed row per row of ``paths`` (``path, label``), ``not_found`` when not stored.
 
     ``max_rows`` is a proven upper bound on the rows of ``paths``. Up to
-    ``BROADCAST_SELECTION_ROWS`` the selection is broadcast into the store scan; otherwise (or
-    when unknown) every stored object that could match is decoded in place and only metadata
-    is joined. ``class_only`` says every path has a class, which lets the scan skip the rest.
+    ``BROADCAST_SELECTION_ROWS`` the store scan is narrowed to each label's key range and
+    the selection is broadcast into it; ``paths`` should then be materialized, since it is
+    read twice. Otherwise (or when the bound is unknown) every stored object that could match
+    is decoded in place and only metadata is joined. ``class_only`` says every path has a class, which lets the scan skip the rest.
     """
     objects = store.select("path", "content")
     if max_rows is not None and max_rows <= BROADCAST_SELECTION_ROWS:
-        objects = objects.join(F.broadcast(paths.select("path").distinct()), "path")
+        objects = objects.where(key_ranges(paths)).join(
+            F.broadcast(paths.select("path").distinct()), "path"
+        )
     elif class_only:
         objects = objects.where(has_class("path"))
     found = decode_objects(objects, extractor)

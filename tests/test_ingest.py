@@ -246,3 +246,46 @@ def test_quarantine_is_skipped_by_later_selection(spark, tables):
     chosen = select_balanced(c.listing(), c.ledger(), 10**6, quarantined)
     assert not missing & {r["path"] for r in chosen.collect()}
     assert spark.read.parquet(target).count() == len(missing)
+
+
+def _collect_nodes(plan, found):
+    if "FileSourceScanExec" in plan.getClass().getName():
+        found.append(plan)
+    children = plan.children()
+    for i in range(children.size()):
+        _collect_nodes(children.apply(i), found)
+    return found
+
+
+def test_bounded_selection_skips_row_groups_of_a_sorted_store(spark, tables):
+    """A run's selection (the smallest keys of a class, one of them missing) reads few row groups."""
+    from exemeta.operators.analysis import analyze_paths
+
+    c = Collection(spark, tables("sf0.01"))
+    folder = new_work_dir(spark, "sorted-store")
+    # Many small row groups in key order, as a store written sorted by path would have.
+    (
+        c.store().orderBy("path").coalesce(1).write.option("parquet.block.row.count.limit", 20)
+        .parquet(folder)
+    )
+    store = spark.read.parquet(folder)
+    chosen = [(r["path"], r["label"]) for r in
+              c.listing().select("path").where("path like '0/%'").distinct().orderBy("path").limit(3)
+              .selectExpr("path", "0 as label").collect()]
+    # A made-up missing key that sorts among the chosen ones.
+    missing = "0/00 not stored"
+    selection = spark.createDataFrame(chosen + [(missing, 0)], "path string, label int")
+    prev = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        narrowed = analyze_paths(selection, store, max_rows=4)
+        got = sorted(tuple(r) for r in narrowed.collect())
+        scans = _collect_nodes(narrowed._jdf.queryExecution().executedPlan(), [])
+        read = sum(n.metrics().get("numOutputRows").get().value() for n in scans)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", prev)
+    whole = sorted(tuple(r) for r in analyze_paths(selection, store).collect())
+    assert got == whole
+    assert {r[0] for r in got} == {p for p, _ in chosen} | {missing}
+    assert [r[2] for r in got if r[0] == missing] == ["not_found"]
+    assert read < store.count() / 4
