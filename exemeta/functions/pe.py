@@ -103,18 +103,24 @@ _ARROW_SYMBOLS = pa.struct(
 )
 
 
-@F.arrow_udf(PE_TYPE)
-def _decode_batch(content: pa.Array) -> pa.Array:
+def _decode_rows(content: pa.Array) -> pa.Array:
     return pa.array([peformat.decode(b) for b in content.to_pylist()], type=_ARROW_PE)
 
 
-@F.arrow_udf(SYMBOLS_TYPE)
-def _decode_symbols_batch(content: pa.Array) -> pa.Array:
+def _decode_symbol_rows(content: pa.Array) -> pa.Array:
     return pa.array(
         [peformat.decode(b, with_symbols=True) for b in content.to_pylist()], type=_ARROW_SYMBOLS
     )
 
 
+# Both decoders are declared non-deterministic only so that Spark runs them once per object: a
+# filter on a decoded field would otherwise be pushed below the projection that decodes, and
+# the filter and the projection would each run the decoder. Their output depends only on the
+# bytes.
+_decode_batch = F.arrow_udf(_decode_rows, PE_TYPE).asNondeterministic()
+_decode_symbols_batch = F.arrow_udf(_decode_symbol_rows, SYMBOLS_TYPE).asNondeterministic()
+
+
 def decode_pe(content: Column | str = "content") -> Column:
     """Struct of raw header fields (see ``PE_TYPE``); NULL for NULL content."""
     return _decode_batch(F.col(content) if isinstance(content, str) else content)
