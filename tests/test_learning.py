@@ -74,6 +74,9 @@ def test_similar_sets_agree_with_exact_jaccard_on_built_images(spark):
         if v % 2:
             variant[v + 10] = f"Extra{v}"
         images[f"{v % 2}/variant{v}"] = variant
+    for extra in (3, 7, 9):
+        # Supersets of the base: sizes in the same, the next and a further size band.
+        images[f"0/superset{extra}"] = base + [f"More{i}" for i in range(extra)]
     for u in range(5):
         images[f"1/unrelated{u}"] = [f"U{u}_{i}" for i in range(25)]
     rows = [(p, build(libraries=[Library("kernel32.dll", syms)])) for p, syms in images.items()]
@@ -88,5 +91,6 @@ def test_similar_sets_agree_with_exact_jaccard_on_built_images(spark):
         assert got[p]["same_set_images"] == len(groups[t]) - 1
         assert got[p]["similar_sets"] == len(near)
         assert got[p]["similar_images"] == sum(len(groups[b]) for b in near)
-    assert got["0/base"]["similar_sets"] == 6
+    assert got["0/base"]["similar_sets"] == 8
+    assert got["0/superset9"]["similar_sets"] == 2
     assert got["1/unrelated0"]["similar_sets"] == 0
