@@ -83,7 +83,8 @@ def analyze_paths(
     ``BROADCAST_SELECTION_ROWS`` the store scan is narrowed to each label's key range and
     the selection is broadcast into it; ``paths`` should then be materialized, since it is
     read twice. Otherwise (or when the bound is unknown) every stored object that could match
-    is decoded in place and only metadata is joined. ``class_only`` says every path has a class, which lets the scan skip the rest.
+    is decoded in place and only metadata is joined. ``class_only`` says every path has a
+    class, which lets the scan skip the rest.
     """
     objects = store.select("path", "content")
     if max_rows is not None and max_rows <= BROADCAST_SELECTION_ROWS:
