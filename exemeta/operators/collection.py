@@ -119,10 +119,14 @@ def conflicting_labels_by_content(store: DataFrame) -> DataFrame:
 
 
 def approx_distinct_contents(store: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact object count and a HyperLogLog++ estimate of distinct contents, in one pass."""
+    """Exact object count and a HyperLogLog++ estimate of distinct contents, in one pass.
+
+    The sketch hashes each content's bytes itself (64-bit xxhash), so no digest is computed
+    first; at a billion distinct contents, 64-bit collisions are far below the sketch's error.
+    """
     return store.agg(
         F.count(F.lit(1)).alias("objects"),
-        F.approx_count_distinct(F.sha2(F.col("content"), 256), rsd).alias("distinct_contents"),
+        F.approx_count_distinct(F.col("content"), rsd).alias("distinct_contents"),
     )
 
 
