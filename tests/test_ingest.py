@@ -289,3 +289,24 @@ def test_bounded_selection_skips_row_groups_of_a_sorted_store(spark, tables):
     assert {r[0] for r in got} == {p for p, _ in chosen} | {missing}
     assert [r[2] for r in got if r[0] == missing] == ["not_found"]
     assert read < store.count() / 4
+
+
+def test_ledger_versions_publish_without_overwriting(spark):
+    import os
+
+    root = new_work_dir(spark, "versions")
+    ledger = ParquetLedger(spark, root)
+    assert ledger.read().count() == 0
+    # Made-up ledger rows.
+    first = spark.createDataFrame([(1, "0/a", 3, "exe", "x32", 1, 0)], S.LEDGER_SCHEMA)
+    second = spark.createDataFrame(
+        [(1, "0/a", 3, "exe", "x32", 1, 0), (2, "1/b", 5, None, "x64", 0, 0)], S.LEDGER_SCHEMA
+    )
+    assert ledger.replace(first) == "v00000"
+    assert ledger.replace(second) == "v00001"
+    assert sorted(r["path"] for r in ParquetLedger(spark, root).read().collect()) == ["0/a", "1/b"]
+    local = root.removeprefix("file:")
+    assert {"_CURRENT.v00000", "_CURRENT.v00001", "v00000", "v00001"} <= set(os.listdir(local))
+    with pytest.raises(Exception):
+        ledger._write_pointer("v00001")
+    assert ledger.current_version() == "v00001"
