@@ -3,7 +3,7 @@
     python -m exemeta ingest   --tables DIR --ledger DIR [-n 10]
     python -m exemeta manifest --tables DIR --ledger DIR --manifest-id ID
     python -m exemeta backfill --tables DIR --ledger DIR
-    python -m exemeta job NAME --tables DIR [--out PATH]
+    python -m exemeta job NAME --tables DIR [--out NEW_FOLDER]
 
 ``--ledger`` is the Parquet ledger's folder; a ledger that does not exist yet starts empty.
 Run it where PySpark is installed, or ship the package and submit it with ``spark-submit``.
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "job":
         df = getattr(jobs, args.name)(spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(50, truncate=False)
         return

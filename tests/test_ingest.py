@@ -246,6 +246,8 @@ def test_quarantine_is_skipped_by_later_selection(spark, tables):
     chosen = select_balanced(c.listing(), c.ledger(), 10**6, quarantined)
     assert not missing & {r["path"] for r in chosen.collect()}
     assert spark.read.parquet(target).count() == len(missing)
+    again = ingest.quarantine_unfetchable(c.listing(), c.store(), c.ledger(), target)
+    assert sorted(r["path"] for r in again.collect()) == sorted(missing)
 
 
 def _collect_nodes(plan, found):
