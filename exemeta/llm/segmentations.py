@@ -31,6 +31,10 @@ _WORDS = regex.compile("▁+[^▁\n]*|[^▁\n]+|\n")
 #: Lattice nodes a worker keeps before it starts anew; a bound on memory, not on results.
 CACHE_NODES = 1_200_000
 
+#: Probabilities are multiples of 1/STEPS, which stay exact beside any node's number. A text's samples
+#: therefore don't depend on what its worker has seen before.
+STEPS = 1 << 30
+
 #: Paths drawn at a time, in pieces of text.
 PART = 1 << 20
 
@@ -96,8 +100,7 @@ class Lattices:
             self.first.append(self.n_edges + len(self.fresh))
             for weight, after, piece in edges:
                 done += weight
-                self.fresh.append((number + min(done / total, 1.0), after, piece))
-            self.fresh[-1] = (number + 1.0, *self.fresh[-1][1:])
+                self.fresh.append((number + round(done / total * STEPS) / STEPS, after, piece))
         return known[word]
 
     def settle(self) -> None:
@@ -118,7 +121,7 @@ class Lattices:
         owner = np.flatnonzero(nodes)
         at = nodes[owner]
         while len(at):
-            edge = np.searchsorted(reach, at + rng.random(len(at)), side="right")
+            edge = np.searchsorted(reach, at + rng.integers(0, STEPS, len(at)) / STEPS, side="right")
             edges.append(edge)
             owners.append(owner)
             at = self.next[edge]
