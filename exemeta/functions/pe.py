@@ -191,11 +191,12 @@ def num_libraries(pe: Column) -> Column:
 
 
 def num_imports(pe: Column) -> Column:
-    """Imported symbols, by name and by ordinal, summed over all descriptors."""
-    return F.when(
-        _ok(pe),
-        F.aggregate(pe["imports"], F.lit(0), lambda acc, lib: acc + lib["entries"]),
-    )
+    """Imported symbols, by name and by ordinal, summed over all descriptors.
+
+    Descriptors that share one table can claim more symbols than an int holds; the count is then NULL.
+    """
+    total = F.aggregate(pe["imports"], F.lit(0).cast("long"), lambda acc, lib: acc + lib["entries"])
+    return F.when(_ok(pe), total.try_cast("int"))
 
 
 def num_exports(pe: Column) -> Column:
@@ -209,8 +210,9 @@ def has_ordinal_import(pe: Column) -> Column:
 
 
 def library_names(pe: Column) -> Column:
-    """Imported library names with ASCII letters lower-cased, one per descriptor."""
-    return F.when(_ok(pe), F.transform(pe["imports"], lambda lib: lower_ascii(lib["library"])))
+    """Imported library names with ASCII letters lower-cased, one per descriptor with a readable name."""
+    named = F.filter(pe["imports"], lambda lib: lib["library"].isNotNull())
+    return F.when(_ok(pe), F.transform(named, lambda lib: lower_ascii(lib["library"])))
 
 
 def driver_by_import(pe: Column) -> Column:
@@ -218,7 +220,7 @@ def driver_by_import(pe: Column) -> Column:
     names = F.array(*[F.lit(x) for x in DRIVER_LIBRARIES])
     return F.when(
         _ok(pe),
-        F.exists(pe["imports"], lambda lib: F.array_contains(names, F.lower(lib["library"]))),
+        F.exists(pe["imports"], lambda lib: F.array_contains(names, F.lower(F.coalesce(lib["library"], F.lit(""))))),
     )
 
 

@@ -3,8 +3,9 @@
 This is the per-object helper behind :func:`exemeta.functions.pe.decode_pe`. It reads only the
 structures the metadata columns need (signatures, COFF and optional headers, the section table,
 the import and export directories) and never executes or maps the image. Every offset is checked
-against the buffer and every loop is bounded by the buffer size, so damaged or hostile input
-yields a partial result or a ``parse_error`` status, never an exception or a hang.
+against the buffer, and import tables that overlap are counted together, so time and memory stay in
+proportion to the content. Damaged or hostile input yields a partial result or a ``parse_error``
+status, never an exception or a hang.
 
 All derived features (architecture, file type, the driver test, counts) are Spark expressions
 over the struct this module fills; the code here only turns bytes into raw fields.
@@ -30,8 +31,9 @@ _SECTION = "<8sIIII"  # name, virtual size, virtual address, raw size, raw point
 _DESCRIPTOR = "<IIIII"  # lookup table, time stamp, forwarder chain, name, address table
 _EXPORT_DIR = "<IIIIII"  # from +16: base, functions, names, address/name/ordinal table RVAs
 
-# Longest string read for a library or symbol name.
-_MAX_NAME = 4096
+# Names may take as many bytes as the image plus this many. Only names that overlap, or that many
+# descriptors share, can take more; the rest of them then counts as unreadable.
+_SHARED_NAMES = 1 << 20
 
 
 def header_status(data: bytes) -> tuple[str, int]:
@@ -53,11 +55,12 @@ def header_status(data: bytes) -> tuple[str, int]:
 class _Image:
     """Section-aware view of one image's bytes for RVA to file offset translation."""
 
-    __slots__ = ("data", "n", "sections")
+    __slots__ = ("data", "n", "names_left", "sections")
 
     def __init__(self, data: bytes, sections: list[tuple[int, int, int, int]]):
         self.data = data
         self.n = len(data)
+        self.names_left = self.n + _SHARED_NAMES
         self.sections = sections
 
     def offset(self, rva: int) -> int:
@@ -72,60 +75,94 @@ class _Image:
         return struct.unpack_from(_U32, self.data, off)[0] if 0 <= off and off + 4 <= self.n else None
 
     def cstring(self, off: int) -> bytes | None:
-        if off < 0 or off >= self.n:
+        """The whole string at an offset, up to its NUL or the end of the content."""
+        if off < 0 or off >= self.n or self.names_left <= 0:
             return None
-        end = self.data.find(b"\x00", off, min(self.n, off + _MAX_NAME))
-        return self.data[off : end if end >= 0 else min(self.n, off + _MAX_NAME)]
+        # Search no further than the names may reach: rereading one long string must stay cheap.
+        most = min(self.n, off + self.names_left)
+        end = self.data.find(b"\x00", off, most)
+        if end < 0:
+            end = most
+        self.names_left -= end - off + 8
+        return self.data[off:end] if end < most or most == self.n else None
 
 
 def _text(raw: bytes) -> str:
     return raw.decode("utf-8", errors="replace")
 
 
+def _count_tables(img: _Image, starts: set[int], width: int, entry_format: str, flag: int) -> dict[int, tuple[int, int]]:
+    """Entries and ordinals from each table's start to its zero entry.
+
+    Tables are read from the last to the first, and each stops where a later one begins, so no entry
+    is read twice however many tables share it.
+    """
+    data, n = img.data, img.n
+    counts: dict[int, tuple[int, int]] = {}
+    for start in sorted(starts, reverse=True):
+        entries = ordinals = 0
+        at = start
+        while at + width <= n:
+            if at in counts:
+                entries += counts[at][0]
+                ordinals += counts[at][1]
+                break
+            value = struct.unpack_from(entry_format, data, at)[0]
+            if value == 0:
+                break
+            entries += 1
+            ordinals += bool(value & flag)
+            at += width
+        counts[start] = (entries, ordinals)
+    return counts
+
+
+def _list_symbols(img: _Image, table: int, width: int, entry_format: str, flag: int) -> list[str | None]:
+    """Symbols of one table; an image whose tables overlap many times gets no more than fit."""
+    data, n = img.data, img.n
+    symbols: list[str | None] = []
+    while table + width <= n and img.names_left > 0:
+        value = struct.unpack_from(entry_format, data, table)[0]
+        if value == 0:
+            break
+        if value & flag:
+            img.names_left -= width
+            symbols.append("#%d" % (value & 0xFFFF))
+        else:
+            img.names_left -= 1
+            name = img.cstring(img.offset((value & 0x7FFFFFFF) + 2))
+            symbols.append(_text(name) if name is not None else None)
+        table += width
+    return symbols
+
+
 def _read_imports(img: _Image, dir_rva: int, pe_plus: bool, with_symbols: bool) -> list:
-    """Walk the import descriptors up to the all-zero one; count entries by name and by ordinal."""
-    out = []
-    start = img.offset(dir_rva)
-    if start < 0:
-        return out
+    """Read the import descriptors up to the all-zero one, with their entries or their symbols."""
+    found = []
+    pos = img.offset(dir_rva)
     width = 8 if pe_plus else 4
     entry_format = _U64 if pe_plus else _U32
-    ordinal_flag = 1 << (width * 8 - 1)
-    data, n = img.data, img.n
-    pos = start
-    while pos + 20 <= n:
-        fields = struct.unpack_from(_DESCRIPTOR, data, pos)
+    flag = 1 << (width * 8 - 1)
+    while 0 <= pos and pos + 20 <= img.n:
+        fields = struct.unpack_from(_DESCRIPTOR, img.data, pos)
         pos += 20
         if not any(fields):
             break
         lookup, _, _, name_rva, address = fields
         name = img.cstring(img.offset(name_rva)) if name_rva else None
-        library = _text(name) if name is not None else None
         table = img.offset(lookup) if lookup else -1
         if table < 0:
             table = img.offset(address) if address else -1
-        entries = ordinals = 0
-        symbols = [] if with_symbols else None
-        if table >= 0:
-            t = table
-            while t + width <= n:
-                value = struct.unpack_from(entry_format, data, t)[0]
-                if value == 0:
-                    break
-                entries += 1
-                if value & ordinal_flag:
-                    ordinals += 1
-                    if with_symbols:
-                        symbols.append("#%d" % (value & 0xFFFF))
-                elif with_symbols:
-                    hint_name = img.cstring(img.offset((value & 0x7FFFFFFF) + 2))
-                    symbols.append(_text(hint_name) if hint_name is not None else None)
-                t += width
-        if with_symbols:
-            out.append({"library": library, "symbols": symbols})
-        else:
-            out.append({"library": library, "entries": entries, "ordinals": ordinals})
-    return out
+        found.append((_text(name) if name is not None else None, table))
+    if with_symbols:
+        return [
+            {"library": library,
+             "symbols": _list_symbols(img, table, width, entry_format, flag) if table >= 0 else []}
+            for library, table in found
+        ]
+    counts = _count_tables(img, {t for _, t in found if t >= 0}, width, entry_format, flag)
+    counts[-1] = (0, 0)
+    return [{"library": library, "entries": counts[t][0], "ordinals": counts[t][1]} for library, t in found]
 
 
 def _count_exports(img: _Image, dir_rva: int) -> int:
@@ -133,10 +170,11 @@ def _count_exports(img: _Image, dir_rva: int) -> int:
     base = img.offset(dir_rva)
     if base < 0 or base + 40 > img.n:
         return 0
-    _, functions, names, functions_rva, _, ordinals_rva = struct.unpack_from(_EXPORT_DIR, img.data, base + 16)
+    _, functions, names, functions_rva, names_rva, ordinals_rva = struct.unpack_from(_EXPORT_DIR, img.data, base + 16)
     n = img.n
-    names = min(names, n // 4)
-    functions = min(functions, n // 4)
+    # Only entries that the name table has inside the content count, whatever the header claims.
+    names_off = img.offset(names_rva) if names_rva else -1
+    names = min(names, (n - names_off) // 4) if names_off >= 0 else 0
     named_slots = set()
     ord_off = img.offset(ordinals_rva) if ordinals_rva else -1
     if ord_off >= 0:

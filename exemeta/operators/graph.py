@@ -1,8 +1,8 @@
 """Reachability over the library dependency graph, by breadth-first joins.
 
 Each round joins the newest reachable pairs with the edge list and keeps pairs not seen
-before, so the first round that reaches a name gives its fewest-edge distance. Rounds are
-pinned (checkpointed) to keep lineage short; the number of rounds is the graph's depth.
+before, so the first round that reaches a name gives its fewest-edge distance. Each round's new
+pairs are pinned (checkpointed) once; the number of rounds is the graph's depth.
 """
 
 from __future__ import annotations
@@ -13,29 +13,23 @@ from pyspark.sql import functions as F
 from exemeta.session import pin
 
 
-def dependency_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def dependency_closure(edges: DataFrame) -> DataFrame:
     """Per name with an outgoing edge: names reachable by one or more edges, and the depth.
 
     ``edges`` has ``name`` and ``library``. The start counts only if it lies on a cycle.
-    ``max_rounds`` guards against runaway input; a graph deeper than that raises.
     """
     links = pin(edges.select(F.col("name").alias("src"), F.col("library").alias("dst")).distinct())
     reach = pin(links.select("src", "dst", F.lit(1).alias("depth")))
     frontier = reach
-    for _ in range(max_rounds):
+    while not frontier.isEmpty():
         step = (
             frontier.select("src", F.col("dst").alias("mid"), "depth")
             .join(links.select(F.col("src").alias("mid"), "dst"), "mid")
             .groupBy("src", "dst")
             .agg((F.min("depth") + 1).alias("depth"))
         )
-        fresh = pin(step.join(reach, ["src", "dst"], "left_anti"))
-        if fresh.isEmpty():
-            break
-        reach = pin(reach.unionByName(fresh))
-        frontier = fresh
-    else:
-        raise RuntimeError(f"dependency graph deeper than {max_rounds} rounds")
+        frontier = pin(step.join(reach, ["src", "dst"], "left_anti"))
+        reach = reach.unionByName(frontier)
     return reach.groupBy(F.col("src").alias("name")).agg(
         F.count(F.lit(1)).alias("reachable"), F.max("depth").cast("int").alias("depth")
     )

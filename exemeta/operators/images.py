@@ -7,12 +7,15 @@ report decodes twice or joins back to the images.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exemeta.functions import pe as P
 from exemeta.functions.paths import file_extension, file_name_key, lower_ascii
 from exemeta.operators.analysis import class_images, class_symbol_images, ok_images
+from exemeta.session import pin
 
 
 def _with_label_total(agg: DataFrame, key: str, count_col: str) -> DataFrame:
@@ -98,7 +101,7 @@ def ordinal_import_share(store: DataFrame) -> DataFrame:
 
 def _library_symbols(pe: Column) -> Column:
     """Per image: one struct per distinct library (ASCII lower-cased) with its summed entries."""
-    libs = F.array_distinct(F.transform(pe["imports"], lambda x: lower_ascii(x["library"])))
+    libs = F.array_distinct(P.library_names(pe))
     return F.transform(
         libs,
         lambda lib: F.struct(
@@ -156,20 +159,21 @@ def approx_top_libraries(
     store: DataFrame,
     min_share: float = 0.05,
     report_share: float = 0.045,
-    k: int = 2000,
-    tracked: int = 20000,
 ) -> DataFrame:
     """Heavy hitters: libraries imported by at least ``min_share`` of a label's images.
 
     One pass with a bounded-memory frequent-items sketch per label; each image contributes
     each distinct library once. Libraries whose estimated share reaches ``report_share`` (just
     under ``min_share``, to absorb the sketch's error) are reported. An image imports many
-    libraries, so up to (libraries per image) / ``report_share`` libraries can qualify; ``k``
-    keeps that many, and ``tracked`` bounds the sketch's count error to a few parts in
-    ``tracked`` of the (image, library) pairs.
+    libraries, so up to (libraries per image) / ``report_share`` libraries can qualify; the sketch
+    returns that many, by the measured mean of each label, and tracks ten times as many items.
     """
     libs = F.array_distinct(P.library_names(F.col("pe")))
-    per_image = class_images(store).select("label", libs.alias("libs"))
+    per_image = pin(class_images(store).select("label", libs.alias("libs")))
+    means = per_image.groupBy("label").agg(F.avg(F.size("libs")).alias("n")).agg(F.max("n")).first()
+    # One item more marks the images themselves.
+    k = math.ceil((means[0] or 0) / report_share) + 1
+    tracked = max(10 * k, 20_000)
     exploded = per_image.select(
         "label",
         F.explode(F.concat(F.array(F.lit(None).cast("string")), "libs")).alias("library"),

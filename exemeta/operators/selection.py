@@ -146,7 +146,7 @@ def sample_unprocessed(
     if k < 0:
         raise ValueError(f"k must be non-negative, got {k}")
     keyed = new_paths(listing, ledger).withColumn(
-        "_key", F.xxhash64(F.lit(int(seed)), F.col("path"))
+        "_key", F.lpad(F.hex(F.xxhash64(F.lit(int(seed)), F.col("path"))), 16, "0")
     )
     if k == 0:
         return keyed.select("path", "label").limit(0)
@@ -158,7 +158,7 @@ def sample_unprocessed(
             .select("path", "label")
         )
     ranked = _rank_by_ranges(
-        keyed.select(F.concat(F.lpad(F.hex("_key"), 16, "0"), F.col("path")).alias("path"), "label"),
+        keyed.select(F.concat("_key", "path").alias("path"), "label"),
         k,
     )
     return ranked.select(F.expr("substring(path, 17)").alias("path"), "label")

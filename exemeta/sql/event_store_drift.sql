@@ -1,9 +1,13 @@
 -- Keys where the state implied by notifications disagrees with the stored bytes.
-WITH latest AS (
+WITH deliveries AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, sequencer,
+    event_time, event_name, path, size NULLS FIRST, etag NULLS FIRST) AS delivery
+  FROM object_events
+), latest AS (
   SELECT path, event_name, size FROM (
     SELECT *, row_number() OVER (
       PARTITION BY path ORDER BY lpad(upper(sequencer), 64, '0') DESC, event_time DESC, event_id DESC
-    ) AS q FROM object_events)
+    ) AS q FROM deliveries WHERE delivery = 1)
   WHERE q = 1
 ), state AS (
   SELECT path, starts_with(event_name, 'ObjectCreated:') AS present,

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 CREATED = "ObjectCreated:"
 REMOVED = "ObjectRemoved:"
-# Sequencers are compared as hexadecimal numbers by left-padding to this many digits.
-SEQUENCER_DIGITS = 64
 EVENT_COLUMNS = [
     "event_id",
     "event_time",
@@ -32,9 +30,9 @@ EVENT_COLUMNS = [
 
 
 def sequencer_key(seq: Column | str = "sequencer") -> Column:
-    """Sortable form of a hexadecimal sequencer: upper-cased and zero-padded on the left."""
-    s = F.upper(F.col(seq) if isinstance(seq, str) else seq)
-    return F.lpad(s, SEQUENCER_DIGITS, "0")
+    """Sortable form of a hexadecimal sequencer of any length: its number of digits, then the digits."""
+    s = F.ltrim(F.upper(F.col(seq) if isinstance(seq, str) else seq), F.lit("0"))
+    return F.concat(F.lpad(F.length(s).cast("string"), 10, "0"), s)
 
 
 def is_create(name: Column | str = "event_name") -> Column:
@@ -87,8 +85,8 @@ def change_order(prefix: str = "") -> Column:
 
 
 def latest_changes(events: DataFrame) -> DataFrame:
-    """Per path, its latest change (redeliveries need no removal: they tie exactly)."""
-    return events.groupBy("path").agg(F.max(change_order()).alias("latest"))
+    """Per path, its latest change among first deliveries; a redelivery may carry other values."""
+    return first_deliveries(events).groupBy("path").agg(F.max(change_order()).alias("latest"))
 
 
 def current_objects(events: DataFrame) -> DataFrame:

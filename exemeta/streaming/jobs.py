@@ -43,6 +43,9 @@ class BatchSink:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.folder(batch_id))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder(batch_id))
+
     def read(self, before: int | None = None) -> DataFrame:
         """All committed batches (optionally only those before ``before``), without batch ids."""
         if not path_exists(self.spark, self.root):
@@ -86,38 +89,36 @@ def dedupe_events_stream(
     out_root: str,
     checkpoint: str,
     lateness_bound: str = "1 hour",
-    redelivery_horizon: str | None = "30 days",
     once: bool = True,
 ):
     """Write each event's first delivery once to ``<out_root>/events``; late ones also to ``late``.
 
     Within a micro-batch the first delivery is chosen by ``received_at`` then ``sequencer``;
-    across batches an id already written is skipped. ``redelivery_horizon`` bounds how far back
-    the written ids are consulted (deliveries arrive in ``received_at`` order).
+    across batches an id already written is skipped, however long ago that was. A batch that was
+    written before a stop is read back, not written again, so readers of ``events`` never meet
+    its rows twice.
     """
     deduped = BatchSink(spark, f"{out_root}/events", _copy_schema(S.EVENTS_SCHEMA))
     late = BatchSink(spark, f"{out_root}/late", _late_schema())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if deduped.done(batch_id) and late.done(batch_id):
-            return
-        firsts = E.first_deliveries(batch)
-        seen = deduped.read(before=batch_id)
-        if redelivery_horizon:
-            low = batch.agg(F.min("received_at")).first()[0]
-            if low is None:
-                return
-            seen = seen.where(
-                F.col("received_at") >= F.lit(low) - F.expr(f"INTERVAL {redelivery_horizon}")
-            )
-        new = pin(firsts.join(seen.select("event_id"), "event_id", "left_anti"))
-        deduped.write(new.select(*E.EVENT_COLUMNS), batch_id)
-        late.write(E.late_events(new, lateness_bound), batch_id)
+        if not deduped.done(batch_id):
+            seen = deduped.read(before=batch_id).select("event_id")
+            new = E.first_deliveries(batch).join(seen, "event_id", "left_anti")
+            deduped.write(new.select(*E.EVENT_COLUMNS), batch_id)
+        if not late.done(batch_id):
+            late.write(E.late_events(deduped.read_batch(batch_id), lateness_bound), batch_id)
 
     writer = event_stream(spark, events_path).writeStream.foreachBatch(process)
     return _run(writer, checkpoint, once)
 
 
+def _deduped_stream(spark: SparkSession, out_root: str) -> DataFrame:
+    """The first deliveries under ``out_root`` as a stream of appended files."""
+    schema = T.StructType(list(S.EVENTS_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.readStream.schema(schema).parquet(f"{out_root}/events")
+
+
 def _late_schema():
     return T.StructType(
         [
@@ -175,11 +176,13 @@ def latest_changes_stream(
 ):
     """Keep each key's latest change in Spark's state store; write the keys each batch changed.
 
-    The state survives restarts through the checkpoint. Redeliveries need no deduplication:
-    they carry the same ordering values, so the latest change is the same.
+    The state survives restarts through the checkpoint. A first stream reduces the notifications to
+    first deliveries, since a redelivery may carry other values.
     """
+    firsts = f"{out_root.rstrip('/')}-first-deliveries"
+    dedupe_events_stream(spark, events_path, firsts, f"{checkpoint.rstrip('/')}-first-deliveries", once=once)
     sink = BatchSink(spark, out_root, _latest_schema())
-    state = event_stream(spark, events_path).groupBy("path").agg(
+    state = _deduped_stream(spark, firsts).groupBy("path").agg(
         F.max(E.change_order()).alias("latest")
     )
 
@@ -226,10 +229,8 @@ def hourly_changes_stream(
     passes an on-time delivery, and a window is final once the watermark passes its end.
     Distinct keys per window come from a per-key aggregation chained under the hourly one.
     """
-    schema = T.StructType(list(S.EVENTS_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     on_time = (
-        spark.readStream.schema(schema)
-        .parquet(f"{deduped_root}/events")
+        _deduped_stream(spark, deduped_root)
         .where(~E.lateness(lateness_bound))
         .withColumn("kind", E.change_kind())
         .where(F.col("kind").isNotNull())

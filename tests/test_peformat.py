@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import struct
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from exemeta.functions import pe as P
 from exemeta.functions.peformat import decode, header_status
+from exemeta.operators import images
 from tests.pe_builder import Exports, Library, build
 
 
@@ -127,3 +131,64 @@ def test_real_launchers(name):
     assert _entries(d) == imports
     assert d["num_exports"] == 0
     assert d["characteristics"] & 0x2 and not d["characteristics"] & 0x2000
+
+
+def _overlapping_tables(size: int) -> tuple[bytes, int, int]:
+    """An image made up for the test: half of it descriptors, each with a table that runs to the end.
+
+    Returns the image, its descriptors and the entries of all tables together.
+    """
+    image = bytearray(build(libraries=[Library("k.dll", ["a"])]))
+    base, n = 0x400, size // 40
+    data = bytearray(b"\x01\x00\x00\x80" * (size // 4))  # ordinal 1, over and over
+    tables = 20 * (n + 1)
+    for i in range(n):
+        struct.pack_into("<IIIII", data, 20 * i, 0x1000 + tables + 4 * i, 0, 0, 0, 0)
+    data[20 * n : tables] = b"\x00" * 20
+    image[base:] = data
+    section = 0x80 + 24 + 224
+    struct.pack_into("<II", image, section + 8, len(data), 0x1000)
+    struct.pack_into("<I", image, section + 16, len(data))
+    struct.pack_into("<II", image, 0x80 + 24 + 96 + 8, 0x1000, tables)
+    entries = (len(data) - tables) // 4
+    return bytes(image), n, sum(entries - i for i in range(n))
+
+
+@pytest.mark.parametrize("size", [40_000, 1_000_000])
+def test_overlapping_import_tables_take_linear_time(size):
+    image, descriptors, entries = _overlapping_tables(size)
+    began = time.monotonic()
+    d = decode(image)
+    decode(image, with_symbols=True)
+    assert time.monotonic() - began < 20
+    assert len(d["imports"]) == descriptors
+    assert _entries(d) == entries == sum(i["ordinals"] for i in d["imports"])
+
+
+def test_long_names_stay_whole():
+    name = "long" * 5000 + ".dll"
+    image = build(libraries=[Library(name, ["s" * 9000])])
+    assert decode(image)["imports"][0]["library"] == name
+    assert decode(image, with_symbols=True)["imports"][0]["symbols"] == ["s" * 9000]
+
+
+def test_claimed_exports_beyond_the_name_table_do_not_count():
+    image = bytearray(build(exports=Exports([("f", 0)], [0x1000])))
+    struct.pack_into("<I", image, 0x400 + 24, 0xFFFFFFFF)
+    # What follows the name table's start is one pointer and one 2-byte ordinal.
+    assert decode(bytes(image))["num_exports"] == 1
+
+
+def test_unreadable_library_name_is_no_driver(spark):
+    image = bytearray(build(libraries=[Library("k.dll", ["a"]), Library("other.dll", ["b"])]))
+    struct.pack_into("<I", image, 0x400 + 12, 0x7FFFFFFF)
+    crowded, _, entries = _overlapping_tables(1_000_000)
+    assert entries > 2**31
+    rows = spark.createDataFrame([("0/a.exe", bytes(image)), ("0/b.exe", crowded)], "path string, content binary")
+    pe = rows.select("path", P.decode_pe("content").alias("pe"))
+    got = pe.select("path", P.file_type(F.col("pe")), P.is_driver(F.col("pe")), P.num_imports(F.col("pe")),
+                    F.size(P.library_names(F.col("pe")))).orderBy("path").collect()
+    assert tuple(got[0]) == ("0/a.exe", "exe", False, 2, 1)
+    assert tuple(got[1])[:4] == ("0/b.exe", "exe", False, None)
+    top = images.top_libraries_per_class(rows).collect()
+    assert [(r["library"], r["share"]) for r in top] == [("other.dll", 0.5)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from exemeta import jobs
 from exemeta.operators import selection
@@ -80,3 +81,11 @@ def test_limit_per_class_large_quota_uses_ranges(spark, tables):
     assert selection.limit_per_class(listing, 0).count() == 0
     with pytest.raises(ValueError):
         selection.select_balanced(listing, Collection(spark, folder).ledger(), -1)
+
+
+def test_larger_samples_extend_smaller_ones(spark):
+    """The two ways to rank a sample, for small and large sizes, follow the same random order."""
+    listing = spark.range(4000).select(F.concat(F.lit("0/"), "id").alias("path"))
+    ledger = spark.createDataFrame([], "path string")
+    small, large = ({r["path"] for r in selection.sample_unprocessed(listing, ledger, k, seed=3).collect()} for k in (1000, 1001))
+    assert len(small) == 1000 and len(large) == 1001 and small < large

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from exemeta import schema as S
 from exemeta.session import new_work_dir
@@ -111,3 +113,27 @@ def test_deletes_stream_matches_latest_changes_however_batched(spark, tables, pa
     assert got == want
     left = sorted(tuple(r) for r in ledger.read().collect())
     assert left == sorted(tuple(r) for r in before if r["path"] not in gone)
+
+
+def _event(event_id: int, day: int, sequencer: str, size: int, path: str = "0/a", delivered: int | None = None):
+    start = dt.datetime(2026, 1, 1)
+    received = start + dt.timedelta(days=day if delivered is None else delivered)
+    return {"event_id": event_id, "event_time": start + dt.timedelta(days=day), "received_at": received,
+            "event_name": "ObjectCreated:Put", "path": path, "size": size, "etag": f"{size}", "sequencer": sequencer}
+
+
+def test_old_redeliveries_and_long_sequencers(spark):
+    """An event delivered again after 59 days with other values counts once, with its first values."""
+    incoming, work = new_work_dir(spark, "incoming"), new_work_dir(spark, "old")
+    os.makedirs(incoming)
+    long = "1" + "0" * 70
+    batches = [[_event(1, 0, "0A", 10), _event(2, 1, long, 20, "0/b"), _event(3, 1, "F" * 70, 30, "0/b")],
+               [_event(1, 0, "0B", 99, delivered=59)]]
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame([Row(**r) for r in rows], S.EVENTS_SCHEMA)
+        pq.write_table(frame.toArrow(), os.path.join(incoming, f"{i}.parquet"))
+        streams.latest_changes_stream(spark, incoming, f"{work}/latest", f"{work}/_checkpoint")
+        streams.dedupe_events_stream(spark, incoming, f"{work}/deduped", f"{work}/_dedupe")
+    assert sorted(r["event_id"] for r in streams.read_deduped(spark, f"{work}/deduped").collect()) == [1, 2, 3]
+    current = {r["path"]: r["size"] for r in streams.read_current_objects(spark, f"{work}/latest").collect()}
+    assert current == {"0/a": 10, "0/b": 20}
