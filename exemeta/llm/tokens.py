@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +20,7 @@ CACHE_WORDS = 700_000
 
 _SIMPLE = regex.compile(r"[!-~¡-ɏ]+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -50,7 +53,7 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
@@ -65,7 +68,8 @@ class WordEncoder:
         found = self.older.get(word)
         if found is None:
             if _SIMPLE.fullmatch(word) and "<|" not in word:
-                found = b"".join(map(self._piece, _PIECES.findall(word.lower())))
+                pieces = (_PLAIN_PIECES if word.isascii() else _PIECES).findall(word.lower())
+                found = self._piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self._piece, pieces))
             else:
                 found = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self.words) >= CACHE_WORDS:
