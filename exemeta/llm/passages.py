@@ -110,23 +110,25 @@ _unzip = zstandard.ZstdDecompressor().decompress
 
 def _cut_out(batches, length: int):
     """Rows (anchor, salt, digest, id, start, n, piece): the text around each repeated anchor."""
-    for batch in batches:
-        out = []
-        for doc, zipped, found in zip(*(batch.column(i) for i in range(3)), strict=True):
-            raw, doc = _unzip(zipped.as_py()), doc.as_py()
-            for f in found.as_py():
-                starts = [(f["start"], f["n"])]
-                if f["times"] >= CROWD:
-                    starts = [(f["start"] + k, 1) for k in range(f["n"])]
-                for start, n in starts:
-                    piece = raw[start:start + n + length - 1]
-                    digest = xxhash.xxh3_128_digest(piece)
-                    salt = int.from_bytes(digest[:4]) % (f["times"] // CROWD + 1)
-                    out.append((f["anchor"], salt, digest, doc, start, n, piece))
-        columns = zip(*out, strict=True) if out else [[]] * 7
-        kinds = (pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                         ["anchor", "salt", "digest", "id", "start", "n", "piece"])
+    kinds = (pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    for batch in in_parts(batches):
+        lists = batch.column(2)
+        found = lists.flatten()
+        anchor, start, n, times = (found.field(c).to_numpy() for c in ("anchor", "start", "n", "times"))
+        row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+        # Strings around a crowded anchor are dealt out one by one.
+        each = np.where(times >= CROWD, n, 1)
+        at = np.repeat(np.arange(len(n)), each)
+        start = start[at] + np.arange(len(at)) - np.repeat(np.cumsum(each) - each, each)
+        n, row = np.where(times[at] >= CROWD, 1, n[at]), row[at]
+        texts = [_unzip(z.as_py()) for z in batch.column(1)]
+        pieces = [texts[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), (start + n + length - 1).tolist(), strict=True)]
+        digests = list(map(xxhash.xxh3_128_digest, pieces))
+        first = np.frombuffer(b"".join(digests), ">u4")[::4].astype(np.int64)
+        columns = (anchor[at], first % (times[at] // CROWD + 1), digests, batch.column(0).take(pa.array(row)), start, n, pieces)
+        yield pa.RecordBatch.from_arrays(
+            [c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+            ["anchor", "salt", "digest", "id", "start", "n", "piece"])
 
 
 def _repeats(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, length: int):
@@ -155,8 +157,13 @@ def _repeats(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, length: i
 
 
 def _transformed(batches, length: int):
-    """Search the pieces, which arrive sorted by anchor and salt, a few megabytes at a time."""
+    """Search the pieces, which arrive sorted by anchor and salt, a few megabytes at a time.
+
+    Equal strings share an anchor and their place beside it, so a piece alone with its anchor holds
+    nothing to find.
+    """
     held: list[tuple[bytes, int, int]] = []
+    group: list[tuple[bytes, int, int]] = []
     size, key = 0, None
 
     def search():
@@ -164,11 +171,17 @@ def _transformed(batches, length: int):
         return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["id", "start", "n"])
     for batch in batches:
         for anchor, salt, doc, start, piece in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-            if size >= TRANSFORM and (anchor, salt) != key:
-                yield search()
-                held, size = [], 0
-            held.append((piece, doc, start))
-            size, key = size + len(piece) + 1, (anchor, salt)
+            if (anchor, salt) != key:
+                if len(group) > 1:
+                    held += group
+                    size += sum(len(g[0]) + 1 for g in group)
+                    if size >= TRANSFORM:
+                        yield search()
+                        held, size = [], 0
+                group, key = [], (anchor, salt)
+            group.append((piece, doc, start))
+    if len(group) > 1:
+        held += group
     if held:
         yield search()
 
