@@ -22,16 +22,23 @@ BROADCAST_SELECTION_ROWS = 2_000_000
 
 
 Extractor = Callable[[Column], Column]
+Reader = Callable[[DataFrame], DataFrame]
 
 
-def decode_objects(objects: DataFrame, extractor: Extractor = P.decode_pe) -> DataFrame:
+def decode_objects(
+    objects: DataFrame, extractor: Extractor = P.decode_pe, failure: Column | None = None
+) -> DataFrame:
     """``path, content`` to ``path, status, size`` and the four PE fields; content is dropped.
 
+    ``failure`` is the status of rows whose content could not be read, and null for the others.
+
     The native header test decides the status, and only ``ok`` contents go to ``extractor``,
     a ``Column -> Column`` function giving a struct shaped like ``PE_TYPE`` (the built-in
     decoder by default).
     """
     status = P.header_status("content")
+    if failure is not None:
+        status = F.coalesce(failure, status)
     decoded = objects.select(
         "path",
         status.alias("status"),
@@ -106,6 +113,17 @@ def analyze_paths(
     )
 
 
+def analyze_fetched(paths: DataFrame, read: Reader, extractor: Extractor = P.decode_pe) -> DataFrame:
+    """One analyzed row per distinct path of ``paths``, reading no object that is not named there.
+
+    ``read`` maps a ``path`` column to ``path, content, status``, as ``objectstore.fetch_objects``
+    does. Its ``not_found`` and ``fetch_error`` rows keep that status and have null values.
+    """
+    failed = F.when(F.col("status").isin(S.NOT_FOUND, S.FETCH_ERROR), F.col("status"))
+    found = decode_objects(read(paths.select("path").distinct()), extractor, failed)
+    return found.withColumn("label", class_label("path")).select(*S.ANALYZED_COLUMNS)
+
+
 def analyze_collection(listing: DataFrame, store: DataFrame) -> DataFrame:
     """Every distinct listed class path with label, status, size and the four PE fields."""
     return analyze_paths(list_class_objects(listing), store)

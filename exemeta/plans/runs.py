@@ -77,7 +77,7 @@ class ResumableIngest:
                 .drop("_chunk")
                 .join(self.ledger.read().select("path"), "path", "left_anti")
             )
-            if pending.where(F.col("status") != S.NOT_FOUND).isEmpty():
+            if pending.where(~F.col("status").isin(*S.NOT_STORED)).isEmpty():
                 continue
             if max_chunks is not None and done >= max_chunks:
                 raise RunStopped(f"run in {self.run_dir} stopped after {done} chunk(s)")
@@ -117,8 +117,8 @@ def replay_ingest_runs(
             result = ingest_manifest(manifests, store, ledger, int(req["manifest_id"]))
         if result is not None:
             counts = result.rows.agg(
-                F.count_if(F.col("status") != S.NOT_FOUND).alias("appended"),
-                F.count_if(F.col("status") == S.NOT_FOUND).alias("rejected"),
+                F.count_if(~F.col("status").isin(*S.NOT_STORED)).alias("appended"),
+                F.count_if(F.col("status").isin(*S.NOT_STORED)).alias("rejected"),
             ).first()
             appended, rejected = int(counts["appended"]), int(counts["rejected"])
         report.append((int(req["run_id"]), appended, rejected))

@@ -10,6 +10,9 @@ EMPTY = "empty"
 PARSE_ERROR = "parse_error"
 NOT_FOUND = "not_found"
 FETCHED = "fetched"
+FETCH_ERROR = "fetch_error"
+# Files that gave no bytes: reported, never stored, so that a later run can take them again.
+NOT_STORED = (NOT_FOUND, FETCH_ERROR)
 
 # The six metadata columns stored per file, in the ledger's order.
 METADATA_COLUMNS = ["path", "size", "file_type", "architecture", "num_imports", "num_exports"]
