@@ -7,12 +7,13 @@ best perturbed value is one Gumbel draw. A region's best path is drawn by its pr
 region then splits into the paths that leave this one at its first piece, its second piece, and so
 on, each with a best value drawn below the region's own. The region with the largest value is next.
 
-No piece crosses a space, so a lattice breaks into words, and words that end alike share nodes.
+No piece crosses a space, so a lattice breaks into words, and each distinct word is built once.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from functools import lru_cache, partial
 
 import numpy as np
@@ -28,19 +29,18 @@ from exemeta.llm.tokens import in_parts, tokenizer_path
 
 _WORDS = regex.compile("▁+[^▁\n]*|[^▁\n]+|\n")
 
-#: Lattice nodes a worker keeps before it starts anew; a bound on memory, not on results.
-CACHE_NODES = 1_200_000
-
-#: Probabilities are multiples of 1/STEPS, which stay exact beside any node's number. A text's samples
-#: therefore don't depend on what its worker has seen before.
+#: Edges of a node share this many steps by their probabilities; whole numbers keep draws exact.
 STEPS = 1 << 30
 
-#: Paths drawn at a time, in pieces of text.
+#: Log probability of spelling a character that the vocabulary lacks in bytes.
+SPELLED = float(np.log(1e-9))
+
+#: Bytes of text whose lattices are built together, a bound on memory.
 PART = 1 << 20
 
 
-class Lattices:
-    """Nodes of word lattices: a node is what is left of a word, its edges are the next pieces."""
+class Vocabulary:
+    """A vocabulary's pieces as a trie in arrays, which many places in a text can follow at once."""
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -49,92 +49,118 @@ class Lattices:
         scores = np.array([self.model.get_score(i) for i in usable])
         # A vocabulary of merges scores pieces by rank; by Zipf's law, rank r has a share near 1/r.
         logs = -np.log1p(scores.max() - scores) if scores.min() < -1000 else scores
-        weights = np.exp(logs - np.logaddexp.reduce(logs))
-        self.pieces = {self.model.id_to_piece(i): (i, w) for i, w in zip(usable, weights.tolist(), strict=True)}
-        if any(regex.search("[^▁]▁|\n", p) for p in self.pieces):
+        pieces = {self.model.id_to_piece(i): i for i in usable}
+        if any(regex.search("[^▁]▁|\n", p) for p in pieces):
             raise ValueError("a piece of this vocabulary crosses a space or a line")
-        self.prefixes = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
+        states = {"": 0}
+        for piece in pieces:
+            for n in range(1, len(piece) + 1):
+                states.setdefault(piece[:n], len(states))
+        steps = sorted((states[p[:-1]] << 21 | ord(p[-1]), number) for p, number in states.items() if p)
+        self.steps, self.states = np.array(steps).T.copy()
+        self.piece, self.log = np.full(len(states), -1, np.int32), np.zeros(len(states))
+        self.piece[[states[p] for p in pieces]] = list(pieces.values())
+        self.log[[states[p] for p in pieces]] = logs - np.logaddexp.reduce(logs)
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.characters: dict[str, int] = {}
-        self.rare: list[list[int]] = []
-        self.clear()
-
-    def clear(self) -> None:
-        self.nodes = {"": 0}
-        self.mass = [1.0]
-        self.fresh: list[tuple[float, int, int]] = []
-        self.first = [0]
-        self.reach, self.next, self.piece = np.ones(1), np.zeros(1, np.int32), np.full(1, -1, np.int32)
-        self.n_edges = 1
-
-    def _spelled(self, character: str) -> int:
-        """A negative number for the byte pieces of a character that the vocabulary lacks."""
-        if character not in self.characters:
-            self.characters[character] = -2 - len(self.rare)
-            self.rare.append([self.bytes[b] for b in character.encode("utf-8", "replace")])
-        return self.characters[character]
-
-    def node(self, word: str) -> int:
-        """The node for a word; its shorter endings come first, so long words don't recurse."""
-        known = self.nodes
-        missing = 0
-        while word[missing:] not in known:
-            missing += 1
-        for i in range(missing - 1, -1, -1):
-            rest, edges = word[i:], []
-            for size in range(1, len(rest) + 1):
-                start = rest[:size]
-                if start in self.pieces:
-                    piece, weight = self.pieces[start]
-                    after = known[rest[size:]]
-                    edges.append((weight * self.mass[after], after, piece))
-                elif start not in self.prefixes:
-                    break
-            if rest[0] not in self.pieces:
-                after = known[rest[1:]]
-                edges.append((1e-9 * self.mass[after], after, self._spelled(rest[0])))
-            number = len(self.first)
-            total, done = sum(e[0] for e in edges), 0.0
-            known[rest] = number
-            self.mass.append(total)
-            self.first.append(self.n_edges + len(self.fresh))
-            for weight, after, piece in edges:
-                done += weight
-                self.fresh.append((number + round(done / total * STEPS) / STEPS, after, piece))
-        return known[word]
-
-    def settle(self) -> None:
-        """Make new nodes' edges available to :meth:`draw`."""
-        if self.fresh:
-            need = self.n_edges + len(self.fresh)
-            if need > len(self.reach):
-                grown = max(need, len(self.reach) * 3 // 2)
-                self.reach, self.next, self.piece = (np.resize(x, grown) for x in (self.reach, self.next, self.piece))
-            reach, after, piece = zip(*self.fresh, strict=True)
-            at = slice(self.n_edges, need)
-            self.reach[at], self.next[at], self.piece[at] = reach, after, piece
-            self.n_edges, self.fresh = need, []
+
+    def edges(self, text: np.ndarray, ends: np.ndarray):
+        """(place, size, piece, log probability) of all pieces at all places, in this order.
+
+        ``ends`` tells where each place's word ends. A character without a piece gets a negative one.
+        """
+        found = []
+        at, state, size = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        while len(at):
+            step = state << 21 | text[at + size]
+            next_step = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[next_step] == step
+            if size == 0:
+                bare = np.ones(len(text), bool)
+                bare[known] = self.piece[self.states[next_step[known]]] < 0
+                bare = np.flatnonzero(bare)
+                found.append((bare, np.ones(len(bare), np.int64), -2 - text[bare], np.full(len(bare), SPELLED)))
+            at, state, size = at[known], self.states[next_step[known]], size + 1
+            whole = self.piece[state] >= 0
+            found.append((at[whole], np.full(whole.sum(), size), self.piece[state[whole]], self.log[state[whole]]))
+            more = at + size < ends[at]
+            at, state = at[more], state[more]
+        place, size, piece, log = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((size, place))
+        return place[order], size[order], piece[order], log[order]
+
+
+class Lattices:
+    """The lattices of some words. A node is a place in a word, its edges are the next pieces.
+
+    Node 0 is the end of every word. The edges of node ``n`` end at ``reach``, from ``n * STEPS`` to
+    ``(n + 1) * STEPS``, and the ``first`` that ends beyond a random number is the one drawn.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: list[str]):
+        self.bytes = vocabulary.bytes
+        sizes = np.array([len(w) for w in words], np.int64)
+        stops = np.cumsum(sizes)
+        self.words = stops - sizes + 1
+        ends = np.repeat(stops, sizes)
+        text = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        place, size, piece, log = vocabulary.edges(text, ends)
+        after = np.where(place + size < ends[place], place + size + 1, 0)
+
+        # Log mass of all ways from a node to its word's end: last characters first.
+        left = ends[place] - place
+        order = np.argsort(left, kind="stable")
+        bounds = np.flatnonzero(np.diff(left[order], prepend=0, append=0))
+        mass = np.zeros(len(text) + 1)
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            edges = order[a:b]
+            node = place[edges]
+            first = np.flatnonzero(np.diff(node, prepend=-1))
+            mass[node[first] + 1] = np.logaddexp.reduceat(log[edges] + mass[after[edges]], first)
+
+        # Within a node, each edge adds its share to those before it. The last one ends at a whole.
+        total = np.exp(log + mass[after] - mass[place + 1])
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        counts = np.diff(first, append=len(place))
+        for n in range(1, int(counts.max(initial=0))):
+            edges = first[counts > n] + n
+            total[edges] += total[edges - 1]
+        total[first + counts - 1] = 1
+        steps = np.minimum(np.rint(total * STEPS).astype(np.int64), STEPS)
+        self.reach = np.concatenate([[STEPS], (place + 1) * STEPS + steps])
+        self.first = np.concatenate([[0], first + 1])
+        self.next = np.concatenate([[0], after])
+        self.piece = np.concatenate([[-1], piece])
 
     def draw(self, nodes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from each node to the end of its word: edges in order, and whose they are."""
-        reach, edges, owners = self.reach[:self.n_edges], [], []
+        edges, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         owner = np.flatnonzero(nodes)
         at = nodes[owner]
         while len(at):
-            edge = np.searchsorted(reach, at + rng.integers(0, STEPS, len(at)) / STEPS, side="right")
+            # Few edges leave a node, so trying them in turn beats a search through all nodes.
+            number = at * STEPS + rng.integers(0, STEPS, len(at))
+            edge = self.first[at]
+            past = np.flatnonzero(self.reach[edge] <= number)
+            while len(past):
+                edge[past] += 1
+                past = past[self.reach[edge[past]] <= number[past]]
             edges.append(edge)
             owners.append(owner)
             at = self.next[edge]
-            owner, at = owner[at > 0], at[at > 0]
-        owner = np.concatenate([*owners, np.zeros(0, np.int64)])
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate([*edges, np.zeros(0, np.int64)])[order], owner[order]
+            more = np.flatnonzero(at)
+            owner, at = owner[more], at[more]
+        owner = np.concatenate(owners)
+        order = np.argsort(owner.astype(np.min_scalar_type(len(nodes))), kind="stable")
+        return np.concatenate(edges)[order], owner[order]
+
+    def rivals(self, edge: int) -> np.ndarray:
+        """All edges of the node that an edge leaves."""
+        node = (int(self.reach[edge]) - 1) // STEPS
+        return np.arange(self.first[node], self.first[node + 1] if node + 1 < len(self.first) else len(self.reach))
 
     def shares(self, edges: np.ndarray) -> np.ndarray:
         """Probability of each edge among its node's edges."""
-        before = self.reach[edges - 1]
-        whole = np.ceil(self.reach[edges]) - 1
-        return self.reach[edges] - np.maximum(before, whole)
+        return (self.reach[edges] - self.reach[edges - 1]) / STEPS
 
     def ids(self, edges: np.ndarray) -> np.ndarray:
         """The pieces' ids, with byte pieces for characters outside the vocabulary."""
@@ -142,7 +168,7 @@ class Lattices:
         odd = np.flatnonzero(found < 0)
         if not len(odd):
             return found
-        spelled = [self.rare[-2 - p] for p in found[odd].tolist()]
+        spelled = [[self.bytes[b] for b in chr(-2 - p).encode()] for p in found[odd].tolist()]
         sizes = np.ones(len(found), np.int64)
         sizes[odd] = [len(s) for s in spelled]
         out = np.repeat(found, sizes)
@@ -153,8 +179,8 @@ class Lattices:
 
 
 @lru_cache(maxsize=1)
-def _lattices(path: str | None) -> Lattices:
-    return Lattices(path or tokenizer_path("piece_bpe_32k.model"))
+def _vocabulary(path: str | None) -> Vocabulary:
+    return Vocabulary(path or tokenizer_path("piece_bpe_32k.model"))
 
 
 def _below(top: float, masses: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -180,9 +206,7 @@ def sample_segmentations(lattices: Lattices, nodes: np.ndarray, samples: int, rn
             edges, owner = lattices.draw(nodes, rng)
         else:
             kept, kept_owner = path[0][:leave], path[1][:leave]
-            word, node = path[1][leave], int(np.ceil(lattices.reach[path[0][leave]])) - 1
-            options = np.arange(lattices.first[node], lattices.first[node + 1] if node + 1 < len(lattices.first)
-                                else lattices.n_edges)
+            word, options = path[1][leave], lattices.rivals(path[0][leave])
             options = options[~np.isin(options, barred)]
             share = lattices.shares(options)
             chosen = options[rng.choice(len(options), p=share / share.sum())]
@@ -220,21 +244,28 @@ def _log_inclusion(x: float) -> float:
 
 
 def _sampled(batches, samples: int, seed: int, path: str | None):
-    known = _lattices(path)
+    vocabulary = _vocabulary(path)
     item = pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
     for batch in in_parts(batches, PART):
-        if len(known.first) > CACHE_NODES:
-            known.clear()
-        texts = [known.model.normalize(t.as_py() or "") for t in batch.column(1)]
-        node = known.nodes.get
-        places = [np.array([node(w) or known.node(w) for w in _WORDS.findall(t)], np.int64) for t in texts]
-        known.settle()
-        rows = []
-        for key, nodes in zip(batch.column(0).to_pylist(), places, strict=True):
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        texts = [np.array([numbers[w] for w in _WORDS.findall(vocabulary.model.normalize(t.as_py() or ""))], np.int64)
+                 for t in batch.column(1)]
+        lattices = Lattices(vocabulary, list(numbers))
+        pieces, scores, found = [], [], [0]
+        for key, words in zip(batch.column(0).to_pylist(), texts, strict=True):
             rng = np.random.default_rng(xxhash.xxh64_intdigest(str(key), seed))
-            rows.append([{"pieces": known.ids(e), "log_prob": p, "log_inclusion": i}
-                         for e, p, i in sample_segmentations(known, nodes, samples, rng)])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(item))], ["id", "samples"])
+            for edges, *score in sample_segmentations(lattices, lattices.words[words], samples, rng):
+                pieces.append(lattices.ids(edges).astype(np.int32))
+                scores.append(score)
+            found.append(len(pieces))
+        sizes = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
+        log_prob, log_inclusion = np.array(scores).reshape(-1, 2).T
+        rows = pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(sizes, np.concatenate([*pieces, np.zeros(0, np.int32)])),
+             pa.array(log_prob), pa.array(log_inclusion)], fields=list(item))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.ListArray.from_arrays(np.array(found, np.int32), rows)], ["id", "samples"])
 
 
 def encode_samples(docs: DataFrame, samples: int = 2, seed: int = 1, model: str | None = None,
@@ -252,7 +283,7 @@ def encode_samples(docs: DataFrame, samples: int = 2, seed: int = 1, model: str
 
 
 def _decoded(batches, path: str | None):
-    model = _lattices(path).model
+    model = _vocabulary(path).model
     for batch in batches:
         texts = [None if ids is None else model.decode(ids) for ids in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])

@@ -91,9 +91,9 @@ def test_segmentations_decode_to_the_text(spark, docs):
 
 def test_segmentation_samples_follow_their_probabilities():
     """Inclusion scores weight a sample so that the total probability is one on average."""
-    lattices = segmentations.Lattices(tokens.tokenizer_path("piece_bpe_32k.model"))
-    nodes = np.array([lattices.node("▁the"), lattices.node("▁ing")])
-    lattices.settle()
+    vocabulary = segmentations.Vocabulary(tokens.tokenizer_path("piece_bpe_32k.model"))
+    lattices = segmentations.Lattices(vocabulary, ["▁the", "▁ing"])
+    nodes = lattices.words
     first, weight, runs = defaultdict(int), 0.0, 4000
     logs = {}
     for seed in range(runs):
@@ -106,6 +106,17 @@ def test_segmentation_samples_follow_their_probabilities():
     assert first[likely] / runs == pytest.approx(math.exp(logs[likely]), abs=0.03)
 
 
+def test_very_long_words_are_segmented(spark):
+    """Their probabilities are far below what a floating-point number can hold."""
+    texts = {1: "a" * 20_000, 2: "\U00012000" * 3000, 3: "ab\U00012000" * 2000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = segmentations.encode_samples(docs).selectExpr("id", "explode(samples) AS s").selectExpr("id", "s.pieces")
+    found = segmentations.decode_pieces(rows).collect()
+    # Spelling in bytes is the only way to write the second text.
+    assert sorted(r["id"] for r in found) == [1, 1, 2, 3, 3]
+    assert all(r["text"] == texts[r["id"]] for r in found)
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((12, 16))
