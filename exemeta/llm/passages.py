@@ -265,7 +265,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; characters cut in half go whole."""
     found = remove_repeated_passages(docs, length)
     text = F.when(~F.col("row.no_text"), F.expr("make_valid_utf8(cast(kept as string))"))
-    text = F.replace(text, F.lit("\ufffd"), F.lit("")).alias("text")
+    # Only a cut can leave broken characters; an uncut text may hold the replacement character itself.
+    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text).alias("text")
     own = {"doc_id": F.col("id").alias("doc_id"), "text": text}
     return found.select(*[own.get(c, F.col("row")[c].alias(c)) for c in docs.columns])
 

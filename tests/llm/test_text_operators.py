@@ -151,6 +151,11 @@ def test_repeated_passages(docs, monkeypatch, crowd):
     assert texts == {i: None if t is None else expected[i][3].decode("utf-8", "ignore") for i, t in enumerate(TEXTS)}
 
 
+def test_uncut_texts_keep_their_replacement_characters(spark):
+    docs = spark.createDataFrame([(1, "a \ufffd b")], "doc_id long, text string")
+    assert passages.cut_repeated_passages(docs).first()["text"] == "a \ufffd b"
+
+
 def test_katz_scores(docs):
     train = {i: i % 3 != 1 for i in range(len(TEXTS))}
     tokens = {i: [w.lower() for w in _words(t)] + [None] for i, t in enumerate(TEXTS)}
