@@ -269,6 +269,10 @@ def path_version_counts(spark: SparkSession, folder: str) -> DataFrame:
     return events.path_version_counts(_c(spark, folder).events())
 
 
+def daily_class_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return events.daily_class_inventory(_c(spark, folder).events())
+
+
 def approx_daily_active_paths(spark: SparkSession, folder: str) -> DataFrame:
     return events.approx_daily_active_paths(_c(spark, folder).events())
 

@@ -12,9 +12,11 @@ task holding all its events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exemeta.functions.paths import class_label, has_class
+
 CREATED = "ObjectCreated:"
 REMOVED = "ObjectRemoved:"
 EVENT_COLUMNS = [
@@ -105,6 +107,47 @@ def deleted_paths(events: DataFrame) -> DataFrame:
     return latest_changes(events).where(is_removal(F.col("latest.event_name"))).select("path")
 
 
+def daily_class_inventory(events: DataFrame) -> DataFrame:
+    """Objects and bytes that each class held at the end of every UTC day, and how many came and went.
+
+    Every day from the table's first to its last event has a row per label. A path that comes and
+    goes within a day counts in neither ``added`` nor ``removed``.
+    """
+    day = F.to_date("event_time")
+    # A path has at most one row a day from here on, however often it is overwritten.
+    daily = (
+        first_deliveries(events).where(has_class("path")).groupBy("path", day.alias("day"))
+        .agg(F.max(change_order()).alias("latest"))
+    )
+    so_far = Window.partitionBy("path").orderBy("day")
+    # A late event can lie on a later day than the change that outranks it.
+    ends = daily.withColumn("latest", F.max("latest").over(so_far))
+    exists = is_create(F.col("latest.event_name"))
+    ends = ends.select(
+        "path", "day", exists.cast("int").alias("held"),
+        F.when(exists, F.coalesce("latest.size", F.lit(0))).otherwise(0).alias("bytes"),
+    )
+    changes = ends.select(
+        class_label("path").alias("label"), "day",
+        (F.col("held") - F.lag("held", 1, 0).over(so_far)).alias("objects"),
+        (F.col("bytes") - F.lag("bytes", 1, 0).over(so_far)).alias("bytes"),
+    )
+    sums = changes.groupBy("label", "day").agg(
+        F.sum("objects").alias("objects"), F.sum("bytes").alias("bytes"),
+        F.count_if(F.col("objects") > 0).alias("added"), F.count_if(F.col("objects") < 0).alias("removed"),
+    )
+    span = events.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
+        "day", F.explode(F.array(F.lit(0), F.lit(1))).alias("label")
+    )
+    total = Window.partitionBy("label").orderBy("day")
+    rows = days.join(sums, ["day", "label"], "left").fillna(0)
+    return rows.select(
+        "day", "label", F.sum("objects").over(total).alias("objects"), F.sum("bytes").over(total).alias("bytes"),
+        "added", "removed",
+    )
+
+
 def path_version_counts(events: DataFrame) -> DataFrame:
     """Per key: creates, removals, first and last event time, and whether it exists now."""
     deduped = first_deliveries(events)
