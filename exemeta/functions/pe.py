@@ -113,6 +113,27 @@ def _decode_symbol_rows(content: pa.Array) -> pa.Array:
     )
 
 
+SECTIONS_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("position", T.IntegerType()),
+            T.StructField("section_name", T.StringType()),
+            T.StructField("stored_bytes", T.LongType()),
+            T.StructField("entropy", T.DoubleType()),
+            T.StructField("executable", T.BooleanType()),
+        ]
+    )
+)
+_ARROW_SECTIONS = pa.list_(pa.struct([
+    ("position", pa.int32()), ("section_name", pa.string()), ("stored_bytes", pa.int64()),
+    ("entropy", pa.float64()), ("executable", pa.bool_()),
+]))
+
+
+def _section_rows(content: pa.Array) -> pa.Array:
+    return pa.array([peformat.section_entropies(b.as_py()) for b in content], type=_ARROW_SECTIONS)
+
+
 # Both decoders are declared non-deterministic only so that Spark runs them once per object: a
 # filter on a decoded field would otherwise be pushed below the projection that decodes, and
 # the filter and the projection would each run the decoder. Their output depends only on the
@@ -121,6 +142,14 @@ _decode_batch = F.arrow_udf(_decode_rows, PE_TYPE).asNondeterministic()
 _decode_symbols_batch = F.arrow_udf(_decode_symbol_rows, SYMBOLS_TYPE).asNondeterministic()
 
 
+_sections_batch = F.arrow_udf(_section_rows, SECTIONS_TYPE).asNondeterministic()
+
+
+def section_entropies(content: Column | str = "content") -> Column:
+    """Array of the image's sections with their stored bytes and entropy; empty unless it is an image."""
+    return _sections_batch(F.col(content) if isinstance(content, str) else content)
+
+
 def decode_pe(content: Column | str = "content") -> Column:
     """Struct of raw header fields (see ``PE_TYPE``); NULL for NULL content."""
     return _decode_batch(F.col(content) if isinstance(content, str) else content)

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
+
 EMPTY = "empty"
 PARSE_ERROR = "parse_error"
 OK = "ok"
@@ -27,7 +29,8 @@ MAGIC_PE32_PLUS = 0x20B
 _U16 = "<H"
 _U32 = "<I"
 _U64 = "<Q"
-_SECTION = "<8sIIII"  # name, virtual size, virtual address, raw size, raw pointer
+_SECTION = "<8sIIII12xI"  # name, virtual size, virtual address, raw size, raw pointer, flags
+_EXECUTABLE = 0x20000000
 _DESCRIPTOR = "<IIIII"  # lookup table, time stamp, forwarder chain, name, address table
 _EXPORT_DIR = "<IIIIII"  # from +16: base, functions, names, address/name/ordinal table RVAs
 
@@ -52,6 +55,43 @@ def header_status(data: bytes) -> tuple[str, int]:
     return OK, h
 
 
+def _section_table(data: bytes, h: int) -> list[tuple]:
+    """The section table's entries that lie wholly inside the content."""
+    count = struct.unpack_from(_U16, data, h + 6)[0]
+    start = h + 24 + struct.unpack_from(_U16, data, h + 20)[0]
+    return [struct.unpack_from(_SECTION, data, at) for at in range(start, len(data) - 39, 40)[:count]]
+
+
+def section_entropies(data: bytes | None) -> list[dict] | None:
+    """Per section: its place from 1, name, stored bytes, their entropy in bits a byte, and if it is code.
+
+    Bytes between neighbouring section ends are counted once, however many sections overlap there.
+    """
+    if data is None:
+        return None
+    status, h = header_status(data)
+    table = _section_table(data, h) if status == OK else []
+    if not table:
+        return []
+    starts = np.minimum([s[4] for s in table], len(data))
+    ends = np.minimum(starts + np.array([s[3] for s in table]), len(data))
+    bounds = np.unique([*starts, *ends])
+    part = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * 256
+    part += np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]]
+    counts = np.zeros((len(bounds), 256), np.int64)
+    counts[1:] = np.bincount(part, minlength=256 * (len(bounds) - 1)).reshape(-1, 256)
+    np.cumsum(counts, axis=0, out=counts)
+    found = []
+    for i, (section, start, end) in enumerate(zip(table, starts.tolist(), ends.tolist())):
+        times = counts[np.searchsorted(bounds, end)] - counts[np.searchsorted(bounds, start)]
+        share = times[times > 0] / max(end - start, 1)
+        found.append({
+            "position": i + 1, "section_name": _text(section[0].rstrip(b"\x00")), "stored_bytes": end - start,
+            "entropy": abs(float((share * np.log2(share)).sum())), "executable": bool(section[5] & _EXECUTABLE),
+        })
+    return found
+
+
 class _Image:
     """Section-aware view of one image's bytes for RVA to file offset translation."""
 
@@ -203,7 +243,6 @@ def decode(data: bytes | None, with_symbols: bool = False) -> dict | None:
     status, h = header_status(data)
     if status != OK:
         return {"status": status}
-    n = len(data)
     machine, num_sections = struct.unpack_from("<HH", data, h + 4)
     size_opt, characteristics = struct.unpack_from("<HH", data, h + 20)
     o = h + 24
@@ -222,14 +261,9 @@ def decode(data: bytes | None, with_symbols: bool = False) -> dict | None:
 
     sections = []
     names = []
-    pos = opt_end
-    for _ in range(num_sections):
-        if pos + 40 > n:
-            break
-        raw_name, vsize, va, rsize, rptr = struct.unpack_from(_SECTION, data, pos)
+    for raw_name, vsize, va, rsize, rptr, _ in _section_table(data, h):
         names.append(_text(raw_name.rstrip(b"\x00")))
         sections.append((va, vsize, rsize, rptr))
-        pos += 40
     img = _Image(data, sections)
 
     export_rva, _ = directory(0)

@@ -147,6 +147,10 @@ def section_name_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return images.section_name_frequency(_c(spark, folder).store())
 
 
+def section_entropy(spark: SparkSession, folder: str) -> DataFrame:
+    return images.section_entropy(_c(spark, folder).store())
+
+
 def ordinal_import_share(spark: SparkSession, folder: str) -> DataFrame:
     return images.ordinal_import_share(_c(spark, folder).store())
 

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exemeta import schema as S
 from exemeta.functions import pe as P
 from exemeta.functions.paths import file_extension, file_name_key, lower_ascii
 from exemeta.operators.analysis import class_images, class_symbol_images, ok_images
@@ -295,3 +296,9 @@ def clean_importing_malicious_names(store: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("malicious_files"))
     )
     return clean.join(malicious_names, "library").select("path", "library", "malicious_files")
+
+
+def section_entropy(store: DataFrame) -> DataFrame:
+    """Every section of every stored image with the entropy of its bytes, high for packed or encrypted code."""
+    images = store.where(P.header_status("content") == S.OK)
+    return images.select("path", F.inline(P.section_entropies("content")))

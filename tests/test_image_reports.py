@@ -199,3 +199,28 @@ def test_size_summary_median_across_size_buckets(spark):
         assert (r["min_size"], r["max_size"]) == (s[0], s[-1])
         assert r["median_size"] == s[(len(s) + 1) // 2 - 1]
         assert r["mean_size"] == sum(s) / len(s)
+
+
+def test_section_entropy_of_overlapping_and_cut_off_sections(spark):
+    """Section pointers and sizes are overwritten in a made-up image, also past its end."""
+    import struct
+    from collections import Counter
+    from math import log2
+
+    from exemeta.operators.images import section_entropy
+    from tests.pe_builder import build
+
+    image = bytearray(build(extra_sections=["a", "b", "c", "d"]) + bytes(range(256)) * 4)
+    table, size = 0x80 + 24 + 224, len(image)
+    ranges = [(size - 1024, 1024), (size - 1000, 100), (size - 10, 0xFFFFFFFF), (0xFFFFFFFF, 5), (0, 0x80)]
+    for i, (start, length) in enumerate(ranges):
+        struct.pack_into("<II", image, table + 40 * i + 16, length, start)
+    struct.pack_into("<I", image, table + 40 + 36, 0x20000000)
+    store = spark.createDataFrame([("x", bytes(image)), ("text", b"MZ"), ("none", b"")], "path string, content binary")
+    rows = sorted(section_entropy(store).collect(), key=lambda r: r["position"])
+    assert [(r["path"], r["position"], r["section_name"], r["executable"]) for r in rows] == [
+        ("x", 1, ".rdata", False), ("x", 2, "a", True), ("x", 3, "b", False), ("x", 4, "c", False), ("x", 5, "d", False)]
+    for row, (start, length) in zip(rows, ranges, strict=True):
+        part = bytes(image[start:start + length])
+        entropy = -sum(n / len(part) * log2(n / len(part)) for n in Counter(part).values())
+        assert row["stored_bytes"] == len(part) and abs(row["entropy"] - entropy) < 1e-9
