@@ -14,6 +14,9 @@ from exemeta.session import new_work_dir
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = r"[\x20\x09-\x0D]+"
 
+#: Setting under which Spark removes a query's shuffle files when the query ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _shipped: set[str] = set()
 
 
@@ -41,11 +44,17 @@ def ship(spark: SparkSession) -> None:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new Parquet table in the shared working folder and read it back.
 
-    Cuts the lineage: a lost executor costs only the tasks that read from the table.
+    Cuts the lineage: a lost executor costs only the tasks that read from the table. The shuffle files
+    behind it go as soon as it is written, so that a chain of tables needs the disk of one step.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -3,9 +3,10 @@
 A string of ``length`` bytes is removed wherever it also starts earlier. Suffix sorting finds such
 strings, but no single sort could hold the corpus. So every string is given an anchor that depends
 on its bytes alone: the place within it whose next 24 bytes hash lowest. Equal strings have equal
-anchors, anchors seen once are dropped, and the text around the others is dealt out by anchor. Each
-task then builds Burrows-Wheeler transforms of the pieces it got and expands common prefixes by
-increasing length up to ``length``, which groups the equal strings exactly.
+anchors, so anchors seen once are dropped. Digests tell which of the others have equal text around
+them, and where that text differs, it is dealt out by anchor. Each task then builds Burrows-Wheeler
+transforms of the pieces it got and expands common prefixes by increasing length up to ``length``,
+which groups the equal strings exactly.
 """
 
 from __future__ import annotations
@@ -27,11 +28,14 @@ from exemeta.llm.tokens import in_parts
 GRAM = 24
 
 #: Bytes in one transform, a bound on memory. Pieces with one anchor are never parted.
-TRANSFORM = 1 << 21
+TRANSFORM = 1 << 20
 
-#: Occurrences of an anchor from which its strings are dealt out one by one, by their own hash.
+#: Kinds of pieces around an anchor from which its strings are dealt out one by one, by their own hash.
 CROWD = 10_000
 
+#: Kinds of pieces whose strings one group of them gets; a piece has up to 77 strings.
+SHARE = 100
+
 
 def _hashes(raw: np.ndarray) -> np.ndarray:
     """Hash of the ``GRAM`` bytes from each position."""
@@ -84,17 +88,21 @@ def _raw(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def _anchored(batches, length: int):
-    """Rows (anchor, id, start, n) for every document."""
+def _anchored(batches, length: int, digests: bool = False):
+    """Rows (anchor, id, start, n) for every document, and a digest of the text they span if asked for."""
     for batch in in_parts(batches, 4 << 20):
         texts = [_raw(t.as_py()) + b"\xff" for t in batch.column(1)]
         begins = np.cumsum([0, *map(len, texts)])
-        anchor, start, n = anchors(np.frombuffer(b"".join(texts), np.uint8), length)
+        text = b"".join(texts)
+        anchor, start, n = anchors(np.frombuffer(text, np.uint8), length)
         row = np.searchsorted(begins, start, side="right") - 1
-        ids = batch.column(0).take(pa.array(row))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor), ids, pa.array((start - begins[row]).astype(np.int32)), pa.array(n.astype(np.int16))],
-            ["anchor", "id", "start", "n"])
+        found = {"anchor": pa.array(anchor), "id": batch.column(0).take(pa.array(row)),
+                 "start": pa.array((start - begins[row]).astype(np.int32)), "n": pa.array(n.astype(np.int16))}
+        if digests:
+            spans = zip(start.tolist(), (start + n + length - 1).tolist(), strict=True)
+            digest = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in spans), np.uint64, len(start))
+            found["digest"] = pa.array(digest.view(np.int64))
+        yield pa.RecordBatch.from_pydict(found)
 
 
 def _zipped(batches):
@@ -109,26 +117,28 @@ _unzip = zstandard.ZstdDecompressor().decompress
 
 
 def _cut_out(batches, length: int):
-    """Rows (anchor, salt, digest, id, start, n, piece): the text around each repeated anchor."""
-    kinds = (pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    """Rows (anchor, salt, id, start, piece): the text around each anchor of a document's list."""
     for batch in in_parts(batches):
+        batch = batch.filter(batch.column(2).is_valid())
         lists = batch.column(2)
         found = lists.flatten()
-        anchor, start, n, times = (found.field(c).to_numpy() for c in ("anchor", "start", "n", "times"))
+        anchor, start, n, kinds = (found.field(c).to_numpy() for c in ("anchor", "start", "n", "kinds"))
         row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
         # Strings around a crowded anchor are dealt out one by one.
-        each = np.where(times >= CROWD, n, 1)
+        crowded = kinds >= CROWD
+        each = np.where(crowded, n, 1)
         at = np.repeat(np.arange(len(n)), each)
         start = start[at] + np.arange(len(at)) - np.repeat(np.cumsum(each) - each, each)
-        n, row = np.where(times[at] >= CROWD, 1, n[at]), row[at]
-        texts = [_unzip(z.as_py()) for z in batch.column(1)]
-        pieces = [texts[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), (start + n + length - 1).tolist(), strict=True)]
-        digests = list(map(xxhash.xxh3_128_digest, pieces))
-        first = np.frombuffer(b"".join(digests), ">u4")[::4].astype(np.int64)
-        columns = (anchor[at], first % (times[at] // CROWD + 1), digests, batch.column(0).take(pa.array(row)), start, n, pieces)
+        stop = start + np.where(crowded, 1, n)[at] + length - 1
+        row, texts = row[at], [_unzip(z.as_py()) for z in batch.column(1)]
+        pieces = [texts[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), stop.tolist(), strict=True)]
+        salt = np.zeros(len(at), np.int64)
+        for i in np.flatnonzero(crowded[at]).tolist():
+            salt[i] = xxhash.xxh3_64_intdigest(pieces[i]) % (int(kinds[at[i]]) // SHARE + 1)
         yield pa.RecordBatch.from_arrays(
-            [c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-            ["anchor", "salt", "digest", "id", "start", "n", "piece"])
+            [pa.array(anchor[at]), pa.array(salt), batch.column(0).take(pa.array(row)),
+             pa.array(start.astype(np.int64)), pa.array(pieces, pa.binary())],
+            ["anchor", "salt", "id", "start", "piece"])
 
 
 def _repeats(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, length: int):
@@ -186,31 +196,34 @@ def _transformed(batches, length: int):
         yield search()
 
 
-def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def _repeated_passages(rows: DataFrame, zipped: DataFrame, length: int) -> DataFrame:
     """``(id, start, n)``: runs of ``n`` strings of ``length`` bytes that also start earlier.
 
-    Earlier means in a row with a smaller id, or before in the same text. Runs may overlap.
+    Earlier means in a row with a smaller id, or before in the same text. Runs may overlap. ``rows``
+    and ``zipped`` hold the same texts, plain and packed.
     """
-    ship(docs.sparkSession)
-    rows = docs.select("id", "text")
-    found = rows.mapInArrow(partial(_anchored, length=length), "anchor long, id long, start int, n short")
     # Counted apart: the anchors of all texts are cheaper to find twice than to keep.
-    times = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    wanted = found.join(times, "anchor").groupBy("id").agg(
-        F.collect_set(F.struct("anchor", "start", "n", "times")).alias("found"))
-    zipped = rows.mapInArrow(_zipped, "id long, zipped binary")
-    pieces = stored(zipped.join(wanted, "id").select("id", "zipped", "found").mapInArrow(
-        partial(_cut_out, length=length),
-        "anchor long, salt int, digest binary, id long, start int, n int, piece binary"), "passage-pieces")
-
-    # Equal pieces are searched once, where they occur first; their other occurrences go whole.
-    key = ["anchor", "salt", "digest"]
+    times = rows.mapInArrow(partial(_anchored, length=length), "anchor long, id long, start int, n short").groupBy(
+        "anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    found = stored(rows.mapInArrow(
+        partial(_anchored, length=length, digests=True), "anchor long, id long, start int, n short, digest long").join(
+        times, "anchor"), "passage-anchors")
+
+    # Equal pieces of text are searched once, where they occur first; their other occurrences go whole.
+    key = ["anchor", "digest"]
     place = F.struct("id", "start")
-    distinct = stored(pieces.groupBy(*key).agg(
-        F.min(place).alias("place"), F.count("*").alias("times"), F.min("piece").alias("piece")), "passage-kinds")
-    later = pieces.select(*key, "id", "start", "n").join(
-        distinct.where("times > 1").select(*key, "place"), key).where(place != F.col("place"))
-    inside = distinct.select("anchor", "salt", "place.id", "place.start", "piece").repartition(
+    distinct = stored(found.groupBy(*key).agg(
+        F.min(F.struct("id", "start", "n")).alias("first"), F.count("*").alias("times")), "passage-kinds")
+    later = found.join(distinct.where("times > 1").select(*key, "first"), key).where(
+        place != F.struct("first.id", "first.start"))
+
+    # A piece whose anchor has no other kind of piece shares no string with one.
+    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = distinct.join(mixed, "anchor").groupBy("first.id").agg(
+        F.collect_list(F.struct("anchor", "first.start", "first.n", "kinds")).alias("found"))
+    # All columns and rows go through this join, so that the caller's join reuses its shuffle.
+    inside = zipped.join(wanted, "id", "left").select("id", "zipped", "found", "row").mapInArrow(
+        partial(_cut_out, length=length), "anchor long, salt long, id long, start long, piece binary").repartition(
         "anchor", "salt").sortWithinPartitions("anchor", "salt").mapInArrow(
         partial(_transformed, length=length), "id long, start long, n long")
     return inside.unionByName(later.select("id", F.col("start").cast("long"), F.col("n").cast("long")))
@@ -253,9 +266,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "
     others = [F.col(c) for c in docs.columns if c not in (id_col, text_col)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.struct(F.col(text_col).isNull().alias("no_text"), *others).alias("row"))
-    runs = repeated_passages(rows, length).groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     kind = rows.schema["row"].dataType.simpleString()
     zipped = rows.mapInArrow(_zipped, f"id long, zipped binary, row {kind}")
+    runs = _repeated_passages(rows.select("id", "text"), zipped, length).groupBy("id").agg(
+        F.collect_set(F.struct("start", "n")).alias("runs"))
     return zipped.join(runs, "id", "left").select("id", "zipped", "runs", "row").mapInArrow(
         partial(_without, length=length),
         f"id long, n_bytes long, n_removed long, n_spans long, kept binary, row {kind}")
