@@ -145,6 +145,18 @@ _decode_symbols_batch = F.arrow_udf(_decode_symbol_rows, SYMBOLS_TYPE).asNondete
 _sections_batch = F.arrow_udf(_section_rows, SECTIONS_TYPE).asNondeterministic()
 
 
+def _import_hash_rows(content: pa.Array) -> pa.Array:
+    return pa.array([peformat.import_hash(b.as_py()) for b in content], type=pa.string())
+
+
+_import_hash_batch = F.arrow_udf(_import_hash_rows, T.StringType()).asNondeterministic()
+
+
+def import_hash(content: Column | str = "content") -> Column:
+    """Digest of the symbols an image imports, equal for rebuilt variants; NULL if it imports none."""
+    return _import_hash_batch(F.col(content) if isinstance(content, str) else content)
+
+
 def section_entropies(content: Column | str = "content") -> Column:
     """Array of the image's sections with their stored bytes and entropy; empty unless it is an image."""
     return _sections_batch(F.col(content) if isinstance(content, str) else content)

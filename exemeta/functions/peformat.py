@@ -13,6 +13,7 @@ over the struct this module fills; the code here only turns bytes into raw field
 
 from __future__ import annotations
 
+import hashlib
 import struct
 
 import numpy as np
@@ -95,10 +96,12 @@ def section_entropies(data: bytes | None) -> list[dict] | None:
 class _Image:
     """Section-aware view of one image's bytes for RVA to file offset translation."""
 
-    __slots__ = ("data", "n", "names_left", "sections")
+    __slots__ = ("data", "encoding", "n", "names_left", "ordinal", "sections")
 
-    def __init__(self, data: bytes, sections: list[tuple[int, int, int, int]]):
+    def __init__(self, data: bytes, sections: list[tuple[int, int, int, int]], encoding: str, ordinal: str):
         self.data = data
+        self.encoding = encoding
+        self.ordinal = ordinal
         self.n = len(data)
         self.names_left = self.n + _SHARED_NAMES
         self.sections = sections
@@ -127,8 +130,8 @@ class _Image:
         return self.data[off:end] if end < most or most == self.n else None
 
 
-def _text(raw: bytes) -> str:
-    return raw.decode("utf-8", errors="replace")
+def _text(raw: bytes, encoding: str = "utf-8") -> str:
+    return raw.decode(encoding, errors="replace")
 
 
 def _count_tables(img: _Image, starts: set[int], width: int, entry_format: str, flag: int) -> dict[int, tuple[int, int]]:
@@ -167,11 +170,11 @@ def _list_symbols(img: _Image, table: int, width: int, entry_format: str, flag:
             break
         if value & flag:
             img.names_left -= width
-            symbols.append("#%d" % (value & 0xFFFF))
+            symbols.append(img.ordinal % (value & 0xFFFF))
         else:
             img.names_left -= 1
             name = img.cstring(img.offset((value & 0x7FFFFFFF) + 2))
-            symbols.append(_text(name) if name is not None else None)
+            symbols.append(_text(name, img.encoding) if name is not None else None)
         table += width
     return symbols
 
@@ -193,7 +196,7 @@ def _read_imports(img: _Image, dir_rva: int, pe_plus: bool, with_symbols: bool)
         table = img.offset(lookup) if lookup else -1
         if table < 0:
             table = img.offset(address) if address else -1
-        found.append((_text(name) if name is not None else None, table))
+        found.append((_text(name, img.encoding) if name is not None else None, table))
     if with_symbols:
         return [
             {"library": library,
@@ -230,13 +233,16 @@ def _count_exports(img: _Image, dir_rva: int) -> int:
     return names + unnamed
 
 
-def decode(data: bytes | None, with_symbols: bool = False) -> dict | None:
+def decode(
+    data: bytes | None, with_symbols: bool = False, encoding: str = "utf-8", ordinal: str = "#%d"
+) -> dict | None:
     """Decode one object's bytes into raw header fields; ``None`` content gives ``None``.
 
     The result always carries ``status``. For ``ok`` images it also has machine, magic,
     characteristics, subsystem, num_sections, section_names, imports (one entry per
     descriptor: library plus entry and ordinal counts, or the symbol list when
-    ``with_symbols``) and num_exports.
+    ``with_symbols``) and num_exports. ``encoding`` reads the imported names, and ``ordinal``
+    writes the symbols imported by number.
     """
     if data is None:
         return None
@@ -264,7 +270,7 @@ def decode(data: bytes | None, with_symbols: bool = False) -> dict | None:
     for raw_name, vsize, va, rsize, rptr, _ in _section_table(data, h):
         names.append(_text(raw_name.rstrip(b"\x00")))
         sections.append((va, vsize, rsize, rptr))
-    img = _Image(data, sections)
+    img = _Image(data, sections, encoding, ordinal)
 
     export_rva, _ = directory(0)
     import_rva, _ = directory(1)
@@ -282,3 +288,20 @@ def decode(data: bytes | None, with_symbols: bool = False) -> dict | None:
         "imports": imports,
         "num_exports": _count_exports(img, export_rva) if export_rva else 0,
     }
+
+
+def import_hash(data: bytes | None) -> str | None:
+    """MD5 digest of the import list, ``library.symbol`` in table order; None if nothing is imported.
+
+    Names count byte by byte with ASCII letters lower-cased, and an unreadable name as empty. The
+    library goes without its final ``.dll``, ``.sys`` or ``.ocx``.
+    """
+    # Latin-1 has a character for every byte, so no two names become one.
+    decoded = decode(data, with_symbols=True, encoding="latin-1", ordinal="ord%d") or {}
+    entries = []
+    for descriptor in decoded.get("imports", []):
+        library = (descriptor["library"] or "").encode("latin-1").lower()
+        if library.endswith((b".dll", b".sys", b".ocx")):
+            library = library[:-4]
+        entries += [library + b"." + (symbol or "").encode("latin-1").lower() for symbol in descriptor["symbols"]]
+    return hashlib.md5(b",".join(entries), usedforsecurity=False).hexdigest() if entries else None

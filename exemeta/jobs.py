@@ -151,6 +151,10 @@ def section_entropy(spark: SparkSession, folder: str) -> DataFrame:
     return images.section_entropy(_c(spark, folder).store())
 
 
+def file_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    return images.file_fingerprints(_c(spark, folder).store())
+
+
 def ordinal_import_share(spark: SparkSession, folder: str) -> DataFrame:
     return images.ordinal_import_share(_c(spark, folder).store())
 

@@ -302,3 +302,17 @@ def section_entropy(store: DataFrame) -> DataFrame:
     """Every section of every stored image with the entropy of its bytes, high for packed or encrypted code."""
     images = store.where(P.header_status("content") == S.OK)
     return images.select("path", F.inline(P.section_entropies("content")))
+
+
+def file_fingerprints(store: DataFrame) -> DataFrame:
+    """Digests of every stored file and of its import list, to look samples up and spot rebuilt variants.
+
+    ``variants`` counts the distinct contents that import the same symbols in the same order.
+    """
+    rows = pin(store.select("path", F.md5("content").alias("md5"), F.sha2("content", 256).alias("sha256"),
+                            P.import_hash("content").alias("import_hash")))
+    named = rows.where("import_hash IS NOT NULL")
+    variants = named.select("import_hash", "sha256").distinct().groupBy("import_hash").agg(F.count("*").alias("variants"))
+    # Files without imports share a null key, so they stay out of the join.
+    found = named.join(variants, "import_hash").select(*rows.columns, "variants")
+    return found.unionByName(rows.where("import_hash IS NULL").withColumn("variants", F.lit(None).cast("long")))

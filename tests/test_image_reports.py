@@ -224,3 +224,23 @@ def test_section_entropy_of_overlapping_and_cut_off_sections(spark):
         part = bytes(image[start:start + length])
         entropy = -sum(n / len(part) * log2(n / len(part)) for n in Counter(part).values())
         assert row["stored_bytes"] == len(part) and abs(row["entropy"] - entropy) < 1e-9
+
+
+def test_file_fingerprints(spark):
+    """Built images that import the same symbols are variants; copies of one file count once."""
+    from hashlib import md5, sha256
+
+    from exemeta.operators.images import file_fingerprints
+    from tests.pe_builder import Library, build
+
+    first = [Library("KERNEL32.dll", ["ReadFile", 7]), Library("a.b.OCX", ["É#5"]), Library("Tool.exe", ["x"])]
+    image, rebuilt = build(libraries=first), build(libraries=first, pe_plus=True, machine=0x8664)
+    other = build(libraries=[Library("kernel32.DLL", ["readfile"])])
+    files = {"1": image, "2": image, "3": rebuilt, "4": other, "5": build(), "6": b"", "7": b"MZ"}
+    names = {k: "kernel32.readfile,kernel32.ord7,a.b.É#5,tool.exe.x" for k in "123"} | {"4": "kernel32.readfile"}
+    variants = {"1": 2, "2": 2, "3": 2, "4": 1}
+    store = spark.createDataFrame([(k, bytes(v)) for k, v in files.items()], "path string, content binary")
+    got = {r["path"]: tuple(r)[1:] for r in file_fingerprints(store).collect()}
+    assert got == {k: (md5(v).hexdigest(), sha256(v).hexdigest(),
+                       md5(names[k].encode()).hexdigest() if k in names else None, variants.get(k))
+                   for k, v in files.items()}
