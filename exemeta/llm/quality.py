@@ -1,14 +1,18 @@
 """Quality rules whose cutoffs are chosen for a guaranteed limit on lost good documents.
 
 Every measure is a Spark SQL expression, so texts are read once and never leave the JVM. A rule
-rejects a document when its measure exceeds a cutoff. For each stratum (language) the cutoff is
-the strictest one for which labelled good documents prove, by an exact binomial test, that at most
-``risk`` of good documents are rejected. The tests share their error ``delta`` evenly (Bonferroni),
-so with probability ``1 - delta`` every stratum keeps the promise for all rules together.
+rejects a document when its measure exceeds a cutoff. For each stratum (language) the cutoffs of all
+rules are tightened step by step, as long as labelled good documents prove, by an exact binomial test,
+that all rules together reject at most ``risk`` of good documents. A fifth of the labels decides the
+order of the steps and the others test them, so the steps of a stratum need no correction for their
+number. Strata share the error ``delta`` evenly (Bonferroni), so with probability ``1 - delta`` every
+stratum keeps the promise. Strata with too few labels for a proof are pooled and keep it together.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,9 @@ RULES = {
     "mean_word_length": [8.0, 10.0, 12.0, 15.0, 20.0, 40.0],
 }
 
+#: One in so many labelled good documents decides the order in which cutoffs are tightened.
+PILOT = 5
+
 
 def _let(value: Column, body) -> Column:
     """``body`` over ``value`` computed once; a plain column could be inlined into a loop."""
@@ -105,35 +112,72 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
         F.aggregate(F.sequence(F.lit(0).cast("long"), k), first, add, lambda s: s["total"]))
 
 
-def choose_cutoffs(measured: DataFrame, risk: float = 0.02, delta: float = 0.05) -> DataFrame:
-    """One row per stratum with the chosen cutoff of every rule, null where none is proven.
+def pools(sizes: dict[str, int], risk: float, delta: float) -> list[list[str]]:
+    """Strata in groups that can each prove a cutoff, from ``sizes``, their numbers of labels.
 
-    ``measured`` has ``stratum``, the counts ``m`` and ``good``, the label. Only good documents that
-    pass the base rules take part. The result has one row per stratum, whatever the input's size.
+    As many as possible stand alone. Those with too few labels, or none, share the last group, which
+    takes in the next larger strata until its labels suffice.
     """
-    good = measured.where(F.col("good") & ~base_failed("m"))
-    tests = [(rule, cut) for rule, cuts in RULES.items() for cut in cuts]
-    ratios = _ratios("m")
-    lost = [F.count_if(ratios[rule] > cut).alias(f"lost_{i}") for i, (rule, cut) in enumerate(tests)]
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *lost)
-    strata = F.greatest(F.lit(1), F.count("*").over(_everything()))
-    level = F.lit(delta) / (strata * len(tests))
-    counts = counts.withColumn("level", level)
-    chosen = [F.coalesce(*[
-        F.when(binomial_tail(F.col(f"lost_{i}"), F.col("n"), risk / len(RULES)) <= F.col("level"), F.lit(cut))
-        for i, (r, cut) in enumerate(tests) if r == rule]).alias(f"max_{rule}") for rule in RULES]
-    return counts.select("stratum", *chosen)
+    ordered = sorted(sizes, key=lambda s: (-sizes[s], s))
+    rest = 0
+    for alone in range(len(ordered), 0, -1):
+        shared = ordered[alone:]
+        most = delta / (alone + bool(shared))
+        if (1 - risk) ** sizes[ordered[alone - 1]] <= most and (not shared or (1 - risk) ** rest <= most):
+            return [[s] for s in ordered[:alone]] + ([shared] if shared else [])
+        rest += sizes[ordered[alone - 1]]
+    return [ordered] if ordered else []
+
+
+def _tightened(pilot: Counter, tested: Counter):
+    """Ever stricter cutoffs of all rules, each with the number of ``tested`` documents they reject.
+
+    Both counters are keyed by how many cutoffs of each rule a document exceeds. Cutoffs that reject the
+    fewest ``pilot`` documents come first, so a rule unfit for a language holds up no other.
+    """
+    rules = list(RULES.values())
+    steps = sorted((sum(n for over, n in pilot.items() if over[r] > i), len(cuts) - i, r, i)
+                   for r, cuts in enumerate(rules) for i in range(len(cuts)))
+    at = [len(cuts) for cuts in rules]
+    for *_, r, i in steps:
+        at[r] = i
+        lost = sum(n for over, n in tested.items() if any(o > a for o, a in zip(over, at, strict=True)))
+        yield lost, [cuts[a] if a < len(cuts) else None for cuts, a in zip(rules, at, strict=True)]
 
 
-def _everything():
-    from pyspark.sql import Window
-    return Window.partitionBy(F.lit(0))
+def choose_cutoffs(measured: DataFrame, strata: DataFrame, risk: float = 0.02, delta: float = 0.05) -> DataFrame:
+    """One row per stratum with the chosen cutoff of every rule, null where none is proven.
+
+    ``measured`` has ``id``, ``stratum``, the counts ``m`` and ``good``, the label; ``strata`` lists every
+    stratum to decide on. Only good documents that pass the base rules take part. They are counted by
+    the cutoffs they exceed, so what the driver reads doesn't grow with the documents.
+    """
+    ratios = _ratios("m")
+    over = [sum((ratios[rule] > cut).cast("int") for cut in cuts).alias(rule) for rule, cuts in RULES.items()]
+    pilot = (F.pmod(F.xxhash64("id"), F.lit(PILOT)) == 0).alias("pilot")
+    good = measured.where(F.col("good") & ~base_failed("m")).select("stratum", pilot, *over)
+    counts = {row["stratum"]: (Counter(), Counter()) for row in strata.select("stratum").distinct().collect()}
+    for stratum, is_pilot, *exceeded, n in good.groupBy(*good.columns).count().collect():
+        counts[stratum][is_pilot][tuple(exceeded)] += n
+    groups = pools({s: tested.total() for s, (tested, _) in counts.items()}, risk, delta)
+    steps = []
+    for group in groups:
+        tested, pilots = (sum((counts[s][k] for s in group), Counter()) for k in (0, 1))
+        steps += [(group, step, tested.total(), lost, cuts)
+                  for step, (lost, cuts) in enumerate(_tightened(pilots, tested))]
+    tests = measured.sparkSession.createDataFrame(
+        steps, "strata array<string>, step int, n long, lost long, cuts array<double>")
+    # Losses only grow from step to step, so the steps that pass end at the first that fails.
+    passed = binomial_tail(F.col("lost"), F.col("n"), risk) <= delta / max(len(groups), 1)
+    chosen = tests.groupBy("strata").agg(F.max_by("cuts", F.when(passed, F.col("step"))).alias("cuts"))
+    return chosen.select(F.explode("strata").alias("stratum"),
+                         *[F.col("cuts")[r].alias(f"max_{rule}") for r, rule in enumerate(RULES)])
 
 
 def _judge(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept``; the cutoffs hold one short row per stratum."""
     ratios = _ratios("m")
-    # Null cutoffs, and strata without labels, reject nothing.
+    # Null cutoffs reject nothing.
     failed = [F.coalesce(ratios[rule] > F.col(f"max_{rule}"), F.lit(False)) for rule in RULES]
     rejected = failed[0] | failed[1] | failed[2] | failed[3]
     joined = rows.join(cutoffs, "stratum", "left")
@@ -159,7 +203,7 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str) ->
 def _cutoffs_from(rows: DataFrame, labels: DataFrame, risk: float, delta: float) -> DataFrame:
     known = labels.where("quality is not null").groupBy(F.col("doc_id").alias("id")).agg(
         (F.min("quality") == 1).alias("good"))
-    return stored(choose_cutoffs(rows.join(known, "id"), risk, delta), "cutoffs")
+    return stored(choose_cutoffs(rows.join(known, "id"), rows.select("stratum"), risk, delta), "cutoffs")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

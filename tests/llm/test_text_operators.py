@@ -115,6 +115,26 @@ def test_cutoffs_reject_only_what_the_labels_allow(spark):
     assert kept == {i for i in range(6000) if i % 4}
 
 
+def test_languages_with_few_labels_lose_their_poor_documents(spark):
+    """One text in four has a symbol per word. Good texts in "long" have no spaces within sentences."""
+    sizes = {"main": 1200, "long": 600, "rare": 100, "unlabelled": 40}
+    rows = [(1000 * k + i if k else 10_000 + i, " ".join(
+        f"w{i}x{j}" + "y" * (50 * (lang == "long")) + "#" * (i % 4 == 0) for j in range(60)), lang)
+        for k, (lang, n) in enumerate(sizes.items()) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(d, int("#" not in t)) for d, t, lang in rows if lang != "unlabelled"],
+                                   "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.keep_good_documents(docs, labels).collect()}
+    assert kept == {d for d, t, _ in rows if "#" not in t}
+
+
+def test_strata_are_pooled_until_their_labels_suffice():
+    assert quality.pools({"a": 2000, "b": 220, "c": 230, "d": 250}, 0.02, 0.05) == [["a"], ["d"], ["c"], ["b"]]
+    assert quality.pools({"a": 2000, "b": 210, "c": 20, "d": 0}, 0.02, 0.05) == [["a"], ["b", "c", "d"]]
+    assert quality.pools({"a": 170, "b": 40, "c": 30}, 0.02, 0.05) == [["a", "b", "c"]]
+    assert quality.pools({}, 0.02, 0.05) == []
+
+
 def test_equal_strings_are_neighbours_in_the_transform():
     rng = np.random.default_rng(0)
     for _ in range(60):
