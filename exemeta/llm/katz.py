@@ -6,7 +6,9 @@ it, in proportion to their own probabilities, so every context's probabilities a
 
 A corpus has nearly as many pairs as words, too many for a row each. Documents are therefore read
 in chunks; a chunk sends its distinct words, then its distinct pairs, as packed arrays to the
-partition of the count table that holds them, and gets their corpus counts back.
+partition of the count table that holds them, and gets their corpus counts back. Pairs are dealt out by
+both words, so that a word as common as "the" isn't left to one partition. Each partition adds up its
+pairs by first word, and a third table combines these sums for the chunks.
 """
 
 from __future__ import annotations
@@ -132,14 +134,21 @@ class _Chunk:
         self.context, self.word = np.divmod(self.pairs, len(words))
 
 
+def _part_of(context: np.ndarray, word: np.ndarray, parts: int) -> np.ndarray:
+    """The partition that counts each pair, by a hash of both ids."""
+    mixed = context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
 def _pair_rows(batches, word_parts: int, parts: int):
-    """A chunk's distinct pairs, dealt out by their first word."""
+    """A chunk's distinct pairs, dealt out by both words."""
     for batch in batches:
         for row in batch.to_pylist():
             c = _Chunk(row, word_parts)
             known = np.bincount(c.pair_of[c.trains[c.row[c.second]]], minlength=len(c.pairs))
             context, word, count = c.ids[c.context], c.ids[c.word], c.counts[c.word]
-            part = context % parts
+            part = _part_of(context, word, parts)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             rows = [(row["chunk"], p, *(_packed(x[order[a:b]]) for x in (context, word, known, count)))
@@ -154,14 +163,15 @@ def _single(count, total: int, kinds: int):
     return (count + 0.5) / (total + 0.5 * (kinds + 1))
 
 
-def _count_pairs(rows: pd.DataFrame, total: int, kinds: int) -> pd.DataFrame:
-    """Corpus counts of one partition's pairs, and what its contexts need to back off.
+def _count_pairs(rows: pd.DataFrame, total: int, kinds: int, word_parts: int) -> pd.DataFrame:
+    """Corpus counts of one partition's pairs, and their sums by first word.
 
-    For each chunk: ``seen`` by pair; by context in ascending order the number of pairs seen once,
-    twice and so on (``few``), the tokens in more frequent pairs (``many``) and the single-word
-    probability of all words seen after it (``covered``). ``kinds_of`` counts this partition's pairs
-    by frequency, in its first row.
+    Rows with a chunk hold ``seen``, the counts of its pairs. The others are for the partition ``part``
+    of the word table: by context the number of pairs seen once, twice and so on (``few``), the tokens
+    in more frequent pairs (``many``) and the single-word probability of all words seen after it
+    (``covered``). ``kinds_of`` counts this partition's pairs by frequency, in its first row.
     """
+    source = rows["part"].iloc[0]
     sizes = np.cumsum([len(_open(c)) for c in rows["context"]])[:-1]
     contexts, context = np.unique(np.concatenate([_open(x) for x in rows["context"]]), return_inverse=True)
     words, word = np.unique(np.concatenate([_open(x) for x in rows["word"]]), return_inverse=True)
@@ -173,12 +183,46 @@ def _count_pairs(rows: pd.DataFrame, total: int, kinds: int) -> pd.DataFrame:
     many = _sums(owner, np.where(seen > DISCOUNTED, seen, 0), n)
     covered = np.bincount(owner, np.where(seen > 0, _single(single, total, kinds), 0), n)
     kinds_of = np.bincount(np.minimum(seen, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
+    out = [(chunk, source, source, _packed(seen[p]), None, None, None, None, (kinds_of if i == 0 else 0 * kinds_of).tolist())
+           for i, (chunk, p) in enumerate(zip(rows["chunk"], np.split(pair, sizes), strict=True))]
+    known = np.flatnonzero(covered > 0)
+    part = contexts[known] % word_parts
+    order = known[np.argsort(part, kind="stable")]
+    for c in np.split(order, np.flatnonzero(np.diff(np.sort(part))) + 1) if len(order) else []:
+        out.append((None, source, contexts[c[0]] % word_parts, None, _packed(contexts[c]), _packed(few[:, c].ravel()),
+                    _packed(many[c]), _packed(covered[c], "<f8"), None))
+    found = pd.DataFrame(out, columns=["chunk", "source", "part", "seen", "context", "few", "many", "covered", "kinds_of"])
+    return found.astype({"chunk": "Int64"})
+
+
+def _back_off(asked: pd.DataFrame, sums: pd.DataFrame, kept: np.ndarray) -> pd.DataFrame:
+    """What the words of one partition need as contexts, for each chunk that has them.
+
+    ``whole`` is the number of tokens after the word, ``backoff`` the factor for words never seen there.
+    """
+    # In a fixed order, so that rounding doesn't depend on which rows arrive first.
+    sums = sums.sort_values("source")
+    contexts, at = np.unique(np.concatenate([np.zeros(0, np.int64), *map(_open, sums["context"])]), return_inverse=True)
+    n, times = len(contexts), np.arange(1, DISCOUNTED + 1)
+    few, many, covered = np.zeros((DISCOUNTED, n), np.int64), np.zeros(n, np.int64), np.zeros(n)
+    if n:
+        parts = [_open(x).reshape(DISCOUNTED, -1) for x in sums["few"]]
+        few = np.stack([_sums(at, x, n) for x in np.concatenate(parts, axis=1)])
+        many = _sums(at, np.concatenate([_open(x) for x in sums["many"]]), n)
+        covered = np.bincount(at, np.concatenate([_open(x, "<f8") for x in sums["covered"]]), n)
+    left = times * (1 - kept[1:]) @ few
+    # A context of frequent pairs alone gives up nothing; one more token makes room.
+    extra = left <= 0
+    whole = times @ few + many + extra
+    # The last entries are for words that no training text goes on after.
+    backoff = np.append((left + extra) / whole / np.maximum(1 - covered, 1e-300), 1.0)
+    whole, contexts = np.append(whole, 1), np.append(contexts, -1)
     out = []
-    for i, (p, c) in enumerate(zip(np.split(pair, sizes), np.split(context, sizes), strict=True)):
-        c = np.unique(c)
-        out.append((rows["chunk"].iloc[i], rows["part"].iloc[i], _packed(seen[p]), _packed(few[:, c].ravel()),
-                    _packed(many[c]), _packed(covered[c], "<f8"), (kinds_of if i == 0 else 0 * kinds_of).tolist()))
-    return pd.DataFrame(out, columns=["chunk", "part", "seen", "few", "many", "covered", "kinds_of"])
+    for chunk, part, ids in zip(asked["chunk"], asked["part"], map(_open, asked["ids"]), strict=True):
+        place = np.searchsorted(contexts[:-1], ids)
+        place[contexts[place] != ids] = n
+        out.append((chunk, part, _packed(whole[place]), _packed(backoff[place], "<f8")))
+    return pd.DataFrame(out, columns=["chunk", "part", "whole", "backoff"])
 
 
 def discounts(kinds_of: list[int]) -> np.ndarray:
@@ -202,25 +246,19 @@ def _scored(batches, word_parts: int, parts: int, total: int, kinds: int, kept:
         for row in batch.to_pylist():
             c = _Chunk(row, word_parts)
             single = _single(c.counts, total, kinds)
-            context = c.ids[c.context]
-            part = context % parts
+            whole, backoff = np.ones(len(c.ids), np.int64), np.ones(len(c.ids))
+            home = _open(row["words"]) % word_parts
+            for found in row["contexts"]:
+                mine = home == found["part"]
+                whole[mine], backoff[mine] = _open(found["whole"]), _open(found["backoff"], "<f8")
+            part = _part_of(c.ids[c.context], c.ids[c.word], parts)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            chance = np.empty(len(c.pairs))
+            seen = np.empty(len(c.pairs), np.int64)
             for found in row["pairs"]:
-                mine = order[cuts[found["part"]]:cuts[found["part"] + 1]]
-                seen, many, covered = _open(found["seen"]), _open(found["many"]), _open(found["covered"], "<f8")
-                few = _open(found["few"]).reshape(DISCOUNTED, -1)
-                times = np.arange(1, DISCOUNTED + 1)
-                tokens = times @ few + many
-                left = times * (1 - kept[1:]) @ few
-                # A context of frequent pairs alone gives up nothing; one more token makes room.
-                extra = left <= 0
-                left, whole = left + extra, np.maximum(tokens + extra, 1)
-                backoff = np.where(tokens > 0, left / whole / np.maximum(1 - covered, 1e-300), 1.0)
-                at = np.unique(context[mine], return_inverse=True)[1]
-                share = np.where(seen > DISCOUNTED, 1.0, kept[np.minimum(seen, DISCOUNTED)])
-                chance[mine] = np.where(seen > 0, share * seen / whole[at], backoff[at] * single[c.word[mine]])
+                seen[order[cuts[found["part"]]:cuts[found["part"] + 1]]] = _open(found["seen"])
+            share = np.where(seen > DISCOUNTED, 1.0, kept[np.minimum(seen, DISCOUNTED)])
+            chance = np.where(seen > 0, share * seen / whole[c.context], backoff[c.context] * single[c.word])
             logs = np.log10(single)[c.tokens]
             base = np.bincount(c.row, logs, len(c.docs))
             logs[c.second] = np.log10(chance)[c.pair_of]
@@ -260,13 +298,19 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     pairs = known.mapInArrow(partial(_pair_rows, word_parts=parts, parts=parts),
                              "chunk long, part long, context binary, word binary, known binary, count binary")
     counted = stored(pairs.groupBy("part").applyInPandas(
-        lambda rows: _count_pairs(rows, total, kinds),
-        "chunk long, part long, seen binary, few binary, many binary, covered binary, kinds_of array<long>"), "pair-counts")
+        lambda rows: _count_pairs(rows, total, kinds, parts),
+        "chunk long, source long, part long, seen binary, context binary, few binary, many binary, covered binary, "
+        "kinds_of array<long>"), "pair-counts")
     sums = counted.agg(*[F.coalesce(F.sum(F.col("kinds_of")[r]), F.lit(0)) for r in range(DISCOUNTED + 1)]).first()
-    back = counted.groupBy("chunk").agg(F.collect_list(F.struct("part", "seen", "few", "many", "covered")).alias("pairs"))
+    kept = discounts(list(sums))
+    by_context = counted.where("chunk is null").select("source", "part", "context", "few", "many", "covered")
+    contexts = words.select("chunk", "part", "ids").groupBy("part").cogroup(by_context.groupBy("part")).applyInPandas(
+        lambda asked, sums: _back_off(asked, sums, kept), "chunk long, part long, whole binary, backoff binary")
+    contexts = contexts.groupBy("chunk").agg(F.collect_list(F.struct("part", "whole", "backoff")).alias("contexts"))
+    back = counted.where("chunk is not null").groupBy("chunk").agg(F.collect_list(F.struct("part", "seen")).alias("pairs"))
     empty = F.coalesce("pairs", F.array().cast(back.schema["pairs"].dataType))
-    return known.join(back, "chunk", "left").withColumn("pairs", empty).mapInArrow(
-        partial(_scored, word_parts=parts, parts=parts, total=total, kinds=kinds, kept=discounts(list(sums))), _RESULT)
+    return known.join(contexts, "chunk").join(back, "chunk", "left").withColumn("pairs", empty).mapInArrow(
+        partial(_scored, word_parts=parts, parts=parts, total=total, kinds=kinds, kept=kept), _RESULT)
 
 
 def _held_out() -> Column:

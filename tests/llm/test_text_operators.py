@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -212,6 +213,20 @@ def test_katz_scores(docs):
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(ws), sum(ones[w] > 0 for w in ws), total)
 
 
+def test_pairs_of_a_common_word_are_spread_over_partitions():
+    """In one text, word 1 stands before and after each of 4,000 others."""
+    words = np.arange(4002)
+    text = np.append(np.stack([np.ones(4000, int), words[2:]], 1).ravel(), 0)
+    found = [{"part": p, "ids": katz._packed(words[words % 4 == p]), "counts": katz._packed(words[words % 4 == p])}
+             for p in range(4)]
+    chunk = {"chunk": 0, "docs": katz._packed(np.array([7])), "trains": katz._packed(np.array([True]), "?"),
+             "sizes": katz._packed(np.array([len(text)]), "<i4"), "tokens": katz._packed(text, "<i4"),
+             "words": katz._packed(words), "found": found}
+    rows = [r for b in katz._pair_rows([pa.RecordBatch.from_pylist([chunk])], 4, 4) for r in b.to_pylist()]
+    sizes = [len(katz._open(r["context"])) for r in rows]
+    assert sum(sizes) == 8000 and max(sizes) < 0.3 * 8000
+
+
 def test_language_of_held_out_texts(spark):
     """Two languages made up from different syllables."""
     rng = np.random.default_rng(1)
