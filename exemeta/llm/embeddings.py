@@ -2,10 +2,11 @@
 
 Iterative quantisation learns a rotation that spreads the vectors evenly over binary codes. A code
 is cut into parts, each the key of a hash table. Two unit vectors with cosine ``c`` or more lie
-within ``2 - 2c`` squared. In at least one part they use up no more than an equal share of it, and
-wherever their bits differ there, one of the two stays within a quarter of that share of the zero
-line. Every vector therefore probes the keys that flip such bits, and no link is lost. Candidates
-are checked with the original vectors in double precision.
+within ``2 - 2c`` squared. In at least one part they use up no more than an equal share of it. Where
+their bits differ there, they lie on both sides of zero, so their squared distances from zero add up to
+that share at most, and those of one of the two to half of it. Every vector therefore probes the keys
+that flip such bits, and no link is lost. Candidates are checked with the original vectors in double
+precision.
 """
 
 from __future__ import annotations
@@ -190,7 +191,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.95, sample: int = 10_
     parts = [range(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     masks = [int(np.array([sum(1 << b for b in p)], np.uint64).view(np.int64)[0]) for p in parts]
     keys = stored(distinct.select("id", "embedding").mapInArrow(
-        partial(_coded, mean=mean, rotation=rotation, parts=parts, allowed=(2 - 2 * cosine) / n_parts / 4),
+        partial(_coded, mean=mean, rotation=rotation, parts=parts, allowed=(2 - 2 * cosine) / n_parts / 2),
         "id long, code long, most int, part int, key long, own boolean"), "codes")
     own = keys.where("own").drop("own")
 

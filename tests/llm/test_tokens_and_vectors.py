@@ -142,6 +142,17 @@ def test_embedding_links_match_all_pairs(spark):
     assert got == expected
 
 
+def test_links_across_two_differing_bits_in_every_part(spark, monkeypatch):
+    """Each vector is near zero in one bit of a part only, and farther from it in the other."""
+    monkeypatch.setattr(embeddings, "learn_rotation", lambda sample: (np.zeros(65), np.eye(65, 64)))
+    far, near = 0.0014 ** 0.5, 1e-4
+    rest = (1 - 32 * (far ** 2 + near ** 2)) ** 0.5
+    a, b = [far, near] * 32 + [rest], [-near, -far] * 32 + [rest]
+    assert np.dot(a, b) > 0.95
+    frame = spark.createDataFrame([(1, a), (2, b)], "vec_id long, embedding array<float>")
+    assert {tuple(r) for r in embeddings.embedding_groups(frame).collect()} == {(1, 1, 1), (2, 1, 1)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack(none).collect() == [] == segmentations.encode_samples(none).collect()
