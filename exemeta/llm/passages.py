@@ -229,8 +229,11 @@ def _repeated_passages(rows: DataFrame, zipped: DataFrame, length: int) -> DataF
     return inside.unionByName(later.select("id", F.col("start").cast("long"), F.col("n").cast("long")))
 
 
-def _kept(raw: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int, int]:
-    """The bytes outside all runs, how many went, and in how many spans."""
+def _kept(raw: bytes, runs: list[dict] | None, length: int, whole: bool) -> tuple[bytes, int, int]:
+    """The bytes outside all runs, how many the runs hold, and in how many spans.
+
+    With ``whole``, characters that a run cuts in half go too.
+    """
     kept, done, removed, spans = [], 0, 0, 0
     end = -1
     for run in sorted(runs or [], key=lambda r: r["start"]):
@@ -241,22 +244,29 @@ def _kept(raw: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int,
             end = start
         removed += max(stop - max(start, end), 0)
         end = done = max(end, stop)
-    return b"".join([*kept, raw[done:]]), removed, spans
+    kept.append(raw[done:])
+    if whole and runs:
+        kept = [part.decode("utf-8", "ignore").encode() for part in kept]
+    return b"".join(kept), removed, spans
 
 
-def _without(batches, length: int):
+def _without(batches, length: int, whole: bool):
     for batch in batches:
-        out = [_kept(_unzip(z.as_py()), r.as_py(), length) for z, r in zip(batch.column(1), batch.column(2), strict=True)]
+        out = []
+        for zipped, runs in zip(batch.column(1), batch.column(2), strict=True):
+            raw = _unzip(zipped.as_py())
+            out.append((len(raw), *_kept(raw, runs.as_py(), length, whole)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(k) + n for k, n, _ in out]), pa.array([n for _, n, _ in out]),
-             pa.array([s for _, _, s in out]), pa.array([k for k, _, _ in out], pa.binary()), *batch.columns[3:]],
+            [batch.column(0), pa.array([b for b, *_ in out], pa.int64()), pa.array([n for _, _, n, _ in out], pa.int64()),
+             pa.array([s for *_, s in out], pa.int64()), pa.array([k for _, k, *_ in out], pa.binary()), *batch.columns[3:]],
             ["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]])
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", whole: bool = False) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept, row)`` per row; ``kept`` is what remains, in bytes.
 
+    With ``whole``, ``kept`` is without the rest of characters that were cut in half.
     ``row`` holds the row's other columns. Texts are compared as UTF-8, a null one as empty, and
     matches never cross documents. Strings are judged on the input, so overlaps go whole. Ids should
     be unique: rows that share one lose each other's passages, and a repeated row counts as the same
@@ -271,16 +281,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "
     runs = _repeated_passages(rows.select("id", "text"), zipped, length).groupBy("id").agg(
         F.collect_set(F.struct("start", "n")).alias("runs"))
     return zipped.join(runs, "id", "left").select("id", "zipped", "runs", "row").mapInArrow(
-        partial(_without, length=length),
+        partial(_without, length=length, whole=whole),
         f"id long, n_bytes long, n_removed long, n_spans long, kept binary, row {kind}")
 
 
 def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; characters cut in half go whole."""
-    found = remove_repeated_passages(docs, length)
-    text = F.when(~F.col("row.no_text"), F.expr("make_valid_utf8(cast(kept as string))"))
-    # Only a cut can leave broken characters; an uncut text may hold the replacement character itself.
-    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text).alias("text")
+    found = remove_repeated_passages(docs, length, whole=True)
+    text = F.when(~F.col("row.no_text"), F.expr("make_valid_utf8(cast(kept as string))")).alias("text")
     own = {"doc_id": F.col("id").alias("doc_id"), "text": text}
     return found.select(*[own.get(c, F.col("row")[c].alias(c)) for c in docs.columns])
 

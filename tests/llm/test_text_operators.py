@@ -177,6 +177,14 @@ def test_uncut_texts_keep_their_replacement_characters(spark):
     assert passages.cut_repeated_passages(docs).first()["text"] == "a \ufffd b"
 
 
+def test_cut_texts_keep_their_replacement_characters(spark):
+    """The passage's edges share a byte with the characters around it, é and ĩ before, é and è after."""
+    docs = spark.createDataFrame([(1, "\u00e9" + PASSAGE + "\u00e9"), (2, "a \ufffd \u0129" + PASSAGE + "\u00e8 \ufffd c")],
+                                 "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in passages.cut_repeated_passages(docs).collect()}
+    assert got == {1: "\u00e9" + PASSAGE + "\u00e9", 2: "a \ufffd  \ufffd c"}
+
+
 def test_katz_scores(docs):
     train = {i: i % 3 != 1 for i in range(len(TEXTS))}
     tokens = {i: [w.lower() for w in _words(t)] + [None] for i, t in enumerate(TEXTS)}
