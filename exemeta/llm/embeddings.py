@@ -12,7 +12,7 @@ precision.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -164,10 +164,9 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.95, sample: int = 10_
                      vector_col: str = "embedding") -> DataFrame:
     """``(id, n_links, component)`` per row: vectors linked directly, and the smallest id reached.
 
-    Vectors link at a cosine of ``cosine`` or more. Null and zero vectors, those with a null or
-    non-finite component and those of another length than most of the sample link with nothing.
-    Equal vectors are merged before the search and count as links of each other afterwards. The
-    rotation is learnt from at most ``sample`` vectors, which affects speed only; every vector is
+    Vectors link at a cosine of ``cosine`` or more. Null and zero vectors and those with a null or
+    non-finite component link with nothing, and vectors of different lengths not with each other. Equal vectors are merged before the search and count as links of each other afterwards. The
+    rotation is learnt from at most ``sample`` vectors of a length, which affects speed only; every vector is
     coded, probed and checked. Vectors in the same table cell are compared in blocks inside tasks,
     so a crowd of near copies is never listed pair by pair; only pairs that share no key are.
     """
@@ -175,15 +174,24 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.95, sample: int = 10_
     ship(spark)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("embedding"))
     usable = rows.where(_usable(F.col("embedding")))
-    drawn = usable.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()["embedding"].tolist()
-    if not drawn:
+    widths = [r[0] for r in usable.select(F.size("embedding")).distinct().collect()]
+    if not widths:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    sizes, times = np.unique([len(v) for v in drawn], return_counts=True)
-    width = int(sizes[times.argmax()])
-    x = np.stack([v for v in drawn if len(v) == width]).astype(np.float64)
+    known = reduce(DataFrame.unionByName, [
+        _linked(usable.where(F.size("embedding") == width), cosine, sample) for width in sorted(widths)])
+    usable_key = F.when(_usable(F.col("embedding")), F.col("embedding"))
+    found = rows.select("id", usable_key.alias("embedding")).join(known, "embedding", "left")
+    return found.select("id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+                        F.coalesce("component", "id").alias("component"))
+
+
+def _linked(usable: DataFrame, cosine: float, sample: int) -> DataFrame:
+    """``(embedding, n_links, component)`` per distinct vector; all have the same length."""
+    drawn = usable.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()["embedding"].tolist()
+    x = np.stack(drawn).astype(np.float64)
     x /= np.abs(x).max(1, keepdims=True)
     mean, rotation = learn_rotation(x / np.linalg.norm(x, axis=1, keepdims=True))
-    distinct = stored(usable.where(F.size("embedding") == width).groupBy("embedding").agg(
+    distinct = stored(usable.groupBy("embedding").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     bits = rotation.shape[1]
     n_parts = max(1, min(bits, round(bits / math.log2(max(distinct.count(), 4)))))
@@ -226,13 +234,9 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.95, sample: int = 10_
 
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     roots = connected_components(links.select(F.col("id").alias("u"), F.col("reach").alias("v")))
-    known = (distinct.join(counts, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+    return distinct.join(counts, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component")))
-    usable_key = F.when(_usable(F.col("embedding")), F.col("embedding"))
-    found = rows.select("id", usable_key.alias("embedding")).join(known, "embedding", "left")
-    return found.select("id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-                        F.coalesce("component", "id").alias("component"))
+        F.coalesce("component", "id").alias("component"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,6 +153,13 @@ def test_links_across_two_differing_bits_in_every_part(spark, monkeypatch):
     assert {tuple(r) for r in embeddings.embedding_groups(frame).collect()} == {(1, 1, 1), (2, 1, 1)}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 2.0], [2.0, 4.1], [5.0], [-5.0]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    assert {tuple(r) for r in embeddings.embedding_groups(frame).collect()} == {
+        (0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack(none).collect() == [] == segmentations.encode_samples(none).collect()
