@@ -149,7 +149,7 @@ def test_whitened_vectors_match_a_dense_decomposition(spark):
     rng = np.random.default_rng(3)
     x = (rng.standard_normal((300, 6)) * [3, 2.5, 1, 0.9, 0.5, 0.1]).astype(np.float32)
     rows = [(i, v.tolist(), 0.5) for i, v in enumerate(x)] + [(900 + i, x[i].tolist(), 0.5) for i in (1, 1, 2)]
-    odd = [(800, None, 0.5), (801, [1.0, None, 0, 0, 0, 0], 0.5), (802, [float("nan")] * 6, 0.5),
+    odd = [(800, None, 0.5), (801, [1.0, None, 0.0, 0.0, 0.0, 0.0], 0.5), (802, [float("nan")] * 6, 0.5),
            (803, [float("inf")] * 6, 0.5), (804, [], 0.5), (805, [1.0, 2.0], 0.5)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, whitened double").repartition(3)
     got = whitening.whitened_embeddings(table).toPandas()
