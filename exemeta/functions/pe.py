@@ -59,6 +59,15 @@ PE_TYPE = T.StructType(
     ]
 )
 
+LINKAGE_TYPE = T.StructType(
+    [
+        *PE_TYPE.fields,
+        T.StructField("delay_imports", T.ArrayType(IMPORT_TYPE)),
+        T.StructField("bound_libraries", T.ArrayType(T.StringType())),
+        T.StructField("num_forwarded", T.IntegerType()),
+    ]
+)
+
 SYMBOLS_TYPE = T.StructType(
     [
         T.StructField("status", T.StringType()),
@@ -79,7 +88,7 @@ SYMBOLS_TYPE = T.StructType(
 _ARROW_IMPORT = pa.struct(
     [("library", pa.string()), ("entries", pa.int32()), ("ordinals", pa.int32())]
 )
-_ARROW_PE = pa.struct(
+ARROW_PE = pa.struct(
     [
         ("status", pa.string()),
         ("machine", pa.int32()),
@@ -92,6 +101,10 @@ _ARROW_PE = pa.struct(
         ("num_exports", pa.int32()),
     ]
 )
+_ARROW_LINKAGE = pa.struct(
+    [*ARROW_PE, ("delay_imports", pa.list_(_ARROW_IMPORT)), ("bound_libraries", pa.list_(pa.string())),
+     ("num_forwarded", pa.int32())]
+)
 _ARROW_SYMBOLS = pa.struct(
     [
         ("status", pa.string()),
@@ -104,7 +117,11 @@ _ARROW_SYMBOLS = pa.struct(
 
 
 def _decode_rows(content: pa.Array) -> pa.Array:
-    return pa.array([peformat.decode(b) for b in content.to_pylist()], type=_ARROW_PE)
+    return pa.array([peformat.decode(b) for b in content.to_pylist()], type=ARROW_PE)
+
+
+def _decode_linkage_rows(content: pa.Array) -> pa.Array:
+    return pa.array([peformat.decode(b.as_py(), linkage=True) for b in content], type=_ARROW_LINKAGE)
 
 
 def _decode_symbol_rows(content: pa.Array) -> pa.Array:
@@ -139,6 +156,7 @@ def _section_rows(content: pa.Array) -> pa.Array:
 # the filter and the projection would each run the decoder. Their output depends only on the
 # bytes.
 _decode_batch = F.arrow_udf(_decode_rows, PE_TYPE).asNondeterministic()
+_decode_linkage_batch = F.arrow_udf(_decode_linkage_rows, LINKAGE_TYPE).asNondeterministic()
 _decode_symbols_batch = F.arrow_udf(_decode_symbol_rows, SYMBOLS_TYPE).asNondeterministic()
 
 
@@ -152,6 +170,18 @@ def _import_hash_rows(content: pa.Array) -> pa.Array:
 _import_hash_batch = F.arrow_udf(_import_hash_rows, T.StringType()).asNondeterministic()
 
 
+def _export_rows(content: pa.Array) -> pa.Array:
+    return pa.array([peformat.export_symbols(b.as_py()) for b in content], type=pa.list_(pa.string()))
+
+
+_exports_batch = F.arrow_udf(_export_rows, T.ArrayType(T.StringType())).asNondeterministic()
+
+
+def decode_exports(content: Column | str = "content") -> Column:
+    """Array of an image's exported names, and its ordinals as ``#`` and the number; empty unless it is an image."""
+    return _exports_batch(F.col(content) if isinstance(content, str) else content)
+
+
 def import_hash(content: Column | str = "content") -> Column:
     """Digest of the symbols an image imports, equal for rebuilt variants; NULL if it imports none."""
     return _import_hash_batch(F.col(content) if isinstance(content, str) else content)
@@ -167,6 +197,11 @@ def decode_pe(content: Column | str = "content") -> Column:
     return _decode_batch(F.col(content) if isinstance(content, str) else content)
 
 
+def decode_linkage(content: Column | str = "content") -> Column:
+    """:func:`decode_pe`'s struct with delay-load imports, bound libraries and forwarded exports (``LINKAGE_TYPE``)."""
+    return _decode_linkage_batch(F.col(content) if isinstance(content, str) else content)
+
+
 def decode_pe_symbols(content: Column | str = "content") -> Column:
     """Struct with status and, per import descriptor, the library and its symbol names.
 

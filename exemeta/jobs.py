@@ -155,6 +155,14 @@ def file_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return images.file_fingerprints(_c(spark, folder).store())
 
 
+def decode_real_images(spark: SparkSession, folder: str) -> DataFrame:
+    return images.decode_linked_images(_c(spark, folder).linked_images())
+
+
+def resolve_imports(spark: SparkSession, folder: str) -> DataFrame:
+    return images.resolve_imports(_c(spark, folder).store())
+
+
 def ordinal_import_share(spark: SparkSession, folder: str) -> DataFrame:
     return images.ordinal_import_share(_c(spark, folder).store())
 

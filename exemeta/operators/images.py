@@ -316,3 +316,53 @@ def file_fingerprints(store: DataFrame) -> DataFrame:
     # Files without imports share a null key, so they stay out of the join.
     found = named.join(variants, "import_hash").select(*rows.columns, "variants")
     return found.unionByName(rows.where("import_hash IS NULL").withColumn("variants", F.lit(None).cast("long")))
+
+
+def decode_linked_images(images: DataFrame) -> DataFrame:
+    """Images with their imports kept apart: from descriptors, delay-loaded and bound, and forwarded exports.
+
+    Only the first kind counts as ``num_imports`` and makes a driver. Fields are null unless ``status`` is ``ok``.
+    """
+    pe = F.col("pe")
+    ok = F.col("status") == S.OK
+
+    def names(imports: Column) -> Column:
+        return F.transform(imports, lambda lib: lib["library"])
+
+    delayed = F.aggregate(pe["delay_imports"], F.lit(0), lambda n, lib: n + lib["entries"])
+    return images.select("image_id", P.decode_linkage("content").alias("pe")).select(
+        "image_id", "pe", F.col("pe.status").alias("status")).select(
+        "image_id",
+        "status",
+        P.file_type(pe).alias("file_type"),
+        P.architecture(pe).alias("architecture"),
+        P.num_imports(pe).alias("num_imports"),
+        P.num_exports(pe).alias("num_exports"),
+        F.when(ok, names(pe["imports"])).alias("libraries"),
+        F.when(ok, names(pe["delay_imports"])).alias("delay_libraries"),
+        F.when(ok, delayed).alias("num_delay_imports"),
+        F.when(ok, pe["bound_libraries"]).alias("bound_libraries"),
+        F.when(ok, pe["num_forwarded"]).alias("num_forwarded"),
+    )
+
+
+def resolve_imports(store: DataFrame) -> DataFrame:
+    """Per image and imported library that the store holds: imported symbols, and those no copy of it exports.
+
+    A missing symbol points to a swapped or outdated library. A library is known by its file name, ASCII case
+    ignored, and may have several providers, the image itself included. Symbols are names, or ordinals as ``#n``.
+    """
+    images = pin(store.where(P.header_status("content") == S.OK).select(
+        "path", file_name_key("path").alias("name"), P.decode_exports("content").alias("exported"),
+        P.decode_pe_symbols("content").alias("sym")))
+    providers = images.groupBy(F.col("name").alias("library")).agg(F.count("*").alias("providers"))
+    wanted = (images.select("path", F.explode("sym.imports").alias("i"))
+              .select("path", lower_ascii("i.library").alias("library"), F.col("i.symbols").alias("symbols"))
+              .join(providers, "library"))
+    # One row per library and symbol on either side, so that a popular library's exports spread by symbol.
+    symbols = wanted.select("path", "library", F.explode("symbols").alias("symbol")).where("symbol IS NOT NULL").distinct()
+    exported = images.select(F.col("name").alias("library"), F.explode("exported").alias("symbol")).distinct()
+    counts = symbols.join(exported.withColumn("found", F.lit(1)), ["library", "symbol"], "left").groupBy("path", "library").agg(
+        F.count("*").alias("symbols"), F.count_if(F.col("found").isNull()).alias("missing"))
+    pairs = wanted.select("path", "library", "providers").distinct()
+    return pairs.join(counts, ["path", "library"], "left").fillna(0, ["symbols", "missing"])

@@ -79,6 +79,10 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+LINKED_SCHEMA = T.StructType(
+    [T.StructField("image_id", T.LongType(), False), T.StructField("content", T.BinaryType(), False)]
+)
+
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType(), False),

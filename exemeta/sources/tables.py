@@ -68,6 +68,10 @@ class Collection:
     def runs(self) -> DataFrame:
         return read_parquet(self.spark, self.table_path("ingest_runs"), S.RUNS_SCHEMA)
 
+    def linked_images(self) -> DataFrame:
+        """linked_images: whole executables as linkers lay them out, by image_id."""
+        return read_parquet(self.spark, self.table_path("linked_images"), S.LINKED_SCHEMA)
+
     def events(self) -> DataFrame:
         return read_parquet(self.spark, self.table_path("object_events"), S.EVENTS_SCHEMA)
 
