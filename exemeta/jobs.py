@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exemeta.operators import analysis, collection, images, learning, ledger_checks, manifests
+from exemeta.operators import analysis, collection, dataset, images, learning, ledger_checks, manifests
 from exemeta.operators import selection
 from exemeta.session import new_work_dir, tune
 from exemeta.sources.tables import Collection
@@ -285,6 +285,10 @@ def path_version_counts(spark: SparkSession, folder: str) -> DataFrame:
     return events.path_version_counts(_c(spark, folder).events())
 
 
+def object_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return events.object_version_history(_c(spark, folder).events())
+
+
 def daily_class_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return events.daily_class_inventory(_c(spark, folder).events())
 
@@ -340,6 +344,18 @@ def stream_hourly_changes(
     )
 
 
+# -- datasets ---------------------------------------------------------------------------------
+
+
+def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the training set under the session's working folder."""
+    return dataset.build_training_set(_c(spark, folder).store(), new_work_dir(spark, "training-set"))
+
+
+def malicious_only_strings(spark: SparkSession, folder: str) -> DataFrame:
+    return dataset.malicious_only_strings(_c(spark, folder).store())
+
+
 # -- models -----------------------------------------------------------------------------------
 
 

@@ -26,11 +26,12 @@ Reader = Callable[[DataFrame], DataFrame]
 
 
 def decode_objects(
-    objects: DataFrame, extractor: Extractor = P.decode_pe, failure: Column | None = None
+    objects: DataFrame, extractor: Extractor = P.decode_pe, failure: Column | None = None, kept: list[Column] | None = None
 ) -> DataFrame:
     """``path, content`` to ``path, status, size`` and the four PE fields; content is dropped.
 
-    ``failure`` is the status of rows whose content could not be read, and null for the others.
+    ``failure`` is the status of rows whose content could not be read, and null for the others. ``kept`` are further
+    named columns to take from ``objects``.
 
     The native header test decides the status, and only ``ok`` contents go to ``extractor``,
     a ``Column -> Column`` function giving a struct shaped like ``PE_TYPE`` (the built-in
@@ -44,6 +45,7 @@ def decode_objects(
         status.alias("status"),
         F.length("content").cast("long").alias("size"),
         extractor(F.when(status == S.OK, F.col("content"))).alias("_pe"),
+        F.struct(*(kept or [F.lit(None).alias("_none")])).alias("_kept"),
     )
     pe = F.col("_pe")
     return decoded.select(
@@ -54,6 +56,7 @@ def decode_objects(
         P.architecture(pe).alias("architecture"),
         P.num_imports(pe).alias("num_imports"),
         P.num_exports(pe).alias("num_exports"),
+        *(["_kept.*"] if kept else []),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exemeta.functions.paths import class_label, has_class
+from exemeta.session import pin
 
 CREATED = "ObjectCreated:"
 REMOVED = "ObjectRemoved:"
@@ -45,20 +46,14 @@ def is_removal(name: Column | str = "event_name") -> Column:
     return (F.col(name) if isinstance(name, str) else name).startswith(REMOVED)
 
 
+def first_delivery() -> Column:
+    """Aggregate of an event's deliveries: the one with the smallest received_at, then sequencer."""
+    return F.min(F.struct("received_at", "sequencer", "event_time", "event_name", "path", "size", "etag"))
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its first delivery (smallest received_at, then sequencer)."""
-    first = F.min(
-        F.struct(
-            "received_at",
-            "sequencer",
-            "event_time",
-            "event_name",
-            "path",
-            "size",
-            "etag",
-        )
-    )
-    return events.groupBy("event_id").agg(first.alias("_f")).select(
+    return events.groupBy("event_id").agg(first_delivery().alias("_f")).select(
         "event_id",
         F.col("_f.event_time").alias("event_time"),
         F.col("_f.received_at").alias("received_at"),
@@ -148,6 +143,34 @@ def daily_class_inventory(events: DataFrame) -> DataFrame:
     )
 
 
+def object_version_history(events: DataFrame) -> DataFrame:
+    """One row per upload: a version of its path, numbered from 1, with when and by which change it ended.
+
+    The order of a path's changes decides, not their times. Changes are sorted across tasks by path and order, so a
+    path with a tenth of all changes is shared out. Each task numbers its own stretch, and only the paths that
+    span several tasks are patched together from one row per task.
+    """
+    spark = events.sparkSession
+    changes = first_deliveries(events).select("path", change_order().alias("change"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, because a second look at the tasks' stretches must find the same ones.
+    placed = pin(changes.repartitionByRange(tasks, "path", "change").withColumn("task", F.spark_partition_id()))
+    created = is_create(F.col("change.event_name"))
+    edges = placed.groupBy("path", "task").agg(F.min("change").alias("first"), F.count_if(created).alias("versions"))
+    across = Window.partitionBy("path").orderBy("task")
+    edges = edges.select(
+        "path", "task", F.lead("first").over(across).alias("following"),
+        (F.sum("versions").over(across) - F.col("versions")).alias("earlier"),
+        F.count("*").over(Window.partitionBy("path")).alias("stretches")).where(F.col("stretches") > 1).drop("stretches")
+    here = Window.partitionBy("path", "task").orderBy("change")
+    numbered = placed.withColumn("version", F.count_if(created).over(here)).withColumn("next", F.lead("change").over(here))
+    ended = F.coalesce("next", "following")
+    return numbered.where(created).join(edges, ["path", "task"], "left").select(
+        "change.event_id", "path", (F.col("version") + F.coalesce("earlier", F.lit(0))).alias("version"), "change.size",
+        "change.etag", F.col("change.event_time").alias("valid_from"), ended["event_time"].alias("valid_to"),
+        ended["event_name"].alias("ended_by"))
+
+
 def path_version_counts(events: DataFrame) -> DataFrame:
     """Per key: creates, removals, first and last event time, and whether it exists now."""
     deduped = first_deliveries(events)

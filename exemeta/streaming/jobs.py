@@ -20,6 +20,7 @@ from exemeta.functions.paths import class_label, has_class
 from exemeta.operators.analysis import analyze_paths
 from exemeta.session import pin
 from exemeta.sources.ledger import ParquetLedger
+from exemeta.sources.parted import PartedLedger
 from exemeta.sources.tables import path_exists
 from exemeta.streaming import events as E
 
@@ -93,24 +94,27 @@ def dedupe_events_stream(
 ):
     """Write each event's first delivery once to ``<out_root>/events``; late ones also to ``late``.
 
-    Within a micro-batch the first delivery is chosen by ``received_at`` then ``sequencer``;
-    across batches an id already written is skipped, however long ago that was. A batch that was
-    written before a stop is read back, not written again, so readers of ``events`` never meet
-    its rows twice.
+    Within a micro-batch the first delivery is chosen by ``received_at`` then ``sequencer``. Spark's state store
+    keeps one entry per ``event_id``, so an event delivered again is recognised however long ago it came, without
+    reading what was written. A batch that was written before a stop is left alone, so readers of ``events``
+    never meet its rows twice.
     """
     deduped = BatchSink(spark, f"{out_root}/events", _copy_schema(S.EVENTS_SCHEMA))
     late = BatchSink(spark, f"{out_root}/late", _late_schema())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not deduped.done(batch_id):
-            seen = deduped.read(before=batch_id).select("event_id")
-            new = E.first_deliveries(batch).join(seen, "event_id", "left_anti")
+            # Every row of the batch was delivered in it; the new ones never before.
+            new = batch.where("first_batch = last_batch").select("event_id", "first.*")
             deduped.write(new.select(*E.EVENT_COLUMNS), batch_id)
         if not late.done(batch_id):
             late.write(E.late_events(deduped.read_batch(batch_id), lateness_bound), batch_id)
 
-    writer = event_stream(spark, events_path).writeStream.foreachBatch(process)
-    return _run(writer, checkpoint, once)
+    # The current time is the same for all rows of a micro-batch, also when it is repeated.
+    timed = event_stream(spark, events_path).withColumn("batch", F.current_timestamp())
+    state = timed.groupBy("event_id").agg(
+        E.first_delivery().alias("first"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+    return _run(state.writeStream.outputMode("update").foreachBatch(process), checkpoint, once)
 
 
 def _deduped_stream(spark: SparkSession, out_root: str) -> DataFrame:
@@ -326,67 +330,84 @@ def read_ingested(spark: SparkSession, work_root: str) -> DataFrame:
     return BatchSink(spark, f"{work_root}/rows", _analyzed_schema()).read()
 
 
+def _follow_changes(spark, events_path: str, ledger: PartedLedger, work_root: str, checkpoint: str, wanted, once: bool):
+    """Keep the ledger rows of every changed path as ``wanted`` says, batch by batch.
+
+    ``wanted`` maps a batch's ``path, latest`` and the starting ledger's rows of those paths to the ledger rows that the paths
+    should have. It depends on the latest change only, never on earlier batches, so the ledger ends up the same however
+    the notifications are split, and a batch that is repeated after a stop changes nothing.
+    """
+    started = f"{work_root}/started"
+    if not path_exists(spark, f"{started}/_SUCCESS"):
+        spark.createDataFrame([(ledger.current(),)], "commit long").coalesce(1).write.mode("overwrite").parquet(started)
+    first = spark.read.parquet(started).first()[0]
+    updates = BatchSink(spark, f"{work_root}/latest", _latest_schema())
+
+    def on_batch(batch_id: int) -> None:
+        changed = updates.read_batch(batch_id)
+        parts = [r[0] for r in changed.select(ledger.part_of().alias("part")).distinct().collect()]
+        before = ledger.read(first, parts).join(changed.select("path"), "path", "left_semi")
+        ledger.replace_paths(changed, pin(wanted(changed, before.select(*S.LEDGER_COLUMNS))))
+
+    return latest_changes_stream(spark, events_path, updates.root, checkpoint, on_batch=on_batch, once=once)
+
+
 def deletes_to_ledger_stream(
     spark: SparkSession,
     events_path: str,
-    ledger: ParquetLedger,
+    ledger: PartedLedger,
     work_root: str,
     checkpoint: str,
     once: bool = True,
 ):
     """Keep the ledger free of rows whose key's latest change is a removal, as changes arrive.
 
-    Each micro-batch looks at the keys whose latest change it altered. Ledger rows of keys now
-    removed are recorded in full and dropped; rows dropped earlier for keys whose latest change
-    is now a create (a late, higher-sequenced upload) are put back with their ids. Both records
-    are written before the ledger is rewritten (atomically), so a replayed batch only finishes
-    the rewrite. The result is the same however the notifications are split into batches.
+    Rows dropped for a removal come back with their ids if a later notification outranks it. Only the
+    ledger's parts that hold such rows are rewritten.
     """
-    deleted_log = BatchSink(spark, f"{work_root}/deleted", _copy_schema(S.LEDGER_SCHEMA))
-    restored_log = BatchSink(spark, f"{work_root}/restored", _deleted_schema())
-    updates_root = f"{work_root}/latest"
-    update_sink = BatchSink(spark, updates_root, _latest_schema())
 
-    def on_batch(batch_id: int) -> None:
-        changed = spark.read.schema(_latest_schema()).parquet(update_sink.folder(batch_id))
+    def wanted(changed: DataFrame, before: DataFrame) -> DataFrame:
         gone = changed.where(E.is_removal(F.col("latest.event_name"))).select("path")
-        back = changed.where(E.is_create(F.col("latest.event_name"))).select("path")
-        if not deleted_log.done(batch_id):
-            deleted_log.write(ledger.read().join(gone, "path", "left_semi"), batch_id)
-        if not restored_log.done(batch_id):
-            earlier = deleted_log.read(before=batch_id).join(
-                restored_log.read(before=batch_id).select("id"), "id", "left_anti"
-            )
-            restored_log.write(earlier.join(back, "path", "left_semi").select("id", "path"), batch_id)
-        removed = spark.read.schema(_copy_schema(S.LEDGER_SCHEMA)).parquet(
-            deleted_log.folder(batch_id)
-        ).select("id")
-        restored_ids = spark.read.schema(_deleted_schema()).parquet(restored_log.folder(batch_id))
-        current = ledger.read()
-        to_add = (
-            deleted_log.read(before=batch_id)
-            .join(restored_ids.select("id"), "id", "left_semi")
-            .join(current.select("id"), "id", "left_anti")
-        )
-        stale = current.join(removed, "id", "left_semi")
-        if stale.isEmpty() and to_add.isEmpty():
-            return
-        ledger.replace(pin(current.join(removed, "id", "left_anti").unionByName(to_add)))
+        return before.join(gone, "path", "left_anti").select(*S.LEDGER_COLUMNS)
+
+    return _follow_changes(spark, events_path, ledger, work_root, checkpoint, wanted, once)
 
-    return latest_changes_stream(
-        spark, events_path, updates_root, checkpoint, on_batch=on_batch, once=once
-    )
 
+def read_deleted(spark: SparkSession, ledger: PartedLedger, work_root: str) -> DataFrame:
+    """Rows of the starting ledger that the deletes job has removed and not put back: ``id, path``."""
+    first = spark.read.parquet(f"{work_root}/started").first()[0]
+    return ledger.read(first).join(ledger.read().select("id"), "id", "left_anti").select("id", "path")
 
-def _deleted_schema():
-    return T.StructType([T.StructField("id", T.LongType()), T.StructField("path", T.StringType())])
 
+def mirror_ledger_stream(
+    spark: SparkSession,
+    events_path: str,
+    store: DataFrame,
+    ledger: PartedLedger,
+    work_root: str,
+    checkpoint: str,
+    once: bool = True,
+):
+    """Keep the ledger in step with the store: analyze new and overwritten class files, drop removed ones.
+
+    A path whose latest change is a removal has no rows. One whose latest change is an upload, and that has a class and
+    is stored, has one row with fresh values, under the smallest id it had at the start or else a new one. All other
+    paths keep the rows they had at the start.
+    """
 
-def read_deleted(spark: SparkSession, work_root: str) -> DataFrame:
-    """Ledger rows the deletes job has removed and not put back: ``id, path``."""
-    deleted = BatchSink(spark, f"{work_root}/deleted", _copy_schema(S.LEDGER_SCHEMA)).read()
-    restored = BatchSink(spark, f"{work_root}/restored", _deleted_schema()).read()
-    return deleted.join(restored.select("id"), "id", "left_anti").select("id", "path")
+    def wanted(changed: DataFrame, before: DataFrame) -> DataFrame:
+        created = E.is_create(F.col("latest.event_name"))
+        todo = pin(changed.where(created & has_class("path")).select("path", class_label("path").alias("label")))
+        fresh = pin(analyze_paths(todo, store, max_rows=todo.count()).where(F.col("status") != S.NOT_FOUND))
+        ids = before.groupBy("path").agg(F.min("id").alias("old_id"))
+        # Ids given by an earlier batch or an attempt before a stop stay.
+        given = ledger.read().join(fresh.select("path"), "path", "left_semi").groupBy("path").agg(F.min("id").alias("new_id"))
+        mirrored = fresh.join(ids, "path", "left").join(given, "path", "left").select(
+            F.coalesce("old_id", "new_id").alias("id"), *S.METADATA_COLUMNS)
+        settled = changed.where(E.is_removal(F.col("latest.event_name"))).select("path").unionByName(fresh.select("path"))
+        return mirrored.unionByName(before.join(settled, "path", "left_anti").select(*S.LEDGER_COLUMNS))
+
+    return _follow_changes(spark, events_path, ledger, work_root, checkpoint, wanted, once)
 
 
 def read_hourly_changes(

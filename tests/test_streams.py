@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from exemeta import schema as S
 from exemeta.session import new_work_dir
 from exemeta.sources.ledger import ledger_from_table
+from exemeta.sources.parted import parted_ledger
 from exemeta.sources.tables import Collection
 from exemeta.streaming import events as E
 from exemeta.streaming import jobs as streams
@@ -99,7 +100,7 @@ def test_ingest_stream_restart_stores_each_path_once(spark, tables):
 def test_deletes_stream_matches_latest_changes_however_batched(spark, tables, parts):
     folder = tables("odd")
     c = Collection(spark, folder)
-    ledger = ledger_from_table(spark, new_work_dir(spark, "ledger"), c.ledger())
+    ledger = parted_ledger(spark, new_work_dir(spark, "ledger"), c.ledger())
     work = new_work_dir(spark, "deletes")
     incoming = new_work_dir(spark, "incoming")
     chunks = _split_events(folder, parts)
@@ -109,7 +110,7 @@ def test_deletes_stream_matches_latest_changes_however_batched(spark, tables, pa
     gone = {r["path"] for r in E.deleted_paths(c.events()).collect()}
     before = c.ledger().collect()
     want = sorted((r["id"], r["path"]) for r in before if r["path"] in gone)
-    got = sorted(tuple(r) for r in streams.read_deleted(spark, work).collect())
+    got = sorted(tuple(r) for r in streams.read_deleted(spark, ledger, work).collect())
     assert got == want
     left = sorted(tuple(r) for r in ledger.read().collect())
     assert left == sorted(tuple(r) for r in before if r["path"] not in gone)
@@ -137,3 +138,69 @@ def test_old_redeliveries_and_long_sequencers(spark):
     assert sorted(r["event_id"] for r in streams.read_deduped(spark, f"{work}/deduped").collect()) == [1, 2, 3]
     current = {r["path"]: r["size"] for r in streams.read_current_objects(spark, f"{work}/latest").collect()}
     assert current == {"0/a": 10, "0/b": 20}
+
+
+def _mirrored(folder: str) -> tuple[dict, list]:
+    """By plain Python: values of each mirrored path with the id it must keep, and all rows that stay as they were."""
+    firsts = {}
+    for e in sorted(brute.read(folder, "object_events"), key=lambda e: (e["received_at"], e["sequencer"])):
+        firsts.setdefault(e["event_id"], e)
+    latest = {}
+    for e in sorted(firsts.values(), key=lambda e: (int(e["sequencer"], 16), e["event_time"], e["event_id"])):
+        latest[e["path"]] = e["event_name"]
+    store = {i.path: i for i in brute.images(folder)}
+    before = brute.read(folder, "file_metadata")
+    mirrored, stay = {}, []
+    for path, name in latest.items():
+        if name.startswith("ObjectCreated:") and brute.label(path) is not None and path in store:
+            i = store[path]
+            values = (i.file_type, i.architecture, i.num_imports, i.d["num_exports"]) if i.ok else (None,) * 4
+            mirrored[path] = (min((r["id"] for r in before if r["path"] == path), default=None), i.size, *values)
+    for r in before:
+        if r["path"] not in mirrored and not latest.get(r["path"], "").startswith("ObjectRemoved:"):
+            stay.append(tuple(r.values()))
+    return mirrored, stay
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_mirror_stream_matches_the_store_however_batched(spark, tables, parts):
+    folder = tables("odd")
+    c = Collection(spark, folder)
+    ledger = parted_ledger(spark, new_work_dir(spark, "ledger"), c.ledger(), parts=8)
+    work, incoming = new_work_dir(spark, "mirror"), new_work_dir(spark, "incoming")
+    chunks = _split_events(folder, parts)
+    for upto in sorted({1, parts // 2, parts} - {0}):
+        _stage(spark, chunks, upto, incoming)
+        streams.mirror_ledger_stream(spark, incoming, c.store(), ledger, work, f"{work}/_checkpoint")
+    mirrored, stay = _mirrored(folder)
+    rows = [tuple(r) for r in ledger.read().collect()]
+    assert as_multiset(r for r in rows if r[1] not in mirrored) == as_multiset(stay)
+    found = {r[1]: r for r in rows if r[1] in mirrored}
+    assert len(found) == sum(r[1] in mirrored for r in rows) == len(mirrored)
+    top = max(r["id"] for r in brute.read(folder, "file_metadata"))
+    for path, (old, *values) in mirrored.items():
+        assert list(found[path][2:]) == values and (found[path][0] == old if old is not None else found[path][0] > top)
+    assert len({r[0] for r in rows}) == len(rows)
+
+
+def test_parted_ledger_rewrites_only_touched_parts(spark):
+    rows = [(i, f"0/{i}", i, None, None, None, None) for i in range(1, 101)]
+    ledger = parted_ledger(spark, new_work_dir(spark, "ledger"), spark.createDataFrame(rows, S.LEDGER_SCHEMA), parts=16)
+
+    def files():
+        return {r[0]: r[1] for r in ledger.read().select("path", "_metadata.file_path").collect()}
+
+    before = files()
+    one = spark.createDataFrame([("0/7",)], "path string")
+    assert ledger.replace_paths(one, spark.createDataFrame([(7, "0/7", 7, None, None, None, None)], S.LEDGER_SCHEMA)) is None
+    ledger.replace_paths(one, spark.createDataFrame([(None, "0/7", 70, None, None, None, None)], "id long, path string, size long, "
+                         "file_type string, architecture string, num_imports int, num_exports int"))
+    after = files()
+    moved = {p for p in before if before[p] != after[p]}
+    part = {r[0]: r[1] for r in ledger.read().select("path", ledger.part_of()).collect()}
+    assert moved == {p for p in before if part[p] == part["0/7"]} and len(moved) < 30
+    ids = {r["path"]: r["id"] for r in ledger.read().collect()}
+    assert ids.pop("0/7") > 100 and ids == {f"0/{i}": i for i in range(1, 101) if i != 7}
+    ledger.replace_paths(one, spark.createDataFrame([], S.LEDGER_SCHEMA))
+    assert ledger.read().count() == 99 and ledger.read(0).count() == 100
+    assert type(ledger)(spark, ledger.root).parts == 16
