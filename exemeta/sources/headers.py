@@ -13,12 +13,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exemeta import schema as S
 from exemeta.functions import pe as P
-from exemeta.functions import peformat
 from exemeta.functions.paths import class_label
-from exemeta.sources import objectstore
-from exemeta.sources.objectstore import Bucket
+from exemeta.functions.peformat import Parts, decode
+from exemeta.sources.objectstore import NOT_FOUND, Bucket, failure, names_file
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,18 +28,18 @@ def read_header(filesystem, base: str, key: str) -> dict:
     """One object's decoded fields, its size and the bytes received for them; failures become a status."""
     place = f"{base}/{key}"
     failed = {"path": key, "size": None, "bytes_read": 0, "pe": None}
-    if not objectstore.names_file(filesystem, key):
-        return failed | {"status": S.NOT_FOUND}
+    if not names_file(filesystem, key):
+        return failed | {"status": NOT_FOUND}
     try:
         with filesystem.open_input_file(place) as file:
             size = file.size()
             if not size:
                 file.read_at(1, 0)  # an unreadable object may also report no size
-            parts = peformat.Parts(size, lambda at, length: file.read_at(length, at))
-            pe = peformat.decode(parts)
+            parts = Parts(size, lambda at, length: file.read_at(length, at))
+            pe = decode(parts)
         return {"path": key, "status": pe["status"], "size": size, "bytes_read": parts.received, "pe": pe}
     except (OSError, pa.ArrowException) as exc:
-        return failed | {"status": objectstore.failure(filesystem, place, exc)}
+        return failed | {"status": failure(filesystem, place, exc)}
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], bucket: Bucket, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

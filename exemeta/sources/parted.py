@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from exemeta import schema as S
 from exemeta.session import pin
 
-PARTS = 64
+# Parts of a new ledger. A large one should have parts of a few hundred MB; Spark looks up to 32 folders up fastest.
+PARTS = 32
 
 
 class PartedLedger:
