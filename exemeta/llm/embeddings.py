@@ -5,8 +5,8 @@ is cut into parts, each the key of a hash table. Two unit vectors with cosine ``
 within ``2 - 2c`` squared. In at least one part they use up no more than an equal share of it. Where
 their bits differ there, they lie on both sides of zero, so their squared distances from zero add up to
 that share at most, and those of one of the two to half of it. Every vector therefore probes the keys
-that flip such bits, and no link is lost. Candidates are checked with the original vectors in double
-precision.
+that flip such bits, and no link is lost. It is sent once for all keys that begin alike, and the task that
+holds them looks up the other bits. Candidates are checked with the original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ from exemeta.llm.components import connected_components
 #: Vectors of one crowded table cell that a task compares at a time.
 BLOCK = 1500
 
+#: Leading key bits that decide which task looks a probe up.
+PREFIX_BITS = 10
+
+#: Vectors of one table and prefix that a task holds, and candidates it makes at a time.
+RESIDENTS, CANDIDATES = 50_000, 1 << 21
+
 
 def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Mean and rotation (at most 64 columns) that make the signs of rotated vectors balanced bits.
@@ -51,35 +57,113 @@ def _unit(batch: pa.RecordBatch, column: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _flips(near: np.ndarray, allowed: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (row, mask) whose flipped bits' squared distances from zero add up to ``allowed`` at most."""
+def _flips(near: np.ndarray, allowed: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All (row, mask, spent) whose flipped bits' squared distances from zero add up to ``allowed`` at most."""
     rows, masks, spent = np.arange(len(near)), np.zeros(len(near), np.int64), np.zeros(len(near))
+    allowed = np.broadcast_to(allowed, len(near))
     for bit in range(near.shape[1]):
         more = spent + near[rows, bit]
-        ok = more <= allowed
+        ok = more <= allowed[rows]
         rows, spent = np.concatenate([rows, rows[ok]]), np.concatenate([spent, more[ok]])
         masks = np.concatenate([masks, masks[ok] | (1 << bit)])
-    return rows, masks
+    return rows, masks, spent
 
 
-def _coded(batches, mean: np.ndarray, rotation: np.ndarray, parts: list[range], allowed: float):
-    """Rows (id, code, most, part, key, own): the table keys of each vector and those it probes.
+def _coded(batches, mean: np.ndarray, rotation: np.ndarray, allowed: float):
+    """Rows (id, code, most, near): a vector's bits, and its squared distance from zero in each of them.
 
     ``most`` is how many bits a link may flip on this vector's side, for all its parts together.
     """
     for batch in batches:
         for i in range(0, len(batch), 2000):
             some = batch.slice(i, 2000)
-            ids, z = some.column(0).to_numpy(), (_unit(some, 1) - mean) @ rotation
-            bits = z >= 0
-            code = np.packbits(np.pad(bits, ((0, 0), (0, 64 - bits.shape[1]))), axis=1, bitorder="little").view("<i8")[:, 0]
-            most = (np.cumsum(np.sort(z ** 2, 1), 1) <= allowed * len(parts) * 1.000001).sum(1).astype(np.int32)
+            z = (_unit(some, 1) - mean) @ rotation
+            code = np.packbits(np.pad(z >= 0, ((0, 0), (0, 64 - z.shape[1]))), axis=1, bitorder="little").view("<i8")[:, 0]
+            most = (np.cumsum(np.sort(z ** 2, 1), 1) <= allowed * 1.000001).sum(1).astype(np.int32)
+            near = pa.array([row.tobytes() for row in (z ** 2).astype("<f4")], pa.binary())
+            yield pa.RecordBatch.from_pydict({"id": some.column(0), "code": code, "most": most, "near": near})
+
+
+def _key(code: np.ndarray, part: range) -> np.ndarray:
+    return code >> part.start & ((1 << len(part)) - 1)
+
+
+def _probes(batches, parts: list[range], allowed: float):
+    """Rows (part, prefix, id, code, most, left, near), one for every prefix that a vector probes.
+
+    ``left`` is what the other bits of the key may still use up, and ``near`` what each of them takes.
+    """
+    for batch in batches:
+        for i in range(0, len(batch), 2000):
+            some = batch.slice(i, 2000)
+            code = some.column(1).to_numpy()
+            near = np.frombuffer(b"".join(some.column(3).to_pylist()), "<f4").reshape(len(some), -1)
             for p, part in enumerate(parts):
-                key = bits[:, part] @ (1 << np.arange(len(part), dtype=np.int64))
-                rows, masks = _flips(z[:, part] ** 2, allowed * 1.000001)
-                yield pa.RecordBatch.from_pydict({
-                    "id": ids[rows], "code": code[rows], "most": most[rows], "part": np.full(len(rows), p, np.int32),
-                    "key": key[rows] ^ masks, "own": masks == 0})
+                bits = part[:PREFIX_BITS]
+                rows, masks, spent = _flips(near[:, bits], allowed)
+                rest = near[:, part[PREFIX_BITS:]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(rows), p, np.int32)), pa.array((_key(code, bits)[rows] ^ masks).astype(np.int32)),
+                     *(some.column(c).take(pa.array(rows)) for c in range(3)), pa.array((allowed - spent).astype(np.float32)),
+                     pa.array([r.tobytes() for r in rest], pa.binary()).take(pa.array(rows))],
+                    ["part", "prefix", "id", "code", "most", "left", "near"])
+
+
+def _looked_up(held: dict[str, np.ndarray], probes: dict[str, np.ndarray], parts: list[range]):
+    """Pairs (a, b) of probing and held vectors that share a probed key and may link, but no table's own key."""
+    part = parts[probes["part"][0]]
+    bits = part[:PREFIX_BITS]
+    near = np.frombuffer(b"".join(probes["near"]), "<f4").reshape(len(probes["id"]), -1)
+    # Rounding may make a flip look dearer than it is.
+    rows, masks, _ = _flips(near, probes["left"] * 1.00001 + 1e-7)
+    elsewhere = (masks != 0) | (_key(probes["code"], bits) != probes["prefix"])[rows]
+    rows, masks = rows[elsewhere], masks[elsewhere]
+    wanted = _key(probes["code"], part)[rows] >> len(bits) ^ masks
+    low, high = (np.searchsorted(held["rest"], wanted, side) for side in ("left", "right"))
+    hit = high > low
+    rows, low, sizes = rows[hit], low[hit], (high - low)[hit]
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < len(rows):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + CANDIDATES, "right")))
+        some = sizes[start:stop]
+        a = np.repeat(rows[start:stop], some)
+        b = np.arange(len(a)) - np.repeat(np.cumsum(some) - some, some) + np.repeat(low[start:stop], some)
+        apart = probes["code"][a] ^ held["code"][b]
+        keep = np.bitwise_count(apart.view(np.uint64)) <= np.maximum(probes["most"][a], held["most"][b])
+        for other in parts:
+            keep &= _key(apart, other) != 0
+        a, b = probes["id"][a[keep]], held["id"][b[keep]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        start = stop
+
+
+def _look_up(batches, parts: list[range]):
+    """Look probes up among the vectors of their table, prefix and block, which arrive before them."""
+    cell, found = None, []
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
+        change = np.any([np.diff(rows[n]) != 0 for n in ("part", "prefix", "block", "probes")], axis=0)
+        edges = [0, *(np.flatnonzero(change) + 1).tolist(), len(batch)]
+        for i, j in zip(edges[:-1], edges[1:], strict=True):
+            some = {n: v[i:j] for n, v in rows.items()}
+            here = tuple(int(some[n][0]) for n in ("part", "prefix", "block"))
+            if here != cell:
+                cell, found, held = here, [], None
+            if not some["probes"][0]:
+                found.append(some)
+            elif found:
+                if held is None:
+                    part = parts[cell[0]]
+                    held = {n: np.concatenate([f[n] for f in found]) for n in ("id", "code", "most")}
+                    held["rest"] = _key(held["code"], part) >> len(part[:PREFIX_BITS])
+                    order = np.argsort(held["rest"], kind="stable")
+                    held = {n: v[order] for n, v in held.items()}
+                for k in range(0, j - i, 20_000):
+                    yield from _looked_up(held, {n: v[k:k + 20_000] for n, v in some.items()}, parts)
 
 
 def _labels(links: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,10 +282,11 @@ def _linked(usable: DataFrame, cosine: float, sample: int) -> DataFrame:
     cuts = np.linspace(0, bits, n_parts + 1).astype(int)
     parts = [range(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     masks = [int(np.array([sum(1 << b for b in p)], np.uint64).view(np.int64)[0]) for p in parts]
-    keys = stored(distinct.select("id", "embedding").mapInArrow(
-        partial(_coded, mean=mean, rotation=rotation, parts=parts, allowed=(2 - 2 * cosine) / n_parts / 2),
-        "id long, code long, most int, part int, key long, own boolean"), "codes")
-    own = keys.where("own").drop("own")
+    allowed = (1 - cosine) * 1.00001
+    coded = stored(distinct.select("id", "embedding").mapInArrow(
+        partial(_coded, mean=mean, rotation=rotation, allowed=allowed), "id long, code long, most int, near binary"), "codes")
+    keys = F.array(*[F.shiftrightunsigned("code", p.start).bitwiseAND(F.lit((1 << len(p)) - 1)) for p in parts])
+    own = coded.select("id", "code", "most", F.posexplode(keys).alias("part", "key"))
 
     # Pairs with a key in common, compared block against block.
     crowd = own.groupBy("part", "key").agg(F.count("*").alias("size")).where("size > 1")
@@ -215,14 +300,20 @@ def _linked(usable: DataFrame, cosine: float, sample: int) -> DataFrame:
         *cell, "block", "id", "code", "copies", "embedding").mapInArrow(
         partial(_compare_cells, cosine=cosine, masks=masks), "id long, n long, reach long")
 
-    # Pairs without one, found by probing.
-    a, b = keys.where("not own").alias("a"), own.alias("b")
-    apart = F.col("a.code").bitwiseXOR(F.col("b.code"))
-    strangers = F.lit(True)
-    for mask in masks:
-        strangers &= apart.bitwiseAND(F.lit(mask)) != 0
-    pairs = a.join(b, ["part", "key"]).where(strangers & (F.bit_count(apart) <= F.greatest("a.most", "b.most"))).select(
-        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    # Pairs without one, found by probing. Every prefix of a table has a row in ``sizes``, however many vectors there are.
+    held = own.select("part", F.col("key").bitwiseAND(F.lit((1 << PREFIX_BITS) - 1)).cast("int").alias("prefix"), "id", "code", "most")
+    sizes = held.groupBy("part", "prefix").agg(F.ceil(F.count("*") / RESIDENTS).cast("int").alias("blocks"))
+    probes = coded.mapInArrow(partial(_probes, parts=parts, allowed=allowed / n_parts),
+                              "part int, prefix int, id long, code long, most int, left float, near binary")
+    placed = held.join(F.broadcast(sizes), ["part", "prefix"]).select(
+        "part", "prefix", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("probes"),
+        "id", "code", "most", F.lit(0).cast("float").alias("left"), F.lit(b"").alias("near"))
+    sent = probes.join(F.broadcast(sizes), ["part", "prefix"]).select(
+        "part", "prefix", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("probes"),
+        "id", "code", "most", "left", "near")
+    cell = ["part", "prefix", "block"]
+    pairs = placed.unionByName(sent).repartition(*cell).sortWithinPartitions(*cell, "probes").mapInArrow(
+        partial(_look_up, parts=parts), "a long, b long").distinct()
     left = distinct.select(F.col("id").alias("a"), F.col("embedding").alias("va"), F.col("copies").alias("copies_a"))
     right = distinct.select(F.col("id").alias("b"), F.col("embedding").alias("vb"), F.col("copies").alias("copies_b"))
     outside = pairs.join(left, "a").join(right, "b").select("a", "va", "copies_a", "b", "vb", "copies_b").mapInArrow(
