@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from exemeta.llm.common import documents, ship, stored
 
 #: Tokens in a chunk, unless one document has more.
-CHUNK = 3_000_000
+CHUNK = 1_200_000
 
 #: Pairs seen more often than this aren't discounted.
 DISCOUNTED = 5
@@ -126,12 +126,15 @@ class _Chunk:
         for found in row["found"]:
             mine = part == found["part"]
             self.ids[mine], self.counts[mine] = _open(found["ids"]), _open(found["counts"])
-        self.row = np.repeat(np.arange(len(self.docs)), self.sizes)
+        self.row = np.repeat(np.arange(len(self.docs), dtype=np.int32), self.sizes)
         # Pairs of neighbours in one text: the place of the second, and the pair as one number.
-        self.second = np.flatnonzero(self.row[1:] == self.row[:-1]) + 1
-        pairs = self.tokens[self.second - 1].astype(np.int64) * len(words) + self.tokens[self.second]
+        self.second = (np.flatnonzero(self.row[1:] == self.row[:-1]) + 1).astype(np.int32)
+        pairs = self.tokens[self.second - 1].astype(np.int64)
+        pairs *= len(words)
+        pairs += self.tokens[self.second]
         self.pairs, self.pair_of = np.unique(pairs, return_inverse=True)
-        self.context, self.word = np.divmod(self.pairs, len(words))
+        self.pair_of = self.pair_of.astype(np.int32)
+        self.context, self.word = (x.astype(np.int32) for x in np.divmod(self.pairs, len(words)))
 
 
 def _part_of(context: np.ndarray, word: np.ndarray, parts: int) -> np.ndarray:
@@ -284,7 +287,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("t"))
     chunks = stored(rows.mapInArrow(_chunks, "chunk long, docs binary, trains binary, sizes binary, tokens binary, "
                                     "words binary, known binary"), "text-chunks")
-    parts = max(4, 2 * chunks.count())
+    parts = max(4, chunks.count())
 
     asked = chunks.select("chunk", "words", "known").mapInArrow(
         partial(_word_rows, parts=parts), "chunk long, part long, words binary, known binary")
