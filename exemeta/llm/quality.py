@@ -222,5 +222,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, risk: float = 0.02,
     """
     cutoffs = _cutoffs_from(_measured(docs, "doc_id", "text", "lang"), labels, risk, delta)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("lang", F.lit("")).alias("stratum"),
-                       measures(F.col("text")).alias("m"))
-    return _judge(rows, cutoffs).where("kept").select("row.*")
+                       measures(F.col("text")).alias("m"), F.monotonically_increasing_id().alias("place"))
+    # Spark moves no filter below a row number. Without it, the filter would measure every text again, thrice.
+    return _judge(rows, cutoffs).where("kept AND place >= 0").select("row.*")
