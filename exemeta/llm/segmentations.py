@@ -7,12 +7,15 @@ best perturbed value is one Gumbel draw. A region's best path is drawn by its pr
 region then splits into the paths that leave this one at its first piece, its second piece, and so
 on, each with a best value drawn below the region's own. The region with the largest value is next.
 
-No piece crosses a space, so a lattice breaks into words, and each distinct word is built once.
+No piece crosses a space, so a lattice breaks into words, and each distinct word is built once. The texts of a
+batch are searched together, a path each at a time. Their noise is computed from the row key and the place in the
+text, so it doesn't depend on which texts share a batch.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from collections import defaultdict
 from functools import lru_cache, partial
 
@@ -27,16 +30,34 @@ from pyspark.sql import functions as F
 from exemeta.llm.common import documents, ship
 from exemeta.llm.tokens import in_parts, tokenizer_path
 
-_WORDS = regex.compile("▁+[^▁\n]*|[^▁\n]+|\n")
+_WORDS = re.compile("▁+[^▁\n]*|[^▁\n]+|\n")
 
 #: Edges of a node share this many steps by their probabilities; whole numbers keep draws exact.
 STEPS = 1 << 30
 
+#: Parts of a log probability that are added up.
+FINE = 1 << 34
+
 #: Log probability of spelling a character that the vocabulary lacks in bytes.
 SPELLED = float(np.log(1e-9))
 
 #: Bytes of text whose lattices are built together, a bound on memory.
-PART = 1 << 20
+PART = 2 << 20
+
+
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _noise(keys: np.ndarray, counters: np.ndarray | int) -> np.ndarray:
+    """Random 64-bit numbers that depend on key and counter only (the splitmix generator)."""
+    x = keys + (np.atleast_1d(counters).astype(np.uint64) + np.uint64(1)) * _GOLDEN
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _gumbel(noise: np.ndarray) -> np.ndarray:
+    return -np.log(-np.log(((noise >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)))
 
 
 class Vocabulary:
@@ -62,6 +83,13 @@ class Vocabulary:
         self.piece[[states[p] for p in pieces]] = list(pieces.values())
         self.log[[states[p] for p in pieces]] = logs - np.logaddexp.reduce(logs)
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.written = [self.model.id_to_piece(i).encode() for i in ids]
+        for byte, i in enumerate(self.bytes):
+            self.written[i] = bytes([byte])
+
+    def spelled(self, ids: np.ndarray) -> str:
+        """The normalised text that piece ids spell, with its marks for spaces."""
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
     def edges(self, text: np.ndarray, ends: np.ndarray):
         """(place, size, piece, log probability) of all pieces at all places, in this order.
@@ -131,14 +159,14 @@ class Lattices:
         self.next = np.concatenate([[0], after])
         self.piece = np.concatenate([[-1], piece])
 
-    def draw(self, nodes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Random paths from each node to the end of its word: edges in order, and whose they are."""
+    def draw(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random paths from each node to the end of its word, by its key: edges in order, and whose they are."""
         edges, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         owner = np.flatnonzero(nodes)
-        at = nodes[owner]
+        at, step = nodes[owner], 0
         while len(at):
             # Few edges leave a node, so trying them in turn beats a search through all nodes.
-            number = at * STEPS + rng.integers(0, STEPS, len(at))
+            number = at * STEPS + (_noise(keys[owner], step) >> np.uint64(34)).astype(np.int64)
             edge = self.first[at]
             past = np.flatnonzero(self.reach[edge] <= number)
             while len(past):
@@ -146,11 +174,11 @@ class Lattices:
                 past = past[self.reach[edge[past]] <= number[past]]
             edges.append(edge)
             owners.append(owner)
-            at = self.next[edge]
+            at, step = self.next[edge], step + 1
             more = np.flatnonzero(at)
             owner, at = owner[more], at[more]
         owner = np.concatenate(owners)
-        order = np.argsort(owner.astype(np.min_scalar_type(len(nodes))), kind="stable")
+        order = np.argsort(owner, kind="stable")
         return np.concatenate(edges)[order], owner[order]
 
     def rivals(self, edge: int) -> np.ndarray:
@@ -162,20 +190,19 @@ class Lattices:
         """Probability of each edge among its node's edges."""
         return (self.reach[edges] - self.reach[edges - 1]) / STEPS
 
-    def ids(self, edges: np.ndarray) -> np.ndarray:
-        """The pieces' ids, with byte pieces for characters outside the vocabulary."""
-        found = self.piece[edges]
+    def ids(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' ids, with byte pieces for characters outside the vocabulary, and how many each edge has."""
+        found, sizes = self.piece[edges], np.ones(len(edges), np.int64)
         odd = np.flatnonzero(found < 0)
         if not len(odd):
-            return found
+            return found, sizes
         spelled = [[self.bytes[b] for b in chr(-2 - p).encode()] for p in found[odd].tolist()]
-        sizes = np.ones(len(found), np.int64)
         sizes[odd] = [len(s) for s in spelled]
         out = np.repeat(found, sizes)
         starts = np.cumsum(sizes) - sizes
         for i, s in zip(starts[odd].tolist(), spelled, strict=True):
             out[i:i + len(s)] = s
-        return out
+        return out, sizes
 
 
 @lru_cache(maxsize=1)
@@ -183,59 +210,106 @@ def _vocabulary(path: str | None) -> Vocabulary:
     return Vocabulary(path or tokenizer_path("piece_bpe_32k.model"))
 
 
-def _below(top: float, masses: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _below(top: np.ndarray, masses: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """Gumbel values at these log masses, given that they stay below ``top``."""
-    free = masses + rng.gumbel(size=len(masses))
-    return top - np.logaddexp(0, top - free)
+    return top - np.logaddexp(0, top - masses - _gumbel(noise))
+
+
+class _Paths:
+    """One path for each of some texts: all edges in a row, their words, and where each text's begin."""
 
+    def __init__(self, texts: list[int], edges: np.ndarray, words: np.ndarray, starts: np.ndarray):
+        self.edges, self.words, self.starts = edges, words, starts
+        self.place = {text: i for i, text in enumerate(texts)}
 
-def sample_segmentations(lattices: Lattices, nodes: np.ndarray, samples: int, rng: np.random.Generator):
-    """Up to ``samples`` distinct paths through a text's words: (edges, log probability, log inclusion).
+    def bounds(self, text: int) -> tuple[int, int]:
+        i = self.place[text]
+        return int(self.starts[i]), int(self.starts[i + 1])
+
+
+def sample_segmentations(lattices: Lattices, texts: list[np.ndarray], samples: int, keys: np.ndarray):
+    """Up to ``samples`` distinct paths per text, given as its words' nodes: (ids, log probability, log inclusion).
 
     The inclusion score is the probability that a path's perturbed value passes the best one left
     out, the usual weight for unbiased sums over such a sample.
     """
-    found: list[tuple[np.ndarray, float]] = []
-    # Regions: minus the best value, a tie-breaker, the path to follow, where to leave it, and the
+    tops = _gumbel(_noise(keys, 0))
+    found: list[list[tuple]] = [[] for _ in texts]
+    # A text's regions: minus the best value, a tie-breaker, the paths to follow, where to leave its own, and the
     # edges barred there.
-    regions = [(-rng.gumbel(), 0, None, 0, ())]
-    ties = 0
-    while regions and len(found) < samples:
-        value, _, path, leave, barred = heapq.heappop(regions)
-        if path is None:
-            edges, owner = lattices.draw(nodes, rng)
-        else:
-            kept, kept_owner = path[0][:leave], path[1][:leave]
-            word, options = path[1][leave], lattices.rivals(path[0][leave])
-            options = options[~np.isin(options, barred)]
-            share = lattices.shares(options)
-            chosen = options[rng.choice(len(options), p=share / share.sum())]
-            rest = nodes[word:].copy()
-            rest[0] = lattices.next[chosen]
-            more, more_owner = lattices.draw(rest, rng)
-            edges = np.concatenate([kept, [chosen], more])
-            owner = np.concatenate([kept_owner, [word], more_owner + word])
+    regions: list[list[tuple]] = [[(-top, 0, None, 0, ())] for top in tops.tolist()]
+    for turn in range(samples):
+        active = [i for i, some in enumerate(regions) if some]
+        if not active:
+            break
+        taken = [heapq.heappop(regions[i]) for i in active]
+        turn_keys = _noise(keys[active], 4 * turn + 1)
+        kept, nodes, firsts = [], [], []
+        for i, key, (_, _, path, leave, barred) in zip(active, _noise(keys[active], 4 * turn + 2).tolist(), taken, strict=True):
+            rest, word = texts[i], 0
+            if path is not None:
+                start, _ = path.bounds(i)
+                edge, word = path.edges[start + leave], int(path.words[start + leave])
+                options = lattices.rivals(edge)
+                options = options[~np.isin(options, barred)]
+                reach = np.cumsum(lattices.shares(options))
+                chosen = options[min(int(np.searchsorted(reach, key / 2 ** 64 * reach[-1], "right")), len(options) - 1)]
+                kept.append((path.edges[start:start + leave], path.words[start:start + leave], chosen, word))
+                rest = rest[word:].copy()
+                rest[0] = lattices.next[chosen]
+            nodes.append(rest)
+            firsts.append(word)
+
+        # All texts' new paths, or their ends, at once.
+        sizes = np.array([len(n) for n in nodes])
+        owner = np.repeat(np.arange(len(active)), sizes)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes - np.array(firsts), sizes)
+        edges, at = lattices.draw(np.concatenate(nodes), _noise(turn_keys[owner], number))
+        text, words = owner[at], number[at]
+        if kept:
+            cuts = np.searchsorted(text, np.arange(len(active) + 1)).tolist()
+            parts = [(k[0], [k[2]], edges[a:b]) for k, a, b in zip(kept, cuts[:-1], cuts[1:], strict=True)]
+            words = np.concatenate([x for k, a, b in zip(kept, cuts[:-1], cuts[1:], strict=True) for x in (k[1], [k[3]], words[a:b])])
+            text = np.repeat(np.arange(len(active)), [sum(map(len, p)) for p in parts])
+            edges = np.concatenate([x for p in parts for x in p])
+        edges, words = edges.astype(np.int64), words.astype(np.int64)
+        starts = np.searchsorted(text, np.arange(len(active) + 1))
+        paths = _Paths(active, edges, words, starts)
+
         shares = lattices.shares(edges)
-        logs = np.log(shares)
-        found.append((edges, float(logs.sum())))
+        # Whole numbers add up to the same sums whatever comes before a text.
+        before = np.concatenate([[0], np.cumsum(np.rint(np.log(shares) * FINE).astype(np.int64))])
+        total = (before[starts[1:]] - before[starts[:-1]]) / FINE
         others = 1 - shares
-        if path is not None:
-            others[leave] = max(others[leave] - lattices.shares(np.array(barred)).sum(), 0)
+        for start, (_, _, path, leave, barred) in zip(starts.tolist(), taken, strict=False):
+            if path is not None:
+                others[start + leave] = max(others[start + leave] - lattices.shares(np.array(barred)).sum(), 0)
         # At most one edge is certain to have no rival: its node has no other.
         others[others < 1e-12] = 0
-        with np.errstate(divide="ignore"):
-            masses = np.cumsum(logs) - logs + np.log(others)
-        places = np.flatnonzero(masses[leave:] > -np.inf) + leave
-        values = _below(-value, masses[places], rng)
+        ids, widths = lattices.ids(edges)
+        ends = np.concatenate([[0], np.cumsum(widths)])[starts].tolist()
+        for k, i in enumerate(active):
+            found[i].append((ids[ends[k]:ends[k + 1]], float(total[k])))
+
+        # The best values of the regions that leave the new paths.
+        leaves = np.array([t[3] for t in taken])
+        open_ = np.flatnonzero((others > 0) & (np.arange(len(text)) >= (starts[:-1] + leaves)[text]))
+        whose = text[open_]
+        masses = (before[open_] - before[starts[:-1]][whose]) / FINE + np.log(others[open_])
+        values = _below(-np.array([t[0] for t in taken])[whose], masses, _noise(_noise(turn_keys, 3)[whose], open_ - starts[whose]))
         # No more regions than samples can still be wanted, and the next one for the scores.
-        wanted = samples - len(found) + 1
-        best = np.argsort(-values)[:wanted]
-        for v, t in zip(values[best].tolist(), places[best].tolist(), strict=True):
-            ties += 1
-            barred_here = (*(barred if t == leave else ()), int(edges[t]))
-            heapq.heappush(regions, (-v, ties, (edges, owner), t, barred_here))
-    limit = -regions[0][0] if regions else -np.inf
-    return [(edges, log, _log_inclusion(log - limit)) for edges, log in found]
+        first = np.flatnonzero(np.diff(whose, prepend=-1))
+        for tie in range(samples - turn if len(first) else 0):
+            best = np.maximum.reduceat(values, first)
+            hit = np.flatnonzero((values == np.repeat(best, np.diff(first, append=len(whose)))) & (values > -np.inf))
+            hit = hit[np.unique(whose[hit], return_index=True)[1]]
+            for k, value, place in zip(whose[hit].tolist(), values[hit].tolist(), open_[hit].tolist(), strict=True):
+                leave = place - int(starts[k])
+                barred = (*(taken[k][4] if leave == taken[k][3] else ()), int(edges[place]))
+                heapq.heappush(regions[active[k]], (-value, turn * (samples + 1) + tie, paths, leave, barred))
+            values[hit] = -np.inf
+    limits = [-some[0][0] if some else -np.inf for some in regions]
+    return [[(ids, log, _log_inclusion(log - limit)) for ids, log in some] for some, limit in zip(found, limits, strict=True)]
 
 
 def _log_inclusion(x: float) -> float:
@@ -245,41 +319,41 @@ def _log_inclusion(x: float) -> float:
 
 def _sampled(batches, samples: int, seed: int, path: str | None):
     vocabulary = _vocabulary(path)
-    item = pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
+    item = pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64()), ("restored", pa.bool_())])
     for batch in in_parts(batches, PART):
         numbers: defaultdict[str, int] = defaultdict()
         numbers.default_factory = numbers.__len__
-        texts = [np.array([numbers[w] for w in _WORDS.findall(vocabulary.model.normalize(t.as_py() or ""))], np.int64)
-                 for t in batch.column(1)]
+        plain = [vocabulary.model.normalize(t.as_py() or "") for t in batch.column(1)]
+        texts = [np.array([numbers[w] for w in _WORDS.findall(text)], np.int64) for text in plain]
         lattices = Lattices(vocabulary, list(numbers))
-        pieces, scores, found = [], [], [0]
-        for key, words in zip(batch.column(0).to_pylist(), texts, strict=True):
-            rng = np.random.default_rng(xxhash.xxh64_intdigest(str(key), seed))
-            for edges, *score in sample_segmentations(lattices, lattices.words[words], samples, rng):
-                pieces.append(lattices.ids(edges).astype(np.int32))
-                scores.append(score)
-            found.append(len(pieces))
-        sizes = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
-        log_prob, log_inclusion = np.array(scores).reshape(-1, 2).T
+        keys = np.array([xxhash.xxh64_intdigest(str(key), seed) for key in batch.column(0).to_pylist()], np.uint64)
+        found = sample_segmentations(lattices, [lattices.words[words] for words in texts], samples, keys)
+        every = [s for some in found for s in some]
+        pieces = np.concatenate([*(s[0] for s in every), np.zeros(0, np.int32)]).astype(np.int32)
+        whole = [text for text, some in zip(plain, found, strict=True) for _ in some]
+        restored = [vocabulary.spelled(ids) == text for (ids, _, _), text in zip(every, whole, strict=True)]
         rows = pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(sizes, np.concatenate([*pieces, np.zeros(0, np.int32)])),
-             pa.array(log_prob), pa.array(log_inclusion)], fields=list(item))
+            [pa.ListArray.from_arrays(np.cumsum([0, *(len(s[0]) for s in every)]).astype(np.int32), pieces),
+             pa.array([s[1] for s in every], pa.float64()), pa.array([s[2] for s in every], pa.float64()), pa.array(restored, pa.bool_())],
+            fields=list(item))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(np.array(found, np.int32), rows)], ["id", "samples"])
+            [batch.column(0), pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), rows)], ["id", "samples"])
 
 
 def encode_samples(docs: DataFrame, samples: int = 2, seed: int = 1, model: str | None = None,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, samples)`` per row: distinct segmentations of the whole text, best perturbed first.
 
-    Each holds ``pieces`` (ids), ``log_prob`` and ``log_inclusion``. The row's id seeds its noise, so
+    Each holds ``pieces`` (ids), ``log_prob``, ``log_inclusion`` and ``restored``, whether decoding the pieces gives
+    back the normalised text. The row's id seeds its noise, so
     reruns and repeated rows give the same samples. A null or empty text has one empty
-    segmentation, and a text with fewer segmentations than ``samples`` gets all of them.
+    segmentation, and a text with fewer segmentations than ``samples`` gets all of them, but for those whose
+    probability is below one in a billion.
     """
     ship(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(partial(_sampled, samples=samples, seed=seed, path=model),
-                           "id long, samples array<struct<pieces:array<int>,log_prob:double,log_inclusion:double>>")
+                           "id long, samples array<struct<pieces:array<int>,log_prob:double,log_inclusion:double,restored:boolean>>")
 
 
 def _decoded(batches, path: str | None):
@@ -297,5 +371,5 @@ def decode_pieces(rows: DataFrame, model: str | None = None, id_col: str = "id",
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document, each decoded again."""
     return encode_samples(documents(spark, folder), samples=2).withColumnRenamed("id", "doc_id")

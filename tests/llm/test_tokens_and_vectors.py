@@ -81,6 +81,7 @@ def test_token_files_return_what_was_written(spark, docs, expected):
 def test_segmentations_decode_to_the_text(spark, docs):
     rows = segmentations.encode_samples(docs, samples=3).collect()
     flat = [(r["id"], k, s["pieces"]) for r in rows for k, s in enumerate(r["samples"])]
+    assert all(s["restored"] for r in rows for s in r["samples"])
     assert all(len({tuple(s["pieces"]) for s in r["samples"]}) == len(r["samples"]) for r in rows)
     texts = {10 - i: t or "" for i, t in enumerate(TEXTS)}
     frame = spark.createDataFrame([(i, p) for i, _, p in flat], "id long, pieces array<int>")
@@ -93,11 +94,10 @@ def test_segmentation_samples_follow_their_probabilities():
     """Inclusion scores weight a sample so that the total probability is one on average."""
     vocabulary = segmentations.Vocabulary(tokens.tokenizer_path("piece_bpe_32k.model"))
     lattices = segmentations.Lattices(vocabulary, ["▁the", "▁ing"])
-    nodes = lattices.words
     first, weight, runs = defaultdict(int), 0.0, 4000
     logs = {}
-    for seed in range(runs):
-        found = segmentations.sample_segmentations(lattices, nodes, 2, np.random.default_rng(seed))
+    keys = np.random.default_rng(0).integers(0, 1 << 63, runs).astype(np.uint64)
+    for found in segmentations.sample_segmentations(lattices, [lattices.words] * runs, 2, keys):
         first[tuple(found[0][0].tolist())] += 1
         logs[tuple(found[0][0].tolist())] = found[0][1]
         weight += sum(math.exp(p - i) for _, p, i in found) / runs
@@ -106,6 +106,37 @@ def test_segmentation_samples_follow_their_probabilities():
     assert first[likely] / runs == pytest.approx(math.exp(logs[likely]), abs=0.03)
 
 
+def test_samples_follow_a_full_list_of_segmentations():
+    """Every segmentation of a short text, found by trying all cuts, is drawn as often as its probability says."""
+    vocabulary = segmentations.Vocabulary(tokens.tokenizer_path("piece_bpe_32k.model"))
+    word = "▁there"
+    states = {vocabulary.model.id_to_piece(i): i for i in range(vocabulary.model.get_piece_size())}
+    lattices = segmentations.Lattices(vocabulary, [word])
+
+    def ways(rest):
+        if not rest:
+            return [[]]
+        return [[states[rest[:n]], *w] for n in range(1, len(rest) + 1) if rest[:n] in states for w in ways(rest[n:])]
+
+    every = {tuple(w) for w in ways(word)}
+    runs = 20_000
+    keys = np.random.default_rng(1).integers(0, 1 << 63, runs).astype(np.uint64)
+    found = segmentations.sample_segmentations(lattices, [lattices.words], len(every) + 5, keys[:1])[0]
+    chance = {tuple(ids.tolist()): math.exp(log) for ids, log, _ in found}
+    # What is left out has less than a billionth of all probability.
+    assert len(chance) > 10 and set(chance) <= every and sum(chance.values()) == pytest.approx(1, abs=1e-8)
+    counts, pairs = defaultdict(int), defaultdict(int)
+    for some in segmentations.sample_segmentations(lattices, [lattices.words] * runs, 2, keys):
+        a, b = (tuple(ids.tolist()) for ids, _, _ in some)
+        counts[a] += 1
+        pairs[a, b] += 1
+    for a, p in chance.items():
+        assert counts[a] / runs == pytest.approx(p, abs=0.015)
+        for b, q in chance.items():
+            if a != b:
+                assert pairs[a, b] / runs == pytest.approx(p * q / (1 - p), abs=0.015)
+
+
 def test_very_long_words_are_segmented(spark):
     """Their probabilities are far below what a floating-point number can hold."""
     texts = {1: "a" * 20_000, 2: "\U00012000" * 3000, 3: "ab\U00012000" * 2000}
