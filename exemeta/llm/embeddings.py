@@ -29,7 +29,10 @@ BLOCK = 1500
 PREFIX_BITS = 10
 
 #: Vectors of one table and prefix that a task holds, and candidates it makes at a time.
-RESIDENTS, CANDIDATES = 50_000, 1 << 21
+RESIDENTS, CANDIDATES = 50_000, 1 << 18
+
+#: Probes also tell a vector's distance from zero in each bit, rounded down to these steps and at most 15 of them.
+LEVELS = 60
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +73,7 @@ def _flips(near: np.ndarray, allowed: np.ndarray | float) -> tuple[np.ndarray, n
 
 
 def _coded(batches, mean: np.ndarray, rotation: np.ndarray, allowed: float):
-    """Rows (id, code, most, near): a vector's bits, and its squared distance from zero in each of them.
+    """Rows (id, code, most, levels, near): a vector's bits, and its distance from zero in each, in steps and squared.
 
     ``most`` is how many bits a link may flip on this vector's side, for all its parts together.
     """
@@ -81,7 +84,15 @@ def _coded(batches, mean: np.ndarray, rotation: np.ndarray, allowed: float):
             code = np.packbits(np.pad(z >= 0, ((0, 0), (0, 64 - z.shape[1]))), axis=1, bitorder="little").view("<i8")[:, 0]
             most = (np.cumsum(np.sort(z ** 2, 1), 1) <= allowed * 1.000001).sum(1).astype(np.int32)
             near = pa.array([row.tobytes() for row in (z ** 2).astype("<f4")], pa.binary())
-            yield pa.RecordBatch.from_pydict({"id": some.column(0), "code": code, "most": most, "near": near})
+            steps = np.minimum(np.abs(z) * LEVELS, 15).astype(np.uint8)
+            steps = np.pad(steps, ((0, 0), (0, 64 - z.shape[1])))
+            levels = pa.array([row.tobytes() for row in steps[:, :32] | steps[:, 32:] << 4], pa.binary())
+            yield pa.RecordBatch.from_pydict({"id": some.column(0), "code": code, "most": most, "levels": levels, "near": near})
+
+
+def _levels(packed: np.ndarray) -> np.ndarray:
+    both = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), 32)
+    return np.concatenate([both & 15, both >> 4], axis=1)
 
 
 def _key(code: np.ndarray, part: range) -> np.ndarray:
@@ -89,33 +100,34 @@ def _key(code: np.ndarray, part: range) -> np.ndarray:
 
 
 def _probes(batches, parts: list[range], allowed: float):
-    """Rows (part, prefix, id, code, most, left, near), one for every prefix that a vector probes.
+    """Rows (part, prefix, id, code, most, levels, left), one for every prefix that a vector probes.
 
-    ``left`` is what the other bits of the key may still use up, and ``near`` what each of them takes.
+    ``left`` is what the other bits of the key may still use up.
     """
     for batch in batches:
         for i in range(0, len(batch), 2000):
             some = batch.slice(i, 2000)
             code = some.column(1).to_numpy()
-            near = np.frombuffer(b"".join(some.column(3).to_pylist()), "<f4").reshape(len(some), -1)
+            near = np.frombuffer(b"".join(some.column(4).to_pylist()), "<f4").reshape(len(some), -1)
             for p, part in enumerate(parts):
                 bits = part[:PREFIX_BITS]
                 rows, masks, spent = _flips(near[:, bits], allowed)
-                rest = near[:, part[PREFIX_BITS:]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), p, np.int32)), pa.array((_key(code, bits)[rows] ^ masks).astype(np.int32)),
-                     *(some.column(c).take(pa.array(rows)) for c in range(3)), pa.array((allowed - spent).astype(np.float32)),
-                     pa.array([r.tobytes() for r in rest], pa.binary()).take(pa.array(rows))],
-                    ["part", "prefix", "id", "code", "most", "left", "near"])
+                     *(some.column(c).take(pa.array(rows)) for c in range(4)), pa.array((allowed - spent).astype(np.float32))],
+                    ["part", "prefix", "id", "code", "most", "levels", "left"])
 
 
-def _looked_up(held: dict[str, np.ndarray], probes: dict[str, np.ndarray], parts: list[range]):
-    """Pairs (a, b) of probing and held vectors that share a probed key and may link, but no table's own key."""
+def _looked_up(held: dict[str, np.ndarray], probes: dict[str, np.ndarray], parts: list[range], apart_by: float):
+    """Pairs (a, b) of probing and held vectors that share a probed key and may link, but no table's own key.
+
+    Where their bits differ, the distances of both from zero add up, and the squares of the sums to ``apart_by`` at most.
+    """
     part = parts[probes["part"][0]]
     bits = part[:PREFIX_BITS]
-    near = np.frombuffer(b"".join(probes["near"]), "<f4").reshape(len(probes["id"]), -1)
+    steps = _levels(probes["levels"])
     # Rounding may make a flip look dearer than it is.
-    rows, masks, _ = _flips(near, probes["left"] * 1.00001 + 1e-7)
+    rows, masks, _ = _flips((steps[:, part[PREFIX_BITS:]] / LEVELS) ** 2, probes["left"] * 1.00001 + 1e-7)
     elsewhere = (masks != 0) | (_key(probes["code"], bits) != probes["prefix"])[rows]
     rows, masks = rows[elsewhere], masks[elsewhere]
     wanted = _key(probes["code"], part)[rows] >> len(bits) ^ masks
@@ -133,12 +145,16 @@ def _looked_up(held: dict[str, np.ndarray], probes: dict[str, np.ndarray], parts
         keep = np.bitwise_count(apart.view(np.uint64)) <= np.maximum(probes["most"][a], held["most"][b])
         for other in parts:
             keep &= _key(apart, other) != 0
-        a, b = probes["id"][a[keep]], held["id"][b[keep]]
+        a, b = a[keep], b[keep]
+        differ = np.unpackbits(apart[keep].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        both = ((steps[a] + held["steps"][b]) * differ).astype(np.float32)
+        near = np.einsum("ij,ij->i", both, both) <= apart_by * LEVELS ** 2 * 1.0001
+        a, b = probes["id"][a[near]], held["id"][b[near]]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
         start = stop
 
 
-def _look_up(batches, parts: list[range]):
+def _look_up(batches, parts: list[range], apart_by: float):
     """Look probes up among the vectors of their table, prefix and block, which arrive before them."""
     cell, found = None, []
     held = None
@@ -158,12 +174,13 @@ def _look_up(batches, parts: list[range]):
             elif found:
                 if held is None:
                     part = parts[cell[0]]
-                    held = {n: np.concatenate([f[n] for f in found]) for n in ("id", "code", "most")}
+                    held = {n: np.concatenate([f[n] for f in found]) for n in ("id", "code", "most", "levels")}
+                    held["steps"] = _levels(held.pop("levels"))
                     held["rest"] = _key(held["code"], part) >> len(part[:PREFIX_BITS])
                     order = np.argsort(held["rest"], kind="stable")
                     held = {n: v[order] for n, v in held.items()}
                 for k in range(0, j - i, 20_000):
-                    yield from _looked_up(held, {n: v[k:k + 20_000] for n, v in some.items()}, parts)
+                    yield from _looked_up(held, {n: v[k:k + 20_000] for n, v in some.items()}, parts, apart_by)
 
 
 def _labels(links: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -284,9 +301,9 @@ def _linked(usable: DataFrame, cosine: float, sample: int) -> DataFrame:
     masks = [int(np.array([sum(1 << b for b in p)], np.uint64).view(np.int64)[0]) for p in parts]
     allowed = (1 - cosine) * 1.00001
     coded = stored(distinct.select("id", "embedding").mapInArrow(
-        partial(_coded, mean=mean, rotation=rotation, allowed=allowed), "id long, code long, most int, near binary"), "codes")
+        partial(_coded, mean=mean, rotation=rotation, allowed=allowed), "id long, code long, most int, levels binary, near binary"), "codes")
     keys = F.array(*[F.shiftrightunsigned("code", p.start).bitwiseAND(F.lit((1 << len(p)) - 1)) for p in parts])
-    own = coded.select("id", "code", "most", F.posexplode(keys).alias("part", "key"))
+    own = coded.select("id", "code", "most", "levels", F.posexplode(keys).alias("part", "key"))
 
     # Pairs with a key in common, compared block against block.
     crowd = own.groupBy("part", "key").agg(F.count("*").alias("size")).where("size > 1")
@@ -301,19 +318,19 @@ def _linked(usable: DataFrame, cosine: float, sample: int) -> DataFrame:
         partial(_compare_cells, cosine=cosine, masks=masks), "id long, n long, reach long")
 
     # Pairs without one, found by probing. Every prefix of a table has a row in ``sizes``, however many vectors there are.
-    held = own.select("part", F.col("key").bitwiseAND(F.lit((1 << PREFIX_BITS) - 1)).cast("int").alias("prefix"), "id", "code", "most")
+    held = own.select("part", F.col("key").bitwiseAND(F.lit((1 << PREFIX_BITS) - 1)).cast("int").alias("prefix"), "id", "code", "most", "levels")
     sizes = held.groupBy("part", "prefix").agg(F.ceil(F.count("*") / RESIDENTS).cast("int").alias("blocks"))
     probes = coded.mapInArrow(partial(_probes, parts=parts, allowed=allowed / n_parts),
-                              "part int, prefix int, id long, code long, most int, left float, near binary")
+                              "part int, prefix int, id long, code long, most int, levels binary, left float")
     placed = held.join(F.broadcast(sizes), ["part", "prefix"]).select(
         "part", "prefix", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("probes"),
-        "id", "code", "most", F.lit(0).cast("float").alias("left"), F.lit(b"").alias("near"))
+        "id", "code", "most", "levels", F.lit(0).cast("float").alias("left"))
     sent = probes.join(F.broadcast(sizes), ["part", "prefix"]).select(
         "part", "prefix", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("probes"),
-        "id", "code", "most", "left", "near")
+        "id", "code", "most", "levels", "left")
     cell = ["part", "prefix", "block"]
     pairs = placed.unionByName(sent).repartition(*cell).sortWithinPartitions(*cell, "probes").mapInArrow(
-        partial(_look_up, parts=parts), "a long, b long").distinct()
+        partial(_look_up, parts=parts, apart_by=2 - 2 * cosine), "a long, b long").distinct()
     left = distinct.select(F.col("id").alias("a"), F.col("embedding").alias("va"), F.col("copies").alias("copies_a"))
     right = distinct.select(F.col("id").alias("b"), F.col("embedding").alias("vb"), F.col("copies").alias("copies_b"))
     outside = pairs.join(left, "a").join(right, "b").select("a", "va", "copies_a", "b", "vb", "copies_b").mapInArrow(
