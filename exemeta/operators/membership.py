@@ -1,32 +1,26 @@
 """Skipping recorded paths with a Bloom filter instead of an exact join.
 
-The filter is built with native Spark: each recorded path sets ``k`` bit positions from seeded
-xxhash64 values, and bits are OR-ed per 64-bit word in a partially aggregated ``groupBy``. Its
-size follows from the number of recorded paths and the false-positive rate, and is checked
-before it is broadcast; beyond the limit the exact anti-join is used instead. Candidates
-compute their positions natively too; only the bit lookup runs in an Arrow-batched UDF.
-A recorded path always tests positive, so no recorded file is ever selected again; a false
-positive only postpones an unrecorded path to a later run.
+The filter is a table. Every recorded path belongs to one block of 512 bits by its hash and sets some of them; blocks
+are combined by a partially aggregated ``groupBy``. A candidate is looked up in its block alone, so the filter never
+has to fit into one machine: Spark broadcasts a small one and joins a large one by block. Either way it is about two bytes
+a path, where an exact join moves whole paths. A recorded path always tests positive, so no recorded file is
+ever selected again; a false positive only postpones an unrecorded path to a later run.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from exemeta.operators.selection import list_class_objects, new_paths
+from exemeta.operators.selection import list_class_objects
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# 64-bit words in a block.
+WORDS = 8
 
-# Largest filter broadcast to executors; larger ones fall back to the exact anti-join.
-MAX_FILTER_BYTES = 256 * 1024 * 1024
+# Paths fall on blocks unevenly; this much more room makes up for the fuller ones.
+SPARE = 1.3
 
 
 def filter_shape(items: int, fpp: float) -> tuple[int, int]:
@@ -38,54 +32,32 @@ def filter_shape(items: int, fpp: float) -> tuple[int, int]:
     return bits, hashes
 
 
-def bit_positions(path: Column, bits: int, hashes: int) -> Column:
-    """The ``hashes`` bit positions of a path in a filter of ``bits`` bits."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(hashes - 1)),
-        lambda i: F.pmod(F.xxhash64(i, path), F.lit(bits)),
+def path_bits(path: Column, hashes: int) -> list[Column]:
+    """The words of a path's block with the path's own bits set."""
+    places = F.transform(
+        F.sequence(F.lit(1), F.lit(hashes)), lambda i: F.pmod(F.xxhash64(i, path), F.lit(64 * WORDS)).cast("int")
     )
 
+    def word(w: int) -> Column:
+        return F.aggregate(places, F.lit(0).cast("long"), lambda bits, p: F.when(
+            F.shiftright(p, 6) == w, bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), p.bitwiseAND(F.lit(63))))
+        ).otherwise(bits))
 
-def build_filter(paths: DataFrame, bits: int, hashes: int) -> np.ndarray:
-    """The filter's words as a uint64 array; at most ``bits / 64`` words reach the driver."""
-    words = (
-        paths.select(F.explode(bit_positions(F.col("path"), bits, hashes)).alias("pos"))
-        .groupBy(F.shiftright("pos", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(pos & 63 as int))")).alias("bits"))
-    )
-    table = np.zeros(bits // 64, dtype=np.uint64)
-    for row in words.toLocalIterator():
-        table[row["word"]] = np.uint64(row["bits"] & 0xFFFFFFFFFFFFFFFF)
-    return table
-
-
-def might_contain(positions: Column, table_var) -> Column:
-    """True when every position's bit is set in the broadcast filter."""
-
-    @F.arrow_udf(T.BooleanType())
-    def test(pos: pa.Array) -> pa.Array:
-        table = table_var.value
-        flat = pos.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        offsets = pos.offsets.to_numpy()
-        hit = ((table[flat >> 6] >> (flat & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
-        counts = np.diff(offsets)
-        misses = np.add.reduceat(~hit, offsets[:-1]) if len(flat) else np.zeros(len(pos), int)
-        return pa.array((misses == 0) & (counts > 0))
-
-    return test(positions)
+    return [word(w).alias(f"w{w}") for w in range(WORDS)]
 
 
 def bloom_skip_processed(listing: DataFrame, ledger: DataFrame, fpp: float = 0.001) -> DataFrame:
     """Listed class paths that the ledger's Bloom filter says are not recorded."""
     recorded = ledger.select("path").distinct()
-    count = recorded.count()
-    if count == 0:
-        return list_class_objects(listing)
-    bits, hashes = filter_shape(count, fpp)
-    if bits // 8 > MAX_FILTER_BYTES:
-        return new_paths(listing, ledger)
-    spark = listing.sparkSession
-    table = spark.sparkContext.broadcast(build_filter(recorded, bits, hashes))
-    candidates = list_class_objects(listing)
-    seen = might_contain(bit_positions(F.col("path"), bits, hashes), table)
-    return candidates.where(~seen)
+    bits, hashes = filter_shape(recorded.count(), fpp)
+    blocks = math.ceil(bits * SPARE / (64 * WORDS))
+    block = F.pmod(F.xxhash64("path"), F.lit(blocks)).alias("block")
+    names = [f"w{w}" for w in range(WORDS)]
+    table = recorded.select(block, *path_bits(F.col("path"), hashes)).groupBy("block").agg(
+        *[F.bit_or(n).alias(f"held_{n}") for n in names]
+    )
+    asked = list_class_objects(listing).select("path", "label", block, *path_bits(F.col("path"), hashes))
+    held = F.lit(True)
+    for n in names:
+        held &= F.col(n).bitwiseAND(F.coalesce(f"held_{n}", F.lit(0))) == F.col(n)
+    return asked.join(table, "block", "left").where(~held).select("path", "label")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from exemeta import jobs
 from exemeta.operators import selection
-from exemeta.operators.membership import filter_shape
+from exemeta.operators.membership import bloom_skip_processed, filter_shape
 from exemeta.sources.tables import Collection
 from tests import brute
 
@@ -89,3 +89,20 @@ def test_larger_samples_extend_smaller_ones(spark):
     ledger = spark.createDataFrame([], "path string")
     small, large = ({r["path"] for r in selection.sample_unprocessed(listing, ledger, k, seed=3).collect()} for k in (1000, 1001))
     assert len(small) == 1000 and len(large) == 1001 and small < large
+
+
+def test_membership_filter_of_many_paths_rarely_errs(spark):
+    """Whether the filter is broadcast or joined by block, recorded paths never pass and few others are lost."""
+    listing = spark.range(40_000).select(F.concat(F.lit("1/"), "id").alias("path"))
+    ledger = listing.where("hash(path) % 2 = 0")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (before, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            left = bloom_skip_processed(listing, ledger)
+            new = listing.count() - ledger.count()
+            assert left.join(ledger, "path", "left_semi").count() == 0
+            assert new * 0.995 < left.count() <= new
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert bloom_skip_processed(listing, ledger.limit(0)).count() == 40_000
