@@ -15,12 +15,11 @@ text, so it doesn't depend on which texts share a batch.
 from __future__ import annotations
 
 import heapq
-import re
-from collections import defaultdict
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 import xxhash
@@ -30,7 +29,8 @@ from pyspark.sql import functions as F
 from exemeta.llm.common import documents, ship
 from exemeta.llm.tokens import in_parts, tokenizer_path
 
-_WORDS = re.compile("▁+[^▁\n]*|[^▁\n]+|\n")
+#: The mark for a space in normalised text, and a byte that no text holds.
+SPACE, CUT = "▁".encode(), b"\xff"
 
 #: Edges of a node share this many steps by their probabilities; whole numbers keep draws exact.
 STEPS = 1 << 30
@@ -44,7 +44,6 @@ SPELLED = float(np.log(1e-9))
 #: Bytes of text whose lattices are built together, a bound on memory.
 PART = 2 << 20
 
-
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,44 +76,60 @@ class Vocabulary:
         for piece in pieces:
             for n in range(1, len(piece) + 1):
                 states.setdefault(piece[:n], len(states))
-        steps = sorted((states[p[:-1]] << 21 | ord(p[-1]), number) for p, number in states.items() if p)
-        self.steps, self.states = np.array(steps).T.copy()
+        # The pieces' characters are numbered from 1, so that a state and a character fit into 32 bits.
+        characters = sorted({ord(p[-1]) for p in states if p})
+        self.numbers = np.zeros(0x110000, np.int32)
+        self.numbers[characters] = np.arange(1, len(characters) + 1)
+        self.width = len(characters) + 1
+        steps = sorted((states[p[:-1]] * self.width + int(self.numbers[ord(p[-1])]), number) for p, number in states.items() if p)
+        kind = np.int32 if len(states) * self.width < 1 << 31 else np.int64
+        self.steps, self.states = np.array(steps).T.astype(kind)
         self.piece, self.log = np.full(len(states), -1, np.int32), np.zeros(len(states))
         self.piece[[states[p] for p in pieces]] = list(pieces.values())
         self.log[[states[p] for p in pieces]] = logs - np.logaddexp.reduce(logs)
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.written = [self.model.id_to_piece(i).encode() for i in ids]
+        written = [self.model.id_to_piece(i).encode() for i in ids]
         for byte, i in enumerate(self.bytes):
-            self.written[i] = bytes([byte])
+            written[i] = bytes([byte])
+        self.written = pa.array(written, pa.large_binary())
 
-    def spelled(self, ids: np.ndarray) -> str:
-        """The normalised text that piece ids spell, with its marks for spaces."""
-        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def spelled(self, ids: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+        """The normalised texts, with their marks for spaces, that piece ids spell between each two cuts."""
+        _, offsets, data = self.written.take(pa.array(ids)).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[cuts].tolist() if len(ids) else [0] * len(cuts)
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
     def edges(self, text: np.ndarray, ends: np.ndarray):
-        """(place, size, piece, log probability) of all pieces at all places, in this order.
+        """(size, piece, log probability) of all pieces at all places, in this order, and how many each place has.
 
         ``ends`` tells where each place's word ends. A character without a piece gets a negative one.
         """
-        found = []
-        at, state, size = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        text_numbers = self.numbers[text]
+        found, counts = [], np.zeros(len(text), np.int32)
+        at, state, size = np.arange(len(text)), np.zeros(len(text), self.steps.dtype), 0
         while len(at):
-            step = state << 21 | text[at + size]
+            step = state * self.width + text_numbers[at + size]
             next_step = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
-            known = self.steps[next_step] == step
-            if size == 0:
-                bare = np.ones(len(text), bool)
-                bare[known] = self.piece[self.states[next_step[known]]] < 0
-                bare = np.flatnonzero(bare)
-                found.append((bare, np.ones(len(bare), np.int64), -2 - text[bare], np.full(len(bare), SPELLED)))
+            known = np.flatnonzero(self.steps[next_step] == step)
             at, state, size = at[known], self.states[next_step[known]], size + 1
-            whole = self.piece[state] >= 0
-            found.append((at[whole], np.full(whole.sum(), size), self.piece[state[whole]], self.log[state[whole]]))
-            more = at + size < ends[at]
+            whole = np.flatnonzero(self.piece[state] >= 0)
+            places, pieces = at[whole], state[whole]
+            found.append((places, counts[places], size, self.piece[pieces], self.log[pieces]))
+            counts[places] += 1
+            if size == 1:
+                bare = np.flatnonzero(counts == 0)
+                found.append((bare, 0, 1, -2 - text[bare], SPELLED))
+                counts[bare] = 1
+            more = np.flatnonzero(at + size < ends[at])
             at, state = at[more], state[more]
-        place, size, piece, log = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((size, place))
-        return place[order], size[order], piece[order], log[order]
+        # A piece's place in the result follows from how many come before it, without sorting.
+        starts = np.cumsum(counts) - counts
+        sizes, ids, logs = np.empty(counts.sum(), np.int32), np.empty(counts.sum(), np.int32), np.empty(counts.sum())
+        for places, earlier, size, piece, log in found:
+            where = starts[places] + earlier
+            sizes[where], ids[where], logs[where] = size, piece, log
+        return sizes, ids, logs, counts
 
 
 class Lattices:
@@ -124,18 +139,22 @@ class Lattices:
     ``(n + 1) * STEPS``, and the ``first`` that ends beyond a random number is the one drawn.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: list[str]):
-        self.bytes = vocabulary.bytes
-        sizes = np.array([len(w) for w in words], np.int64)
+    def __init__(self, vocabulary: Vocabulary, words: list[str] | pa.Array):
+        self.bytes = np.array(vocabulary.bytes)
+        words = words if isinstance(words, pa.Array) else pa.array(words, pa.large_string())
+        sizes = pc.utf8_length(words).to_numpy()
         stops = np.cumsum(sizes)
         self.words = stops - sizes + 1
         ends = np.repeat(stops, sizes)
-        text = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
-        place, size, piece, log = vocabulary.edges(text, ends)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("", words.type))[0].as_py()
+        text = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
+        size, piece, log, counts = vocabulary.edges(text, ends)
+        place = np.repeat(np.arange(len(text)), counts)
         after = np.where(place + size < ends[place], place + size + 1, 0)
 
         # Log mass of all ways from a node to its word's end: last characters first.
         left = ends[place] - place
+        left = left.astype(np.min_scalar_type(left.max(initial=0)))
         order = np.argsort(left, kind="stable")
         bounds = np.flatnonzero(np.diff(left[order], prepend=0, append=0))
         mass = np.zeros(len(text) + 1)
@@ -147,8 +166,7 @@ class Lattices:
 
         # Within a node, each edge adds its share to those before it. The last one ends at a whole.
         total = np.exp(log + mass[after] - mass[place + 1])
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        counts = np.diff(first, append=len(place))
+        first = np.cumsum(counts) - counts
         for n in range(1, int(counts.max(initial=0))):
             edges = first[counts > n] + n
             total[edges] += total[edges - 1]
@@ -161,7 +179,7 @@ class Lattices:
 
     def draw(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from each node to the end of its word, by its key: edges in order, and whose they are."""
-        edges, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        found, sizes = [], np.zeros(len(nodes), np.int64)
         owner = np.flatnonzero(nodes)
         at, step = nodes[owner], 0
         while len(at):
@@ -172,14 +190,15 @@ class Lattices:
             while len(past):
                 edge[past] += 1
                 past = past[self.reach[edge[past]] <= number[past]]
-            edges.append(edge)
-            owners.append(owner)
+            found.append((owner, edge))
+            sizes[owner] += 1
             at, step = self.next[edge], step + 1
             more = np.flatnonzero(at)
             owner, at = owner[more], at[more]
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate(edges)[order], owner[order]
+        edges, starts = np.empty(sizes.sum(), np.int64), np.cumsum(sizes) - sizes
+        for step, (owner, edge) in enumerate(found):
+            edges[starts[owner] + step] = edge
+        return edges, np.repeat(np.arange(len(nodes)), sizes)
 
     def rivals(self, edge: int) -> np.ndarray:
         """All edges of the node that an edge leaves."""
@@ -192,16 +211,14 @@ class Lattices:
 
     def ids(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces' ids, with byte pieces for characters outside the vocabulary, and how many each edge has."""
-        found, sizes = self.piece[edges], np.ones(len(edges), np.int64)
-        odd = np.flatnonzero(found < 0)
-        if not len(odd):
-            return found, sizes
-        spelled = [[self.bytes[b] for b in chr(-2 - p).encode()] for p in found[odd].tolist()]
-        sizes[odd] = [len(s) for s in spelled]
+        found = self.piece[edges]
+        odd = found < 0
+        characters = -2 - found[odd]
+        sizes = np.ones(len(edges), np.int64)
+        sizes[odd] += (characters >= 0x80).astype(int) + (characters >= 0x800) + (characters >= 0x10000)
+        spelled = characters.astype("<u4").tobytes().decode("utf-32-le").encode()
         out = np.repeat(found, sizes)
-        starts = np.cumsum(sizes) - sizes
-        for i, s in zip(starts[odd].tolist(), spelled, strict=True):
-            out[i:i + len(s)] = s
+        out[np.repeat(odd, sizes)] = self.bytes[np.frombuffer(spelled, np.uint8)]
         return out, sizes
 
 
@@ -251,7 +268,8 @@ def sample_segmentations(lattices: Lattices, texts: list[np.ndarray], samples: i
                 start, _ = path.bounds(i)
                 edge, word = path.edges[start + leave], int(path.words[start + leave])
                 options = lattices.rivals(edge)
-                options = options[~np.isin(options, barred)]
+                for other in barred:
+                    options = options[options != other]
                 reach = np.cumsum(lattices.shares(options))
                 chosen = options[min(int(np.searchsorted(reach, key / 2 ** 64 * reach[-1], "right")), len(options) - 1)]
                 kept.append((path.edges[start:start + leave], path.words[start:start + leave], chosen, word))
@@ -317,27 +335,47 @@ def _log_inclusion(x: float) -> float:
     return x if x < -30 else 0.0 if x > 5 else float(np.log(-np.expm1(-np.exp(x))))
 
 
+def _words(texts: list[bytes]) -> tuple[list[np.ndarray], pa.Array]:
+    """Numbers of each text's words, and the distinct words.
+
+    A word starts at the first of the spaces before it, and a line feed is a word of its own.
+    """
+    marked = [t.replace(SPACE, CUT + SPACE).replace(SPACE + CUT, SPACE).replace(b"\n", CUT + b"\n" + CUT) for t in texts]
+    split = pc.split_pattern(pa.array(marked, pa.large_binary()), CUT)
+    filled = pc.greater(pc.binary_length(split.flatten()), 0)
+    words = split.flatten().filter(filled).dictionary_encode()
+    before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
+    ends = before[np.cumsum(pc.list_value_length(split).to_numpy())]
+    return np.split(words.indices.to_numpy(), ends[:-1]), words.dictionary.cast(pa.large_string())
+
+
+_SAMPLE = pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64()), ("restored", pa.bool_())])
+
+
+def _sampled_part(vocabulary: Vocabulary, part: pa.RecordBatch, samples: int, seed: int) -> pa.RecordBatch:
+    plain = [vocabulary.model.normalize(t or "").encode() for t in part.column(1).to_pylist()]
+    texts, words = _words(plain)
+    lattices = Lattices(vocabulary, words)
+    keys = np.array([xxhash.xxh64_intdigest(str(key), seed) for key in part.column(0).to_pylist()], np.uint64)
+    found = sample_segmentations(lattices, [lattices.words[numbers] for numbers in texts], samples, keys)
+    every = [s for some in found for s in some]
+    pieces = np.concatenate([*(s[0] for s in every), np.zeros(0, np.int32)]).astype(np.int32)
+    cuts = np.cumsum([0, *(len(s[0]) for s in every)])
+    whole = [text for text, some in zip(plain, found, strict=True) for _ in some]
+    restored = [a == b for a, b in zip(vocabulary.spelled(pieces, cuts), whole, strict=True)]
+    rows = pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(cuts.astype(np.int32), pieces), pa.array([s[1] for s in every], pa.float64()),
+         pa.array([s[2] for s in every], pa.float64()), pa.array(restored, pa.bool_())],
+        fields=list(_SAMPLE))
+    return pa.RecordBatch.from_arrays(
+        [part.column(0), pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), rows)], ["id", "samples"])
+
+
 def _sampled(batches, samples: int, seed: int, path: str | None):
     vocabulary = _vocabulary(path)
-    item = pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64()), ("restored", pa.bool_())])
-    for batch in in_parts(batches, PART):
-        numbers: defaultdict[str, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        plain = [vocabulary.model.normalize(t.as_py() or "") for t in batch.column(1)]
-        texts = [np.array([numbers[w] for w in _WORDS.findall(text)], np.int64) for text in plain]
-        lattices = Lattices(vocabulary, list(numbers))
-        keys = np.array([xxhash.xxh64_intdigest(str(key), seed) for key in batch.column(0).to_pylist()], np.uint64)
-        found = sample_segmentations(lattices, [lattices.words[words] for words in texts], samples, keys)
-        every = [s for some in found for s in some]
-        pieces = np.concatenate([*(s[0] for s in every), np.zeros(0, np.int32)]).astype(np.int32)
-        whole = [text for text, some in zip(plain, found, strict=True) for _ in some]
-        restored = [vocabulary.spelled(ids) == text for (ids, _, _), text in zip(every, whole, strict=True)]
-        rows = pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(np.cumsum([0, *(len(s[0]) for s in every)]).astype(np.int32), pieces),
-             pa.array([s[1] for s in every], pa.float64()), pa.array([s[2] for s in every], pa.float64()), pa.array(restored, pa.bool_())],
-            fields=list(item))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), rows)], ["id", "samples"])
+    for part in in_parts(batches, PART):
+        # A call of its own drops a part's lattices before the next ones are built.
+        yield _sampled_part(vocabulary, part, samples, seed)
 
 
 def encode_samples(docs: DataFrame, samples: int = 2, seed: int = 1, model: str | None = None,
