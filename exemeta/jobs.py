@@ -8,10 +8,12 @@ as well (see :mod:`exemeta.plans`), so a run never writes next to its inputs by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exemeta.operators import analysis, collection, dataset, images, learning, ledger_checks, manifests
 from exemeta.operators import selection
 from exemeta.session import new_work_dir, tune
+from exemeta.sources import packed
 from exemeta.sources.tables import Collection
 from exemeta.streaming import events, jobs as streams
 
@@ -352,6 +354,19 @@ def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.build_training_set(_c(spark, folder).store(), new_work_dir(spark, "training-set"))
 
 
+def pack_store_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the store in key order under the working folder and return the copy's index.
+
+    The outermost objects are looked up in the copy first, so that an unreadable one is never handed on.
+    """
+    place = new_work_dir(spark, "packed-store")
+    index = packed.pack_store(_c(spark, folder).store(), place)
+    ends = [path for path in index.agg(F.min("first_path"), F.max("last_path")).first() if path is not None]
+    if packed.find_packed(spark, place, ends).select("path").distinct().count() != len(set(ends)):
+        raise RuntimeError(f"the packed store at {place} does not return its own objects")
+    return index
+
+
 def malicious_only_strings(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.malicious_only_strings(_c(spark, folder).store())
 
