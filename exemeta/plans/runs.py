@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exemeta import schema as S
+from exemeta.functions.paths import class_label
 from exemeta.operators.analysis import analyze_paths
-from exemeta.operators.selection import select_balanced
-from exemeta.plans.ingest import ingest_manifest, ingest_next_batch, store_analyzed
+from exemeta.operators.manifests import manifest_paths
+from exemeta.operators.selection import new_paths, quota, rank_per_label, select_balanced
+from exemeta.plans.ingest import store_analyzed
+from exemeta.session import new_work_dir, pin
 from exemeta.sources.ledger import ParquetLedger
 from exemeta.sources.tables import path_exists
 
+# Ranks counted together when a replayed run looks for the end of its quota.
+RANK_BLOCK = 4096
+
 
 class RunStopped(RuntimeError):
     """Raised when a run stops after its allowed number of chunks, with work left."""
@@ -91,6 +97,65 @@ class ResumableIngest:
         return self.ledger.read().join(chosen, "path", "left_semi").select(*S.LEDGER_COLUMNS)
 
 
+def _run_candidates(
+    requests: DataFrame, manifests: DataFrame, listing: DataFrame, store: DataFrame, ledger: ParquetLedger
+) -> tuple[DataFrame, DataFrame]:
+    """Every path that some request can take, analyzed once, with the id under which it would be stored.
+
+    The first table has a row per path; ``rank`` is its place among the unrecorded listed paths of its class, and
+    ``named_at`` the position of the first request for a manifest with it. The second has those of each manifest.
+    """
+    recorded = ledger.read()
+    asked = requests.where("mode = 'manifest'").groupBy("manifest_id").agg(F.min("position").alias("position"))
+    lines = manifest_paths(manifests).join(asked, "manifest_id").join(recorded.select("path"), "path", "left_anti")
+    lines = pin(lines.select("manifest_id", "path", "position"))
+    named = pin(lines.groupBy("path").agg(F.min("position").alias("named_at")))
+    # Manifests record some paths first, so that later runs reach further down the listing.
+    quotas = requests.where("mode = 'count' AND n > 1").agg(F.sum(F.expr("n div 2"))).first()[0] or 0
+    reach = quotas + named.count() if quotas else 0
+    ranked = rank_per_label(new_paths(listing, recorded), reach).select("path", "rank")
+    work = pin(ranked.join(named, "path", "full").withColumn("label", class_label("path")))
+    analyzed = analyze_paths(work.select("path", "label"), store, work.count(), class_only=False)
+    numbered = pin(work.join(analyzed.drop("label"), "path").repartitionByRange("label", "rank").select(
+        (F.lit(ledger.max_id() + 1) + F.monotonically_increasing_id()).alias("id"), *S.ANALYZED_COLUMNS, "rank", "named_at",
+        (F.col("status") != S.NOT_FOUND).alias("found")))
+    spark, place = ledger.spark, new_work_dir(ledger.spark, "run-candidates")
+    numbered.write.parquet(f"{place}/paths")
+    numbered.join(lines.select("manifest_id", "path"), "path").repartitionByRange("manifest_id").sortWithinPartitions(
+        "manifest_id").write.parquet(f"{place}/manifests")
+    return spark.read.parquet(f"{place}/paths"), spark.read.parquet(f"{place}/manifests")
+
+
+def _last_ranks(free: DataFrame, q: int) -> tuple[dict[int, int], int, int]:
+    """Per label the rank of the ``q``-th row of ``free``, or of its last one; how many of these rows are found, and not.
+
+    Ranks are counted in blocks first, and only the block that holds the ``q``-th row is looked at.
+    """
+    block = F.floor(F.col("rank") / RANK_BLOCK)
+    counts = free.groupBy("label", block.alias("block")).agg(F.count("*").alias("rows"), F.count_if("found").alias("found"))
+    last, taken, found, cut = {}, {}, 0, {}
+    for row in sorted(counts.collect(), key=lambda r: (r["label"], r["block"])):
+        label, before = row["label"], taken.get(row["label"], 0)
+        if label in cut or before == q:
+            continue
+        if before + row["rows"] > q:
+            cut[label] = row["block"]
+            continue
+        taken[label] = before + row["rows"]
+        found += row["found"]
+        last[label] = (row["block"] + 1) * RANK_BLOCK - 1
+    if cut:
+        inside = F.lit(False)
+        for label, at in cut.items():
+            inside |= (F.col("label") == label) & F.col("rank").between(at * RANK_BLOCK, (at + 1) * RANK_BLOCK - 1)
+        for row in sorted(free.where(inside).select("label", "rank", "found").collect()):
+            if taken.get(row["label"], 0) < q:
+                taken[row["label"]] = taken.get(row["label"], 0) + 1
+                found += row["found"]
+                last[row["label"]] = row["rank"]
+    return last, found, sum(taken.values()) - found
+
+
 def replay_ingest_runs(
     runs: DataFrame,
     manifests: DataFrame,
@@ -100,26 +165,40 @@ def replay_ingest_runs(
 ) -> DataFrame:
     """Apply every requested run in order of ``requested_at`` then ``run_id``.
 
-    Each run sees the ledger left by the ones before. Count runs behave as
-    :func:`ingest_next_batch` (a null or negative ``n`` stores nothing), manifest runs as
-    :func:`ingest_manifest`. Returns one row per run: rows appended and ``not_found`` rejects.
-    Requests are streamed from the table one at a time; each run is its own set of Spark jobs.
+    Each run sees the ledger left by the ones before. Count runs take what
+    :func:`ingest_next_batch` would (a null or negative ``n`` stores nothing), manifest runs what
+    :func:`ingest_manifest` would. Returns one row per run: rows appended and ``not_found`` rejects.
+
+    All paths that the requests can reach are analyzed once, before the first run. A run then only picks its
+    rows and appends them. A count run takes all found paths up to some rank, so the last rank per class and the
+    manifests applied tell which paths are recorded.
     """
     spark = runs.sparkSession
-    requests = runs.select("run_id", "mode", "n", "manifest_id").orderBy("requested_at", "run_id")
+    order = F.row_number().over(Window.orderBy("requested_at", "run_id"))
+    requests = pin(runs.select("run_id", "mode", "n", "manifest_id", order.alias("position")))
+    paths, named = _run_candidates(requests, manifests, listing, store, ledger)
+    reached: dict[int, int] = {}
     report = []
-    for req in requests.toLocalIterator():
+    for req in requests.orderBy("position").toLocalIterator():
         appended = rejected = 0
-        result = None
-        if req["mode"] == "count" and req["n"] is not None and req["n"] >= 0:
-            result = ingest_next_batch(listing, store, ledger, int(req["n"]))
+        behind = F.col("rank").isNull()
+        for label in (0, 1):
+            behind |= (F.col("label") == label) & (F.col("rank") > reached.get(label, 0))
+        unnamed = F.col("named_at").isNull() | (F.col("named_at") >= req["position"])
+        free = ~F.col("found") | (behind & unnamed)
+        taken = None
+        if req["mode"] == "count" and req["n"] is not None and req["n"] > 1:
+            listed = paths.where(F.col("rank").isNotNull() & free)
+            last, appended, rejected = _last_ranks(listed, quota(int(req["n"])))
+            upto = F.lit(False)
+            for label, rank in last.items():
+                upto |= (F.col("label") == label) & (F.col("rank") <= rank)
+                reached[label] = max(reached.get(label, 0), rank)
+            taken = listed.where(upto)
         elif req["mode"] == "manifest" and req["manifest_id"] is not None:
-            result = ingest_manifest(manifests, store, ledger, int(req["manifest_id"]))
-        if result is not None:
-            counts = result.rows.agg(
-                F.count_if(~F.col("status").isin(*S.NOT_STORED)).alias("appended"),
-                F.count_if(F.col("status").isin(*S.NOT_STORED)).alias("rejected"),
-            ).first()
-            appended, rejected = int(counts["appended"]), int(counts["rejected"])
+            taken = named.where((F.col("manifest_id") == req["manifest_id"]) & free)
+            appended, rejected = taken.agg(F.count_if("found"), F.count_if(~F.col("found"))).first()
+        if appended:
+            ledger.append(taken.where("found"))
         report.append((int(req["run_id"]), appended, rejected))
     return spark.createDataFrame(report, "run_id bigint, appended bigint, rejected bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -207,6 +208,41 @@ def test_replay_applies_runs_in_order(spark, tables, scale):
     assert sorted(tuple(r) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("block", [2, 7, 4096])
+def test_replay_of_many_runs_needs_few_jobs(spark, monkeypatch, block):
+    """Made-up requests over a made-up listing in which every fifth object is gone."""
+    monkeypatch.setattr(runs, "RANK_BLOCK", block)
+    keys = [f"{i % 2}/f{i:03d}" for i in range(80)]
+    store = {k for i, k in enumerate(keys) if i % 5} | {"x/1"}
+    lists = {1: [keys[3], keys[40], "x/1", "x/2"], 2: [keys[40], keys[41], keys[5], "x/1"]}
+    asked = [("count", 6, None), ("manifest", None, 2), ("count", 12, None), ("count", 1, None), ("manifest", None, 1), ("count", -4, None),
+             ("manifest", None, 2), ("manifest", None, 9), ("count", 30, None), ("count", None, None), ("count", 90, None), ("count", 8, None)]
+    recorded, want = {keys[2]}, []
+    for i, (mode, n, m) in enumerate(asked):
+        fresh = [k for k in sorted(keys) if k not in recorded]
+        q = max(n or 0, 0) // 2
+        taken = [k for k in lists.get(m, []) if k not in recorded] if m else [
+            k for c in "01" for k in [f for f in fresh if f[0] == c][:q]]
+        recorded |= store & set(taken)
+        want.append((i, len(store & set(taken)), len(set(taken) - store)))
+    when = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(i, when, *a) for i, a in enumerate(asked)], S.RUNS_SCHEMA)
+    manifests = spark.createDataFrame([(m, i, p) for m, ps in lists.items() for i, p in enumerate(ps)], "manifest_id int, line_no int, line string")
+    objects = spark.createDataFrame([(k, b"text", when) for k in sorted(store)], S.STORE_SCHEMA)
+    ledger = ledger_from_table(spark, new_work_dir(spark, "ledger"), spark.createDataFrame([(7, keys[2], 4, None, None, None, None)], S.LEDGER_SCHEMA))
+    spark.sparkContext.setJobGroup(f"replay-{block}", "")
+    try:
+        got = runs.replay_ingest_runs(requests, manifests, spark.createDataFrame([(k,) for k in keys], "path string"), objects, ledger).collect()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay-{block}"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [tuple(r) for r in got] == want
+    rows = ledger.read().collect()
+    assert sorted(r["path"] for r in rows) == sorted(recorded)
+    assert len({r["id"] for r in rows}) == len(rows)
+    assert jobs < 45 + 6 * len(asked)
+
+
 def test_jdbc_sink_batches_and_keeps_committed_partitions(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     jdbc.create_ledger_table(spark, url, "ledger")
