@@ -7,6 +7,9 @@ from collections import Counter
 import pytest
 
 from exemeta import jobs
+from exemeta.operators import learning
+from exemeta.session import pin
+from exemeta.sources.tables import Collection
 from tests import brute
 
 
@@ -42,6 +45,12 @@ def test_unclassed_scores_depend_on_content_only(spark, tables):
     assert all(len(v) == 1 for v in by_content.values())
 
 
+def test_trees_are_trained_on_differing_features_only(spark, tables):
+    c = Collection(spark, tables("sf0.001"))
+    model = learning.train_classifier(pin(learning.labelled_examples(c.listing(), c.store())))
+    assert len(learning.NUMERIC_FEATURES) < model.stages[-1].numFeatures < learning.HASH_FEATURES // 4
+
+
 def test_clusters_cover_images_with_imports(spark, tables):
     folder = tables("sf0.01")
     rows = jobs.cluster_import_profiles(spark, folder).collect()
