@@ -51,6 +51,16 @@ def test_trees_are_trained_on_differing_features_only(spark, tables):
     assert len(learning.NUMERIC_FEATURES) < model.stages[-1].numFeatures < learning.HASH_FEATURES // 4
 
 
+def test_training_tasks_read_a_bounded_share_of_the_rows(spark, tables, monkeypatch):
+    c = Collection(spark, tables("sf0.001"))
+    examples = pin(learning.labelled_examples(c.listing(), c.store()))
+    monkeypatch.setattr(learning, "TASK_BYTES", 500)
+    fit, parts = learning.GBTClassifier.fit, []
+    monkeypatch.setattr(learning.GBTClassifier, "fit", lambda trees, rows: parts.append(rows.rdd.getNumPartitions()) or fit(trees, rows))
+    learning.train_classifier(examples)
+    assert parts[0] >= examples.count() * 4 * len(learning.NUMERIC_FEATURES) / 500
+
+
 def test_clusters_cover_images_with_imports(spark, tables):
     folder = tables("sf0.01")
     rows = jobs.cluster_import_profiles(spark, folder).collect()
