@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from exemeta import jobs
 from exemeta.functions import pe as P
 from exemeta.functions.peformat import header_status
+from exemeta.operators import graph
 from exemeta.sources.tables import Collection
 from tests import brute
 from tests.conftest import as_multiset
@@ -160,7 +161,7 @@ def test_driver_and_type_rules_on_built_images(spark):
 
 
 def test_large_quota_ranks_match_small_quota_ranks(spark, tables):
-    from exemeta.operators import selection
+    from exemeta.operators import graph, selection
 
     listing = Collection(spark, tables("sf0.01")).listing()
     paths = selection.list_class_objects(listing)
@@ -244,3 +245,17 @@ def test_file_fingerprints(spark):
     assert got == {k: (md5(v).hexdigest(), sha256(v).hexdigest(),
                        md5(names[k].encode()).hexdigest() if k in names else None, variants.get(k))
                    for k, v in files.items()}
+
+
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_closure_searches_between_stored_libraries_only(spark, monkeypatch, broadcast):
+    """Made-up graph: 300 names import the start of a chain of libraries that ends in a cycle."""
+    monkeypatch.setattr(graph, "BROADCAST_PAIRS", broadcast)
+    monkeypatch.setattr(graph, "TASK_EDGES", 50)
+    rows, pin = [], graph.pin
+    monkeypatch.setattr(graph, "pin", lambda df: rows.append((pinned := pin(df)).count()) or pinned)
+    chain = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "c")]
+    edges = spark.createDataFrame([(f"n{i}", "a") for i in range(300)] + chain, "name string, library string")
+    got = {r["name"]: (r["reachable"], r["depth"]) for r in graph.dependency_closure(edges).collect()}
+    assert got == {f"n{i}": (4, 4) for i in range(300)} | {"a": (3, 3), "b": (2, 2), "c": (2, 2), "d": (2, 2)}
+    assert sum(rows) < 400
