@@ -4,7 +4,8 @@ A string of ``length`` bytes is removed wherever it also starts earlier. Suffix
 strings, but no single sort could hold the corpus. So every string is given an anchor that depends
 on its bytes alone: the place within it whose next 24 bytes hash lowest. Equal strings have equal
 anchors, so anchors seen once are dropped. Digests tell which of the others have equal text around
-them, and where that text differs, it is dealt out by anchor. Each task then builds Burrows-Wheeler
+them, and where that text differs, it is dealt out by anchor. Text around a very common anchor is first
+parted by a second, longer one. Each task then builds Burrows-Wheeler
 transforms of the pieces it got and expands common prefixes by increasing length up to ``length``,
 which groups the equal strings exactly.
 """
@@ -27,29 +28,29 @@ from exemeta.llm.tokens import in_parts
 #: Bytes hashed for an anchor.
 GRAM = 24
 
-#: Bytes in one transform, a bound on memory. Pieces with one anchor are never parted.
+#: Bytes in one transform, a bound on memory. More pieces than that with the same anchors are compared string by string.
 TRANSFORM = 1 << 20
 
-#: Kinds of pieces around an anchor from which its strings are dealt out one by one, by their own hash.
-CROWD = 10_000
+#: Runs gathered before they leave a task.
+MANY = 10_000
 
-#: Kinds of pieces whose strings one group of them gets; a piece has up to 77 strings.
-SHARE = 100
+#: Kinds of pieces around an anchor from which they are parted by a second anchor.
+CROWD = 1000
 
 
-def _hashes(raw: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` bytes from each position."""
+def _hashes(raw: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """Hash of the ``gram`` bytes from each position."""
     x = raw.astype(np.uint64)
     for k in (1, 2, 4):
         x = x[:-k] | (x[k:] << np.uint64(8 * k))
-    n = len(raw) - GRAM + 1
+    n = len(raw) - gram + 1
     h = x[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for k in (8, 16):
+    for k in sorted({*range(8, gram - 7, 8), gram - 8}):
         h = (h ^ (h >> np.uint64(29)) ^ x[k:k + n]) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(32))
 
 
-def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(raw: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts that share an anchor: the anchor's hash, the first start, their number.
 
     ``raw`` holds texts with a break after each. Strings across a break are left out. Of equal
@@ -61,9 +62,9 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     breaks = np.flatnonzero(raw == BREAK)
     for at in range(0, max(len(raw) - length + 1, 0), step):
         part = raw[at:at + step + length - 1]
-        h = _hashes(part)
+        h = _hashes(part, gram)
         low = (h & ~bits) | np.arange(len(h), dtype=np.uint64)
-        span, width = length - GRAM + 1, 1
+        span, width = length - gram + 1, 1
         while width * 2 <= span:
             low, width = np.minimum(low[:-width], low[width:]), width * 2
         if span > width:
@@ -116,29 +117,36 @@ def _zipped(batches):
 _unzip = zstandard.ZstdDecompressor().decompress
 
 
-def _cut_out(batches, length: int):
-    """Rows (anchor, salt, id, start, piece): the text around each anchor of a document's list."""
+def _parted(pieces: list[bytes], length: int, gram: int):
+    """Runs of strings in these pieces that share an anchor of ``gram`` bytes: the anchor, piece, start and number."""
+    begins = np.cumsum([0, *(len(p) + 1 for p in pieces)])
+    anchor, start, n = anchors(np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8), length, gram)
+    piece = np.searchsorted(begins, start, side="right") - 1
+    return anchor, piece, start - begins[piece], n
+
+
+def _cut_out(batches, length: int, crowd: int):
+    """Rows (anchor, second, id, start, piece): the text around each anchor of a document's list."""
     for batch in in_parts(batches):
         batch = batch.filter(batch.column(2).is_valid())
         lists = batch.column(2)
         found = lists.flatten()
         anchor, start, n, kinds = (found.field(c).to_numpy() for c in ("anchor", "start", "n", "kinds"))
         row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-        # Strings around a crowded anchor are dealt out one by one.
-        crowded = kinds >= CROWD
-        each = np.where(crowded, n, 1)
-        at = np.repeat(np.arange(len(n)), each)
-        start = start[at] + np.arange(len(at)) - np.repeat(np.cumsum(each) - each, each)
-        stop = start + np.where(crowded, 1, n)[at] + length - 1
-        row, texts = row[at], [_unzip(z.as_py()) for z in batch.column(1)]
-        pieces = [texts[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), stop.tolist(), strict=True)]
-        salt = np.zeros(len(at), np.int64)
-        for i in np.flatnonzero(crowded[at]).tolist():
-            salt[i] = xxhash.xxh3_64_intdigest(pieces[i]) % (int(kinds[at[i]]) // SHARE + 1)
+        texts = [_unzip(z.as_py()) for z in batch.column(1)]
+        spans = zip(row.tolist(), start.tolist(), (start + n + length - 1).tolist(), strict=True)
+        pieces = [texts[r][a:b] for r, a, b in spans]
+        few, crowded = np.flatnonzero(kinds < crowd), np.flatnonzero(kinds >= crowd)
+        # Few different strings share four fifths of their bytes.
+        second, piece, ahead, n = _parted([pieces[i] for i in crowded.tolist()], length, max(GRAM, length * 4 // 5))
+        at = np.concatenate([few, crowded[piece]])
+        spans = zip(crowded[piece].tolist(), ahead.tolist(), (ahead + n + length - 1).tolist(), strict=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[at]), pa.array(salt), batch.column(0).take(pa.array(row)),
-             pa.array(start.astype(np.int64)), pa.array(pieces, pa.binary())],
-            ["anchor", "salt", "id", "start", "piece"])
+            [pa.array(anchor[at]), pa.array(np.concatenate([np.zeros(len(few), np.int64), second])),
+             batch.column(0).take(pa.array(row[at])),
+             pa.array(start[at] + np.concatenate([np.zeros(len(few), np.int64), ahead])),
+             pa.array([*(pieces[i] for i in few.tolist()), *(pieces[i][a:b] for i, a, b in spans)], pa.binary())],
+            ["anchor", "second", "id", "start", "piece"])
 
 
 def _repeats(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, length: int):
@@ -166,34 +174,81 @@ def _repeats(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, length: i
     return ids[piece], starts[piece] + begin - begins[piece], n
 
 
-def _transformed(batches, length: int):
-    """Search the pieces, which arrive sorted by anchor and salt, a few megabytes at a time.
-
-    Equal strings share an anchor and their place beside it, so a piece alone with its anchor holds
-    nothing to find.
+def _add(group: dict[bytes, tuple[int, int]], piece: bytes, place: tuple[int, int], length: int):
+    """Keep the place where a piece occurs first, and return its other places as runs (id, start, n)."""
+    first = group.get(piece)
+    if first is None:
+        group[piece] = place
+        return []
+    group[piece] = min(first, place)
+    return [(*max(first, place), len(piece) - length + 1)]
+
+
+def _by_string(group: dict[bytes, tuple[int, int]], length: int):
+    """Runs (id, start, n) of strings that also start earlier in another of these pieces, one string each."""
+    pieces = [*group]
+    own, piece, start, _ = _parted(pieces, length, length)
+    order = np.argsort(own)
+    same = np.diff(own[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)]
+    strings: dict[bytes, tuple[int, int]] = {}
+    last = None
+    for h, p, a in zip(own[order].tolist(), piece[order].tolist(), start[order].tolist(), strict=True):
+        if h != last:
+            strings, last = {}, h
+        doc, begin = group[pieces[p]]
+        yield from _add(strings, pieces[p][a:a + length], (doc, begin + a), length)
+
+
+def _transformed(batches, length: int, most: int):
+    """Search the pieces, which arrive sorted by their anchors, about ``most`` bytes at a time.
+
+    Equal strings share their anchors and their place beside them, so a piece alone with its anchors
+    holds nothing to find.
     """
-    held: list[tuple[bytes, int, int]] = []
-    group: list[tuple[bytes, int, int]] = []
+    held: list[tuple[bytes, tuple[int, int]]] = []
+    group: dict[bytes, tuple[int, int]] = {}
+    again: list[tuple[int, int, int]] = []
     size, key = 0, None
 
-    def search():
-        found = _repeats([h[0] for h in held], np.array([h[1] for h in held]), np.array([h[2] for h in held]), length)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["id", "start", "n"])
+    def rows(columns):
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["id", "start", "n"])
+
+    def search(pieces):
+        ids, starts = (np.array([place[i] for _, place in pieces]) for i in (0, 1))
+        return rows(_repeats([piece for piece, _ in pieces], ids, starts, length))
+
+    def finished():
+        """Search what is held once it suffices, and a large group by itself."""
+        nonlocal held, size
+        more = sum(map(len, group)) + len(group)
+        if more > most:
+            for run in _by_string(group, length):
+                again.append(run)
+                if len(again) >= MANY:
+                    yield rows(zip(*again, strict=True))
+                    again.clear()
+        elif len(group) > 1:
+            held += group.items()
+            size += more
+        if size >= most:
+            yield search(held)
+            held, size = [], 0
+
     for batch in batches:
-        for anchor, salt, doc, start, piece in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-            if (anchor, salt) != key:
-                if len(group) > 1:
-                    held += group
-                    size += sum(len(g[0]) + 1 for g in group)
-                    if size >= TRANSFORM:
-                        yield search()
-                        held, size = [], 0
-                group, key = [], (anchor, salt)
-            group.append((piece, doc, start))
-    if len(group) > 1:
-        held += group
+        for anchor, second, doc, start, piece in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+            if (anchor, second) != key:
+                yield from finished()
+                group, key = {}, (anchor, second)
+            again += _add(group, piece, (doc, start), length)
+            if len(again) >= MANY:
+                yield rows(zip(*again, strict=True))
+                again.clear()
+    yield from finished()
     if held:
-        yield search()
+        yield search(held)
+    if again:
+        yield rows(zip(*again, strict=True))
 
 
 def _repeated_passages(rows: DataFrame, zipped: DataFrame, length: int) -> DataFrame:
@@ -223,9 +278,9 @@ def _repeated_passages(rows: DataFrame, zipped: DataFrame, length: int) -> DataF
         F.collect_list(F.struct("anchor", "first.start", "first.n", "kinds")).alias("found"))
     # All columns and rows go through this join, so that the caller's join reuses its shuffle.
     inside = zipped.join(wanted, "id", "left").select("id", "zipped", "found", "row").mapInArrow(
-        partial(_cut_out, length=length), "anchor long, salt long, id long, start long, piece binary").repartition(
-        "anchor", "salt").sortWithinPartitions("anchor", "salt").mapInArrow(
-        partial(_transformed, length=length), "id long, start long, n long")
+        partial(_cut_out, length=length, crowd=CROWD), "anchor long, second long, id long, start long, piece binary").repartition(
+        "anchor", "second").sortWithinPartitions("anchor", "second").mapInArrow(
+        partial(_transformed, length=length, most=TRANSFORM), "id long, start long, n long")
     return inside.unionByName(later.select("id", F.col("start").cast("long"), F.col("n").cast("long")))
 
 

@@ -172,6 +172,27 @@ def test_repeated_passages(docs, monkeypatch, crowd):
     assert texts == {i: None if t is None else expected[i][3].decode("utf-8", "ignore") for i, t in enumerate(TEXTS)}
 
 
+def test_repeated_passages_of_groups_too_large_for_a_transform(docs, monkeypatch):
+    monkeypatch.setattr(passages, "TRANSFORM", 150)
+    test_repeated_passages(docs, monkeypatch, 3)
+
+
+def test_text_around_a_common_line_is_cut_into_few_pieces():
+    """The line and the random letters around it are made up for the test."""
+    rng = np.random.default_rng(0)
+    letters = [rng.integers(97, 123, 400).astype(np.uint8).tobytes().decode() for _ in range(50)]
+    texts = pa.record_batch({"id": range(50), "text": [t[:200] + PASSAGE[:75] + t[200:] for t in letters]})
+    anchored = pa.Table.from_batches(passages._anchored([texts], 100)).to_pylist()
+    times = Counter(r["anchor"] for r in anchored)
+    common = [r | {"kinds": 50} for r in anchored if times[r["anchor"]] == 50]
+    lists = [[{k: r[k] for k in ("anchor", "start", "n", "kinds")} for r in common if r["id"] == i] for i in range(50)]
+    zipped = next(passages._zipped([texts])).append_column("found", pa.array(lists))
+    pieces = pa.Table.from_batches(passages._cut_out([zipped], length=100, crowd=50))
+    strings = sum(r["n"] for r in common)
+    assert sum(len(p) - 99 for p in pieces["piece"].to_pylist()) == strings
+    assert len(pieces) < strings / 4
+
+
 def test_uncut_texts_keep_their_replacement_characters(spark):
     docs = spark.createDataFrame([(1, "a \ufffd b")], "doc_id long, text string")
     assert passages.cut_repeated_passages(docs).first()["text"] == "a \ufffd b"
